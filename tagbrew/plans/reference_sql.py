@@ -495,6 +495,164 @@ WHERE searches >= 0.01 * (SELECT sum(searches) FROM c)
 """
 
 
+# --- analyses -----------------------------------------------------------------------
+
+CATEGORY_BUYERS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, member_id FROM shop_order),
+l AS (
+  SELECT order_id,
+         CASE WHEN commodity_id BETWEEN 1 AND 4 THEN 'coffee'
+              WHEN commodity_id BETWEEN 5 AND 9 THEN 'juice'
+              WHEN commodity_id BETWEEN 10 AND 14 THEN 'snacks'
+              WHEN commodity_id BETWEEN 15 AND 19 THEN 'merchandise'
+              ELSE 'unknown' END AS category
+  FROM order_commodity WHERE commodity_id IS NOT NULL
+)
+SELECT l.category, count(*) AS lines, count(DISTINCT l.order_id) AS orders,
+       count(DISTINCT o.member_id) AS buyers
+FROM l JOIN o ON o.order_id = l.order_id
+GROUP BY l.category
+"""
+
+COMMODITY_PAIR_SUPPORT_SQL = """
+WITH b AS (SELECT DISTINCT order_id, commodity_id FROM order_commodity
+           WHERE commodity_id IS NOT NULL AND order_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b)
+SELECT x.commodity_id AS commodity_a, y.commodity_id AS commodity_b, count(*) AS orders,
+       count(*) / max(n.n) AS support
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.commodity_id < y.commodity_id, n
+GROUP BY 1, 2
+"""
+
+REGISTRATION_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT id, CAST(date_trunc('month', create_time) AS DATE) AS cm FROM shop_member
+  WHERE create_time >= TIMESTAMP '2019-06-01 00:00:00' AND create_time < TIMESTAMP '2019-12-01 00:00:00'
+),
+sizes AS (SELECT cm, count(*) AS cohort_size FROM m GROUP BY cm),
+grid AS (
+  SELECT cm, cohort_size, k FROM sizes, range(0, 24) r(k)
+  WHERE cm + to_months(CAST(k AS INTEGER)) <= DATE '2019-11-01'
+),
+om AS (
+  SELECT DISTINCT member_id, CAST(date_trunc('month', create_time) AS DATE) AS om FROM shop_order
+  WHERE member_id IS NOT NULL AND create_time IS NOT NULL
+),
+act AS (
+  SELECT m.cm, date_diff('month', m.cm, om.om) AS k, count(DISTINCT m.id) AS active
+  FROM m JOIN om ON om.member_id = m.id WHERE om.om >= m.cm GROUP BY 1, 2
+)
+SELECT strftime(grid.cm, '%Y-%m') AS cohort, CAST(grid.k AS INTEGER) AS months_after,
+       grid.cohort_size, coalesce(act.active, 0) AS active,
+       coalesce(act.active, 0) / grid.cohort_size AS rate
+FROM grid LEFT JOIN act ON act.cm = grid.cm AND act.k = grid.k
+"""
+
+DELIVERY_DELAY_DAILY_SQL = """
+SELECT CAST(pick_time AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE arrive_time IS NULL) AS open,
+       count(*) FILTER (WHERE s >= 900) AS over_900,
+       count(*) FILTER (WHERE s >= 1800) AS over_1800,
+       count(*) FILTER (WHERE s >= 2700) AS over_2700,
+       count(*) FILTER (WHERE s >= 3600) AS over_3600
+FROM (SELECT pick_time, arrive_time,
+             epoch(date_trunc('second', arrive_time)) - epoch(date_trunc('second', pick_time)) AS s
+      FROM delivery WHERE pick_time IS NOT NULL)
+GROUP BY 1
+"""
+
+ORPHAN_FACTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {col} IS NULL) AS null_keys,
+       count(*) FILTER (WHERE {col} IS NOT NULL
+                        AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.{ref_col} = t.{col})) AS unknown_keys
+FROM {table} t"""
+    for table, col, ref, ref_col in (
+        ("shop_order", "member_id", "shop_member", "id"),
+        ("coupon_member", "member_id", "shop_member", "id"),
+        ("delivery", "member_id", "shop_member", "id"),
+        ("feedback", "member_id", "shop_member", "id"),
+        ("behavior", "member_id", "shop_member", "id"),
+        ("order_commodity", "order_id", "shop_order", "order_id"),
+    )
+)
+
+COUPON_GRANT_TO_ORDER_SQL = """
+WITH g AS (SELECT member_id, coupon_id, create_time AS t FROM coupon_member WHERE coupon_id IS NOT NULL),
+conv AS (
+  SELECT DISTINCT g.coupon_id, g.member_id FROM g JOIN shop_order o
+    ON o.member_id = g.member_id AND o.order_status = 2
+   AND o.create_time >= g.t AND o.create_time < g.t + INTERVAL 8 DAY
+),
+agg AS (SELECT coupon_id, count(*) AS grants, count(DISTINCT member_id) AS granted_members
+        FROM g GROUP BY coupon_id),
+c AS (SELECT coupon_id, count(*) AS converted FROM conv GROUP BY coupon_id)
+SELECT agg.coupon_id, grants, granted_members, coalesce(converted, 0) AS converted,
+       coalesce(converted, 0) / granted_members AS rate
+FROM agg LEFT JOIN c ON c.coupon_id = agg.coupon_id
+"""
+
+MEMBER_RFM_SCORES_SQL = """
+WITH o AS (
+  SELECT DISTINCT member_id, order_id, create_time, pay_price FROM shop_order
+  WHERE order_status = 2 AND create_time < TIMESTAMP '2019-11-30 00:00:00'
+    AND member_id IN (SELECT id FROM shop_member)
+),
+b AS (
+  SELECT member_id,
+         CAST(date_diff('day', CAST(max(create_time) AS DATE), DATE '2019-11-30') AS INTEGER) AS recency_days,
+         count(DISTINCT order_id) AS frequency,
+         CAST(sum(coalesce(pay_price, 0)) AS DECIMAL(28,2)) AS monetary
+  FROM o GROUP BY member_id
+),
+n AS (SELECT count(*) AS n FROM b),
+r AS (
+  SELECT *, rank() OVER (ORDER BY recency_days DESC) - 1 AS lr,
+            rank() OVER (ORDER BY frequency) - 1 AS lf,
+            rank() OVER (ORDER BY monetary) - 1 AS lm
+  FROM b
+)
+SELECT member_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * lr / n.n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * lf / n.n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * lm / n.n) AS INTEGER) AS m_score
+FROM r, n
+"""
+
+MEMBER_ACTIVE_MONTHS_SQL = """
+WITH s AS (
+  SELECT m.id AS member_id,
+         CAST(date_trunc('month', min(m.create_time)) AS TIMESTAMP) AS a,
+         CAST(date_trunc('month', max(o.create_time)) AS TIMESTAMP) AS b
+  FROM shop_member m JOIN shop_order o ON o.member_id = m.id
+  WHERE m.create_time IS NOT NULL AND o.create_time IS NOT NULL
+  GROUP BY m.id
+)
+SELECT member_id, strftime(unnest(generate_series(a, b, INTERVAL 1 MONTH)), '%Y-%m') AS month
+FROM s WHERE a <= b
+"""
+
+# --- calendar -----------------------------------------------------------------------
+
+ORDERS_RELATIVE_PERIOD_SQL = """
+SELECT * FROM shop_order
+WHERE create_time >= TIMESTAMP '2019-10-30 00:00:00' AND create_time < TIMESTAMP '2019-11-30 00:00:00'
+"""
+
+ORDERS_CALENDAR_WEEK_SQL = """
+SELECT order_id, create_time, DATE '2019-11-18' AS week_start, DATE '2019-11-24' AS week_end
+FROM shop_order WHERE CAST(create_time AS DATE) BETWEEN DATE '2019-11-18' AND DATE '2019-11-24'
+"""
+
+ORDER_CALENDAR_COLUMNS_SQL = """
+SELECT order_id, create_time, CAST(create_time AS DATE) AS day,
+       strftime(create_time, '%Y-%m-%d') AS day_text,
+       CAST(day(create_time) AS INTEGER) AS day_of_month,
+       CAST(day(last_day(create_time)) AS INTEGER) AS days_in_month,
+       CAST(date_trunc('month', create_time) AS DATE) AS month_start
+FROM shop_order
+"""
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {
