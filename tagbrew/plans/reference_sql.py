@@ -653,6 +653,56 @@ SELECT order_id, create_time, CAST(create_time AS DATE) AS day,
 FROM shop_order
 """
 
+# --- user documents and validation --------------------------------------------------
+
+_BOUND_DOCS = """
+WITH p AS (
+  SELECT doc_id, source, json_valid(source) AS valid,
+         CASE WHEN json_valid(source) THEN json_type(source) END AS t
+  FROM user_doc
+), q AS (
+  SELECT doc_id, source, valid, coalesce(t = 'OBJECT', false) AS is_object,
+         CASE WHEN t = 'OBJECT' THEN json_type(source, '$.name') END AS name_t,
+         CASE WHEN t = 'OBJECT' THEN json_type(source, '$.age') END AS age_t
+  FROM p
+), docs AS (
+  SELECT doc_id, source, valid, is_object,
+         CASE WHEN name_t = 'VARCHAR' THEN json_extract_string(source, '$.name') END AS name,
+         CASE WHEN age_t IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(source, '$.age') AS BIGINT)
+              WHEN age_t = 'VARCHAR' AND regexp_full_match(json_extract_string(source, '$.age'), '[0-9]+')
+                   THEN TRY_CAST(json_extract_string(source, '$.age') AS BIGINT) END AS age
+  FROM q
+)
+"""
+
+USER_DOC_READ_ALL_SQL = _BOUND_DOCS + "SELECT doc_id, name, age, valid, source FROM docs"
+
+USER_DOC_WRITE_SQL = _BOUND_DOCS + "SELECT doc_id, name, age FROM docs WHERE is_object"
+
+USER_DOC_BOOL_QUERY_SQL = _BOUND_DOCS + """
+SELECT doc_id, source, name, age FROM docs
+WHERE is_object AND (
+  coalesce(list_has_any(regexp_extract_all(lower(name), '[\\p{L}\\p{Nd}_]+'), ['bao', 'lu']), false)
+  OR coalesce(age BETWEEN 20 AND 30, false))
+"""
+
+RAW_TABLE_VALIDATE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE NOT ({cond})) AS rows_valid,
+       count(*) FILTER (WHERE {cond}) AS rows_quarantined
+FROM {table}"""
+    for table, cond in (
+        ("shop_member", "id IS NULL"),
+        ("shop_order", "order_id IS NULL OR member_id IS NULL"),
+        ("order_commodity", "order_id IS NULL"),
+        ("coupon", "id IS NULL"),
+        ("coupon_member", "member_id IS NULL"),
+        ("delivery", "member_id IS NULL"),
+        ("feedback", "id IS NULL OR member_id IS NULL"),
+        ("behavior", "event_id IS NULL OR member_id IS NULL"),
+    )
+)
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {

@@ -159,6 +159,21 @@ def merge_by_key(
     return version
 
 
+def upsert(
+    spark: SparkSession,
+    rows: DataFrame,
+    target: str,
+    key: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> str:
+    """Store ``rows`` in ``target`` by ``key``: create the table, or merge into it.
+
+    Returns the version written to.
+    """
+    if latest_version(spark, target) is None:
+        return publish(rows, target, key=key, buckets=buckets)["version"]
+    return merge_by_key(spark, rows.withColumn("_delete", F.lit(False)), target, key=key, buckets=buckets)
+
 def write_lines(lines: DataFrame, path: str, column: str = "line", line_sep: str = "\r\n") -> None:
     """Write one text line per row, UTF-8, each ended by ``line_sep``, no header.
 
