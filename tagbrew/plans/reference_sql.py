@@ -703,6 +703,30 @@ FROM {table}"""
     )
 )
 
+# --- streams (their final results equal these batch queries) -----------------------
+
+BEHAVIOR_STREAM_INGEST_SQL = "SELECT DISTINCT event_id, member_id, stage, ts FROM behavior"
+
+BEHAVIOR_FUNNEL_STREAM_SQL = """
+SELECT s.stage, count(DISTINCT b.member_id) AS members
+FROM (VALUES ('present'), ('click'), ('add_cart')) s(stage)
+LEFT JOIN behavior b ON b.stage = s.stage AND b.member_id IS NOT NULL
+GROUP BY s.stage
+"""
+
+SEARCH_TERM_COUNTS_STREAM_SQL = TERM_COUNTS_SQL
+
+DAILY_GMV_STREAM_SQL = """
+SELECT CAST(create_time AS DATE) AS day, count(*) AS orders,
+       CAST(sum(origin_price) AS DECIMAL(28,2)) AS gmv
+FROM (SELECT DISTINCT * FROM shop_order) GROUP BY 1
+"""
+
+REGISTRATION_COUNTS_STREAM_SQL = """
+SELECT CAST(create_time AS DATE) AS day, count(*) AS reg_count
+FROM shop_member WHERE create_time IS NOT NULL GROUP BY 1
+"""
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {
