@@ -136,6 +136,8 @@ def merge_by_key(
     version = latest_version(spark, target)
     if version is None:
         raise FileNotFoundError(f"no committed version under {target}")
+    if changes.isEmpty():
+        return version
     changed = changes.withColumn("bucket", bucket_of(key, buckets))
     touched = changed.select("bucket").distinct()
     current = spark.read.parquet(version)
@@ -149,7 +151,7 @@ def merge_by_key(
     staging = staging or f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema).parquet(staging)
         .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -103,3 +103,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert a == e, f"row differs:\n  got      {a}\n  expected {e}"
+
+
+def ts(text: str) -> dt.datetime:
+    """A timestamp from ISO text (date only means midnight)."""
+    return dt.datetime.fromisoformat(text) if len(text) > 10 else dt.datetime.fromisoformat(text + "T00:00:00")
+
+
+def shop_frame(spark: SparkSession, table: str, rows: list[tuple]):
+    """A shop table with its declared schema, from literal rows."""
+    from tagbrew.sources.tables import SHOP_SCHEMAS
+
+    return spark.createDataFrame(rows, SHOP_SCHEMAS[table])
