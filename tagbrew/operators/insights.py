@@ -291,37 +291,55 @@ def coupon_grant_to_order(coupon_grant: DataFrame, purchase: DataFrame) -> DataF
     )
 
 
-def rows_below(df: DataFrame, value_col: str, out_col: str, slices: int = 64) -> DataFrame:
-    """Adds ``out_col``: how many rows of ``df`` have a strictly smaller ``value_col``.
+#: Most distinct values ranked in one window partition by :func:`rows_below`.
+VALUES_PER_SLICE = 500_000
 
-    Exact and distributed: the distinct values with their counts are cut into
-    ``slices`` ranges at approximate quantiles, each range is summed in its own window
-    partition, and each range's start is offset by the sizes of the ranges before it
-    (a table of ``slices`` rows). No step orders all rows in one task.
+
+def rows_below(df: DataFrame, specs, values_per_slice: int = VALUES_PER_SLICE) -> DataFrame:
+    """For each (value_col, out_col) of ``specs``, add ``out_col``: how many rows of ``df``
+    have a strictly smaller ``value_col`` (NULL values are not counted).
+
+    Exact and distributed. The distinct values of a column, with their row counts, are
+    summed in value order within a window; a column with more than ``values_per_slice``
+    distinct values is first cut into ranges at approximate quantiles, each range is
+    summed in its own window partition, and each range is offset by the sizes of the
+    ranges before it (a table of one row per range). One job measures every column's
+    distinct count, one more finds all the cuts.
     """
-    hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / slices for i in range(1, slices)]
-    cuts = sorted(set(hist.select(F.col(value_col).cast("double").alias("v")).approxQuantile("v", probs, 0.001)))
-    slice_expr = F.lit(0)
-    for c in cuts:
-        slice_expr = slice_expr + F.when(F.col(value_col).cast("double") >= F.lit(c), 1).otherwise(0)
-    hist = hist.withColumn("_slice", slice_expr)
-    local = F.coalesce(
-        F.sum("_n").over(Window.partitionBy("_slice").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
-    totals = hist.groupBy("_slice").agg(F.sum("_n").alias("_t"))
-    # One row per slice: a bounded table, ordered in a single small window.
-    offsets = totals.select(
-        "_slice",
-        F.coalesce(F.sum("_t").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    below = (
-        hist.select(value_col, "_slice", local.alias("_local"))
-        .join(F.broadcast(offsets), "_slice")
-        .select(value_col, (F.col("_offset") + F.col("_local")).cast("long").alias(out_col))
-    )
-    return df.join(below, value_col, "left")
+    specs = list(specs)
+    ndv = df.agg(*[F.approx_count_distinct(c).alias(f"_ndv{i}") for i, (c, _) in enumerate(specs)]).first()
+    wide = [(i, c) for i, (c, _) in enumerate(specs) if (ndv[f"_ndv{i}"] or 0) > values_per_slice]
+    cuts: dict[int, list[float]] = {}
+    if wide:
+        slices = max(int(ndv[f"_ndv{i}"]) // values_per_slice + 1 for i, _ in wide)
+        numeric = df.select(*[F.col(c).cast("double").alias(f"_v{i}") for i, c in wide])
+        found = numeric.approxQuantile([f"_v{i}" for i, _ in wide], [j / slices for j in range(1, slices)], 0.001)
+        for (i, _), qs in zip(wide, found):
+            cuts[i] = sorted(set(qs))
+    out = df
+    for i, (value_col, out_col) in enumerate(specs):
+        hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+        slice_expr = F.lit(0)
+        for c in cuts.get(i, []):
+            slice_expr = slice_expr + F.when(F.col(value_col).cast("double") >= F.lit(c), 1).otherwise(0)
+        hist = hist.withColumn("_slice", slice_expr)
+        local = F.coalesce(
+            F.sum("_n").over(Window.partitionBy("_slice").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        )
+        totals = hist.groupBy("_slice").agg(F.sum("_n").alias("_t"))
+        # One row per range: a bounded table, ordered in a single small window.
+        offsets = totals.select(
+            "_slice",
+            F.coalesce(F.sum("_t").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        )
+        below = (
+            hist.select(value_col, "_slice", local.alias("_local"))
+            .join(F.broadcast(offsets), "_slice")
+            .select(value_col, (F.col("_offset") + F.col("_local")).cast("long").alias(out_col))
+        )
+        out = out.join(below, value_col, "left")
+    return out
 
 
 def rfm_table(member: DataFrame, purchase: DataFrame, as_of) -> DataFrame:
@@ -353,12 +371,9 @@ def rfm_scores(member: DataFrame, purchase: DataFrame, as_of, bands: int = 5) ->
     A score is 1 + floor(bands * L / n), L the buyers with a strictly smaller value
     (strictly larger recency); ties share a score.
     """
-    rfm = rfm_table(member, purchase, as_of).checkpoint(eager=True)
+    rfm = rfm_table(member, purchase, as_of).withColumn("_neg_recency", -F.col("recency_days")).checkpoint(eager=True)
     n = rfm.agg(F.count(F.lit(1))).scalar()
-    scored = rfm.withColumn("_neg_recency", -F.col("recency_days"))
-    scored = rows_below(scored, "_neg_recency", "_r_below")
-    scored = rows_below(scored, "frequency", "_f_below")
-    scored = rows_below(scored, "monetary", "_m_below")
+    scored = rows_below(rfm, [("_neg_recency", "_r_below"), ("frequency", "_f_below"), ("monetary", "_m_below")])
 
     def score(below: str):
         return (F.lit(1) + F.floor(F.lit(bands) * F.col(below) / n)).cast("int")

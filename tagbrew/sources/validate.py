@@ -51,7 +51,7 @@ def validate_tables(
     """
     report = []
     for name, cols in required.items():
-        df = shop_table(spark, tables_dir, name)
+        df = shop_table(spark, tables_dir, name, strict=True)
         read, quarantined = split_table(df, cols, f"{out_dir.rstrip('/')}/{name}", name)
         report.append((name, read, read - quarantined, quarantined))
     return spark.createDataFrame(report, REPORT_SCHEMA)
