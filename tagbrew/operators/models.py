@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -170,8 +170,9 @@ def repeat_purchase_labels(purchase: DataFrame, cut, as_of) -> DataFrame:
 def repeat_purchase_propensity(tables, cut, as_of, seed: int = 11) -> DataFrame:
     """Probability of a completed order in [cut, as_of) per member signed up before ``cut``.
 
-    A random forest trained on members with odd ids; every member is scored. Trees are
-    grown in parallel over the partitioned training rows.
+    Gradient-boosted trees trained on members with odd ids; every member is scored.
+    (Boosted-tree models keep no training summary, so scoring never has to ship a
+    session-bound summary to the executors.)
     """
     feats = history_features(tables, cut)
     labels = repeat_purchase_labels(tables.order, cut, as_of)
@@ -179,7 +180,7 @@ def repeat_purchase_propensity(tables, cut, as_of, seed: int = 11) -> DataFrame:
     inputs = [c for c in data.columns if c not in ("member_id", "label")]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=50, maxDepth=6, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed),
     ]).fit(data.where(F.col("member_id") % 2 == 1))
     scored = model.transform(data)
     return scored.select("member_id", vector_to_array("probability")[1].alias("probability"))

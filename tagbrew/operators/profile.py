@@ -75,29 +75,34 @@ def member_attributes(member: DataFrame, sentinel: str = NULL_TEXT) -> DataFrame
 def order_features(purchase: DataFrame, order_item: DataFrame) -> DataFrame:
     """Per member with orders: last order day, distinct orders, total paid, goods bought.
 
-    Spend and counts come from the orders alone; the goods list is a separate aggregate
-    over distinct (member, order) pairs joined to distinct (order, commodity) lines, so
-    item lines never multiply spend. Goods are ``[]`` when none of the member's orders
-    has a line.
+    Orders are first reduced to one row per (member, order), which both halves reuse:
+    the totals add those rows up per member, and the goods list joins them to each
+    order's set of commodities, so item lines never multiply spend. Each order's lines
+    are reduced to a set inside every task before the shuffle, so an order with very
+    many lines is one short row. Goods are ``[]`` when none of the member's orders has
+    a line.
     """
-    orders = _with_member(purchase)
-    totals = orders.groupBy("member_id").agg(
-        F.to_date(F.max("create_time")).alias("order_time"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("pay_price").cast(T.DecimalType(28, 2)).alias("order_money"),
+    per_order = (
+        _with_member(purchase)
+        .groupBy("member_id", "order_id")
+        .agg(F.max("create_time").alias("last_time"), F.sum("pay_price").alias("paid"))
     )
-    member_orders = orders.select("member_id", "order_id").distinct()
-    lines = (
+    totals = per_order.groupBy("member_id").agg(
+        F.to_date(F.max("last_time")).alias("order_time"),
+        F.count("order_id").alias("order_count"),
+        F.sum("paid").cast(T.DecimalType(28, 2)).alias("order_money"),
+    )
+    baskets = (
         order_item.where(F.col("commodity_id").isNotNull() & F.col("order_id").isNotNull())
-        .select("order_id", "commodity_id")
-        .distinct()
+        .groupBy("order_id")
+        .agg(F.collect_set("commodity_id").alias("items"))
     )
     goods = (
-        member_orders.join(lines, "order_id")
-        .select("member_id", "commodity_id")
-        .distinct()
+        per_order.select("member_id", "order_id")
+        .join(baskets, "order_id")
+        .select("member_id", F.explode("items").alias("commodity_id"))
         .groupBy("member_id")
-        .agg(F.sort_array(F.collect_list("commodity_id")).alias("goods"))
+        .agg(F.sort_array(F.collect_set("commodity_id")).alias("goods"))
     )
     empty = F.array().cast(T.ArrayType(T.LongType()))
     return totals.join(goods, "member_id", "left").select(
@@ -216,7 +221,7 @@ def latest_feedback(feedback: DataFrame) -> DataFrame:
     return (
         _with_member(feedback)
         .groupBy("member_id")
-        .agg(F.max(F.struct("id", "feedback_type"))["feedback_type"].alias("feedback"))
+        .agg(F.max_by("feedback_type", "id").alias("feedback"))
     )
 
 
