@@ -82,18 +82,24 @@ def profile_table_path(spark: SparkSession, tables_dir: str) -> str:
     return job_dir(spark, "member_profile", tables_dir)
 
 
-def refresh_profiles(spark: SparkSession, tables: ShopTables, target: str) -> DataFrame:
-    """Rebuild every profile and publish it as a new version of ``target``.
+def write_profiles(spark: SparkSession, profiles: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
+    """Store profiles in ``target``: a new version replacing the old one, or appended.
 
-    Returns one row: total profiles built, written, and failed (left out for a NULL
-    member id). Readers see the previous version until the new one is committed.
+    Returns one row: total profiles given, written, and failed (left out for a NULL
+    member id). In overwrite mode readers see the previous version until the new one
+    is committed.
     """
-    report = store.publish(P.profile_from_tables(tables), target, key="member_id")
+    report = store.publish(profiles, target, key="member_id", mode=mode)
     return spark.createDataFrame(
         [(report["total"], report["written"], report["failed"])], REPORT_SCHEMA
     )
 
 
+def refresh_profiles(spark: SparkSession, tables: ShopTables, target: str) -> DataFrame:
+    """Rebuild every profile and publish it as a new version of ``target``; return the counts."""
+    return write_profiles(spark, P.profile_from_tables(tables), target)
+
+
 def profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_profiles(spark, ShopTables(spark, tables_dir), profile_table_path(spark, tables_dir))
 

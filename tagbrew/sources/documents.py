@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagbrew.functions.tags import text_tokens
 from tagbrew.sources import store
@@ -95,3 +96,51 @@ def store_documents(spark: SparkSession, docs: DataFrame, collection: str, bucke
     store.upsert(spark, good, collection, key="doc_id", buckets=buckets)
     stored = store.read_published(spark, collection)
     return stored.join(good.select("doc_id"), "doc_id", "left_semi").select("doc_id", "name", "age")
+
+
+def json_records(df: DataFrame, id_col: str | None = None) -> DataFrame:
+    """Each row as one JSON object (NULL fields omitted): ``json``, plus ``id_col`` if given."""
+    doc = F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("json")
+    return df.select(F.col(id_col), doc) if id_col else df.select(doc)
+
+
+def typed_records(json_df: DataFrame, schema: T.StructType, column: str = "json") -> DataFrame:
+    """Bind JSON text to ``schema`` by field name; other columns are kept in front.
+
+    Keys absent from a document, or of another type, give NULL fields; unknown keys are
+    ignored.
+    """
+    others = [c for c in json_df.columns if c != column]
+    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}).alias("_r")
+    return json_df.select(*others, parsed).select(*others, "_r.*")
+
+
+def write_documents(
+    spark: SparkSession,
+    records: DataFrame,
+    collection: str,
+    id_col: str | None = None,
+    buckets: int = store.DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Store any records as JSON documents in ``collection``, creating it if absent.
+
+    With ``id_col`` the documents are keyed by that column and merged by it; without,
+    each record gets a generated id and is appended. Ids are drawn once and the
+    documents checkpointed before the write, so a retried task cannot give a record a
+    second id. Returns the stored ``doc_id`` and ``source`` of these records.
+    """
+    doc_id = F.col(id_col).cast("string") if id_col else F.expr("uuid()")
+    docs = records.select(
+        doc_id.alias("doc_id"), F.to_json(F.struct(*[F.col(c) for c in records.columns])).alias("source")
+    ).checkpoint(eager=True)
+    if id_col:
+        store.upsert(spark, docs, collection, key="doc_id", buckets=buckets)
+    else:
+        store.publish(docs, collection, key="doc_id", buckets=buckets, mode="append")
+    return docs
+
+
+def read_collection(spark: SparkSession, collection: str, schema: T.StructType) -> DataFrame:
+    """Every stored document of ``collection`` as ``doc_id`` plus the fields of ``schema``."""
+    stored = store.read_published(spark, collection).select("doc_id", "source")
+    return typed_records(stored, schema, column="source")

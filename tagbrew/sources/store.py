@@ -84,25 +84,34 @@ def publish(
     target: str,
     key: str,
     buckets: int = DEFAULT_BUCKETS,
+    mode: str = "overwrite",
 ) -> dict:
-    """Write ``df`` as a new version of ``target``; rows with a NULL key are left out.
+    """Write ``df`` to ``target``; rows with a NULL key are left out.
+
+    ``mode="overwrite"`` (the default) writes a new version that replaces the table as
+    one unit. ``mode="append"`` adds the rows to the newest version (creating the table
+    if it has none); appended files become visible as each task commits, and the same
+    rows appended twice are stored twice.
 
     Returns ``{"total", "written", "failed", "version"}``. The counts are gathered by
     an :class:`~pyspark.sql.Observation` during the write itself, so the table is
     scanned once.
     """
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     observation = Observation("publish")
     observed = df.observe(
         observation,
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col(key).isNull()).alias("failed"),
     )
-    version = new_version_path(target)
+    current = latest_version(df.sparkSession, target) if mode == "append" else None
+    version = current or new_version_path(target)
     (
         observed.where(F.col(key).isNotNull())
         .withColumn("bucket", bucket_of(key, buckets))
         .repartition("bucket")
-        .write.mode("errorifexists")
+        .write.mode("append" if current else "errorifexists")
         .partitionBy("bucket")
         .parquet(version)
     )
