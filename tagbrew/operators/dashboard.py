@@ -84,13 +84,16 @@ def _order_rows_per_member(purchase: DataFrame) -> DataFrame:
 def member_heat(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
     """Engagement counts: reg, complete, order_once, order_again, coupon.
 
-    The three parts are independent aggregates combined as scalar subqueries of one
-    row each; no join of the underlying tables is needed.
+    The three parts are independent one-row aggregates; each part enters the result
+    as a single scalar subquery returning a struct, so no table is joined to another.
     """
     phone_missing = missing_text("phone")
-    per_member = _order_rows_per_member(purchase)
-    order_once = per_member.agg(F.count_if(F.col("rows") == 1).cast("long")).scalar()
-    order_again = per_member.agg(F.count_if(F.col("rows") >= 2).cast("long")).scalar()
+    orders = _order_rows_per_member(purchase).agg(
+        F.struct(
+            F.count_if(F.col("rows") == 1).cast("long").alias("order_once"),
+            F.count_if(F.col("rows") >= 2).cast("long").alias("order_again"),
+        ).alias("o")
+    ).scalar()
     coupon = (
         coupon_grant.where(F.col("member_id").isNotNull())
         .agg(F.count_distinct("member_id").cast("long"))
@@ -101,8 +104,8 @@ def member_heat(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame)
         F.count_if(~phone_missing).cast("long").alias("complete"),
     ).select(
         "reg", "complete",
-        order_once.alias("order_once"),
-        order_again.alias("order_again"),
+        orders.getField("order_once").alias("order_once"),
+        orders.getField("order_again").alias("order_again"),
         coupon.alias("coupon"),
     )
 
@@ -115,14 +118,14 @@ def member_overview(member: DataFrame, purchase: DataFrame, coupon_grant: DataFr
     by_channel = members_by_channel(member).agg(
         F.sort_array(F.collect_list(F.struct("channel", "member_count"))).alias("by_channel")
     )
-    subs = subscription_counts(member)
-    heat = member_heat(member, purchase, coupon_grant)
+    subs = subscription_counts(member).select(F.struct("*")).scalar()
+    heat = member_heat(member, purchase, coupon_grant).select(F.struct("*")).scalar()
     return by_sex.select(
         "by_sex",
         by_channel.select("by_channel").scalar().alias("by_channel"),
-        subs.select("sub_count").scalar().alias("sub_count"),
-        subs.select("unsub_count").scalar().alias("unsub_count"),
-        *[heat.select(c).scalar().alias(c) for c in ("reg", "complete", "order_once", "order_again", "coupon")],
+        subs.getField("sub_count").alias("sub_count"),
+        subs.getField("unsub_count").alias("unsub_count"),
+        *[heat.getField(c).alias(c) for c in ("reg", "complete", "order_once", "order_again", "coupon")],
     )
 
 
@@ -327,18 +330,18 @@ def growth_series_exact(member: DataFrame, purchase: DataFrame, as_of, days: int
         F.count_distinct("order_id").alias("new_orders"),
         F.sum("origin_price").alias("day_gmv"),
     )
-    members_before = members.where(F.col("create_time") < ts_lit(start)).agg(
-        F.count(F.lit(1)).cast("long")).scalar()
-    orders_before = orders.where(F.col("create_time") < ts_lit(start)).agg(
-        F.count_distinct("order_id").cast("long")).scalar()
-    gmv_before = orders.where(F.col("create_time") < ts_lit(start)).agg(
-        F.coalesce(F.sum("origin_price"), F.lit(0)).cast(T.DecimalType(38, 2))).scalar()
-    last_day = (
-        members.select(F.max("create_time").alias("t"))
-        .unionByName(orders.select(F.max("create_time").alias("t")))
-        .agg(F.to_date(F.max("t")))
-        .scalar()
-    )
+    before = F.col("create_time") < ts_lit(start)
+    m = members.agg(F.struct(
+        F.count_if(before).cast("long").alias("n"),
+        F.max("create_time").alias("last"),
+    )).scalar()
+    o = orders.agg(F.struct(
+        F.count_distinct(F.when(before, F.col("order_id"))).cast("long").alias("n"),
+        F.coalesce(F.sum(F.when(before, F.col("origin_price"))), F.lit(0)).cast(T.DecimalType(38, 2)).alias("gmv"),
+        F.max("create_time").alias("last"),
+    )).scalar()
+    members_before, orders_before, gmv_before = m.getField("n"), o.getField("n"), o.getField("gmv")
+    last_day = F.to_date(F.greatest(m.getField("last"), o.getField("last")))
     spine = (
         members.sparkSession.range(1)
         .select(F.explode(F.sequence(
@@ -360,27 +363,42 @@ def growth_series_exact(member: DataFrame, purchase: DataFrame, as_of, days: int
 # --- funnel -------------------------------------------------------------------------
 
 
-def funnel_members(purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
-    """(stage, member_id) for the lower funnel: order, order_again, charge_coupon.
+def lower_funnel(purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
+    """One row per member with a completed order: ``rows`` (completed order rows,
+    repeats counting) and ``bought_coupon`` (has a coupon it bought).
 
-    order: a completed order; order_again: more than one completed order row;
-    charge_coupon: order_again members who also bought a coupon.
+    Both inputs are reduced per member before they meet, so the join is one row per
+    member on each side and both sides hash-partition on ``member_id``.
     """
     completed = (
         purchase.where((F.col("order_status") == F.lit(COMPLETED_STATUS)) & F.col("member_id").isNotNull())
         .groupBy("member_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    again = completed.where(F.col("rows") > 1).select("member_id")
-    buyers_of_coupons = coupon_grant.where(
-        (F.col("coupon_channel") == F.lit(BOUGHT_CHANNEL)) & F.col("member_id").isNotNull()
-    ).select("member_id")
-    charge = again.join(buyers_of_coupons, "member_id", "left_semi")
-    return (
-        completed.select(F.lit("order").alias("stage"), "member_id")
-        .unionByName(again.select(F.lit("order_again").alias("stage"), "member_id"))
-        .unionByName(charge.select(F.lit("charge_coupon").alias("stage"), "member_id"))
+    buyers_of_coupons = (
+        coupon_grant.where((F.col("coupon_channel") == F.lit(BOUGHT_CHANNEL)) & F.col("member_id").isNotNull())
+        .select("member_id")
+        .distinct()
+        .withColumn("bought_coupon", F.lit(True))
     )
+    return completed.join(buyers_of_coupons, "member_id", "left").select(
+        "member_id", "rows", F.coalesce(F.col("bought_coupon"), F.lit(False)).alias("bought_coupon")
+    )
+
+
+def funnel_members(purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
+    """(stage, member_id) for the lower funnel: order, order_again, charge_coupon.
+
+    order: a completed order; order_again: more than one completed order row;
+    charge_coupon: order_again members who also bought a coupon.
+    """
+    again = F.col("rows") > 1
+    stages = F.array_compact(F.array(
+        F.lit("order"),
+        F.when(again, F.lit("order_again")),
+        F.when(again & F.col("bought_coupon"), F.lit("charge_coupon")),
+    ))
+    return lower_funnel(purchase, coupon_grant).select(F.explode(stages).alias("stage"), "member_id")
 
 
 def stage_members(behavior: DataFrame, stages=UPPER_STAGES) -> DataFrame:
@@ -392,10 +410,18 @@ def stage_members(behavior: DataFrame, stages=UPPER_STAGES) -> DataFrame:
     )
 
 
-def _funnel_counts(pairs: DataFrame) -> DataFrame:
-    return pairs.agg(*[
-        F.count_if(F.col("stage") == s).cast("long").alias(s) for s in FUNNEL_STAGES
+def _funnel_counts(behavior: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
+    """One row with the member count of every funnel stage, from two one-row aggregates."""
+    upper = stage_members(behavior).agg(*[
+        F.count_if(F.col("stage") == s).cast("long").alias(s) for s in UPPER_STAGES
     ])
+    again = F.col("rows") > 1
+    lower = lower_funnel(purchase, coupon_grant).agg(F.struct(
+        F.count(F.lit(1)).alias("order"),
+        F.count_if(again).cast("long").alias("order_again"),
+        F.count_if(again & F.col("bought_coupon")).cast("long").alias("charge_coupon"),
+    )).scalar()
+    return upper.select(*UPPER_STAGES, *[lower.getField(s).alias(s) for s in FUNNEL_STAGES[3:]])
 
 
 def conversion_funnel(behavior: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
@@ -403,8 +429,7 @@ def conversion_funnel(behavior: DataFrame, purchase: DataFrame, coupon_grant: Da
 
     The stages are independent sets, so counts need not decrease.
     """
-    pairs = stage_members(behavior).unionByName(funnel_members(purchase, coupon_grant))
-    counts = _funnel_counts(pairs)
+    counts = _funnel_counts(behavior, purchase, coupon_grant)
     return _unpivot_row(counts, [
         ({"step": i + 1, "stage": s}, {"members": F.col(s)}) for i, s in enumerate(FUNNEL_STAGES)
     ]).select(F.col("step").cast("int"), "stage", "members")
@@ -412,8 +437,7 @@ def conversion_funnel(behavior: DataFrame, purchase: DataFrame, coupon_grant: Da
 
 def funnel_rates(behavior: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
     """The funnel with ``percent`` = 100 * members / members of step 1 (NULL if that is 0)."""
-    pairs = stage_members(behavior).unionByName(funnel_members(purchase, coupon_grant))
-    counts = _funnel_counts(pairs)
+    counts = _funnel_counts(behavior, purchase, coupon_grant)
     first = F.col(FUNNEL_STAGES[0])
     return _unpivot_row(counts, [
         (
