@@ -143,22 +143,34 @@ def profile_changes(prior: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return joined.select("member_id", change.alias("change"), "n")
 
 
-def merge_profiles(spark: SparkSession, tables: ShopTables, target: str) -> DataFrame:
+def merge_profiles(
+    spark: SparkSession, tables: ShopTables, target: str, buckets: int = store.DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge a fresh build into the published profile table; return (member_id, change).
 
-    Only buckets holding inserted, updated or deleted members are rewritten. The change
-    list is stored (checkpointed) before the merge, so what is returned describes the
-    table as it was before this run.
+    The change list (with each member's rebuilt row) is checkpointed first, so what is
+    returned describes the table as it was before this run. A bucket holding any
+    inserted, updated or deleted member is then replaced by the rebuilt rows of that
+    bucket, taken from the checkpoint; other buckets are not touched. Rerunning after a
+    stop finds only the buckets still different and ends at the same table.
     """
+    version = store.latest_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {target}")
     prior = store.read_published(spark, target)
-    rebuilt = P.profile_from_tables(tables)
-    changes = profile_changes(prior, rebuilt).checkpoint(eager=True)
-    cols = [c for c in P.PROFILE_COLUMNS if c != "member_id"]
-    to_apply = changes.where(F.col("change") != "same").select(
-        "member_id", *[F.col("n")[c].alias(c) for c in cols],
-        (F.col("change") == "delete").alias("_delete"),
+    changes = (
+        profile_changes(prior, P.profile_from_tables(tables))
+        .withColumn("bucket", store.bucket_of("member_id", buckets))
+        .checkpoint(eager=True)
+    )
+    touched = changes.where(F.col("change") != "same").select("bucket").distinct()
+    rows = (
+        changes.join(touched, "bucket", "left_semi")
+        .where(F.col("n").isNotNull())
+        .select("member_id", *[F.col("n")[c].alias(c) for c in P.PROFILE_COLUMNS if c != "member_id"], "bucket")
     )
-    store.merge_by_key(spark, to_apply, target, key="member_id")
+    if not touched.isEmpty():
+        store.replace_buckets(rows, version)
     return changes.select("member_id", "change")
 
 

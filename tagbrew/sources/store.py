@@ -79,12 +79,21 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(version).drop("bucket")
 
 
+def _by_bucket(df: DataFrame, key: str, files_per_bucket: int) -> DataFrame:
+    """Shuffle rows so each task writes one bucket (or one of its ``files_per_bucket`` parts)."""
+    if files_per_bucket <= 1:
+        return df.repartition("bucket")
+    part = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(files_per_bucket))
+    return df.repartition("bucket", part)
+
+
 def publish(
     df: DataFrame,
     target: str,
     key: str,
     buckets: int = DEFAULT_BUCKETS,
     mode: str = "overwrite",
+    files_per_bucket: int = 1,
 ) -> dict:
     """Write ``df`` to ``target``; rows with a NULL key are left out.
 
@@ -93,6 +102,10 @@ def publish(
     if it has none); appended files become visible as each task commits, and the same
     rows appended twice are stored twice.
 
+    Write parallelism is ``buckets x files_per_bucket`` tasks: size ``buckets`` so a
+    bucket holds about a gigabyte, and raise ``files_per_bucket`` when that gives fewer
+    tasks than the cluster has cores.
+
     Returns ``{"total", "written", "failed", "version"}``. The counts are gathered by
     an :class:`~pyspark.sql.Observation` during the write itself, so the table is
     scanned once.
@@ -108,9 +121,7 @@ def publish(
     current = latest_version(df.sparkSession, target) if mode == "append" else None
     version = current or new_version_path(target)
     (
-        observed.where(F.col(key).isNotNull())
-        .withColumn("bucket", bucket_of(key, buckets))
-        .repartition("bucket")
+        _by_bucket(observed.where(F.col(key).isNotNull()).withColumn("bucket", bucket_of(key, buckets)), key, files_per_bucket)
         .write.mode("append" if current else "errorifexists")
         .partitionBy("bucket")
         .parquet(version)
@@ -159,15 +170,23 @@ def merge_by_key(
     merged = kept.select(*columns, "bucket").unionByName(upserts)
     staging = staging or f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
+    replace_buckets(spark.read.schema(merged.schema).parquet(staging), version)
+    return version
+
+
+def replace_buckets(rows: DataFrame, version: str) -> None:
+    """Replace the ``bucket`` partitions of ``version`` that ``rows`` holds (and only those).
+
+    ``rows`` must not be read from ``version`` itself; each touched bucket is swapped
+    for its new files by Spark's dynamic partition overwrite.
+    """
     (
-        spark.read.schema(merged.schema).parquet(staging)
-        .repartition("bucket")
+        rows.repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(version)
     )
-    return version
 
 
 def upsert(

@@ -9,6 +9,7 @@ observed during that same write, so every table is scanned exactly once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,14 +45,20 @@ def validate_tables(
     tables_dir: str,
     out_dir: str,
     required: dict[str, tuple[str, ...]] = REQUIRED_COLUMNS,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """Validate every table of ``required``; write ``<out_dir>/<table>/status=...``.
 
     Returns one row per table: table_name, rows_read, rows_valid, rows_quarantined.
     """
-    report = []
-    for name, cols in required.items():
+    def validate(item):
+        name, cols = item
         df = shop_table(spark, tables_dir, name, strict=True)
         read, quarantined = split_table(df, cols, f"{out_dir.rstrip('/')}/{name}", name)
-        report.append((name, read, read - quarantined, quarantined))
+        return name, read, read - quarantined, quarantined
+
+    # The tables are independent, so their jobs are submitted together and share the
+    # cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        report = list(pool.map(validate, required.items()))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -108,3 +108,14 @@ def test_validation_splits_rows_and_enforces_schema(spark, tmp_path):
     wrong = spark.createDataFrame([(1, 5)], "id BIGINT, phone INT")
     with pytest.raises(SchemaMismatch):
         conform(wrong, SHOP_SCHEMAS["shop_member"])
+
+
+def test_publish_splits_buckets_into_parts(spark, tmp_path):
+    target = str(tmp_path / "parts")
+    rows = _people(spark, [(i, f"n{i}") for i in range(200)])
+    store.publish(rows, target, key="id", buckets=2, files_per_bucket=3)
+    version = store.latest_version(spark, target)
+    for d in os.listdir(version):
+        if d.startswith("bucket="):
+            assert 1 <= len([f for f in os.listdir(os.path.join(version, d)) if f.endswith(".parquet")]) <= 3
+    assert sorted(r.id for r in store.read_published(spark, target).collect()) == list(range(200))
