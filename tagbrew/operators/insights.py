@@ -435,3 +435,25 @@ def member_active_months(member: DataFrame, purchase: DataFrame) -> DataFrame:
         "member_id", F.to_date("signed_up").alias("signed_up"), F.to_date("last_order").alias("last_order")
     )
     return expand_months(spans, "signed_up", "last_order")
+
+
+def daily_active_members(behavior: DataFrame) -> DataFrame:
+    """Per day: members with any tracked event, and members whose first event ever is that day.
+
+    Both counts come from per-member reductions that partial aggregation keeps small
+    for a member with very many events: distinct (day, member) pairs, and each member's
+    earliest event time.
+    """
+    events = behavior.where(F.col("member_id").isNotNull() & F.col("ts").isNotNull())
+    active = (
+        events.select(F.to_date("ts").alias("day"), "member_id").distinct()
+        .groupBy("day").agg(F.count(F.lit(1)).alias("active_members"))
+    )
+    first = (
+        events.groupBy("member_id").agg(F.to_date(F.min("ts")).alias("day"))
+        .groupBy("day").agg(F.count(F.lit(1)).alias("first_time_members"))
+    )
+    return active.join(first, "day", "left").select(
+        "day", "active_members",
+        F.coalesce(F.col("first_time_members"), F.lit(0)).cast("long").alias("first_time_members"),
+    )

@@ -66,3 +66,8 @@ def approx_stage_reach_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_active_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return I.member_active_months(t.member, t.order)
+
+
+def daily_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members active each day, and how many of them were active for the first time."""
+    return I.daily_active_members(ShopTables(spark, tables_dir).behavior)

@@ -727,6 +727,15 @@ SELECT CAST(create_time AS DATE) AS day, count(*) AS reg_count
 FROM shop_member WHERE create_time IS NOT NULL GROUP BY 1
 """
 
+DAILY_ACTIVE_MEMBERS_SQL = """
+WITH e AS (SELECT member_id, ts FROM behavior WHERE member_id IS NOT NULL AND ts IS NOT NULL),
+a AS (SELECT CAST(ts AS DATE) AS day, count(DISTINCT member_id) AS active_members FROM e GROUP BY 1),
+f AS (SELECT day, count(*) AS first_time_members
+      FROM (SELECT member_id, CAST(min(ts) AS DATE) AS day FROM e GROUP BY member_id) GROUP BY day)
+SELECT a.day, a.active_members, coalesce(f.first_time_members, 0) AS first_time_members
+FROM a LEFT JOIN f ON f.day = a.day
+"""
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {
