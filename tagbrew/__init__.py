@@ -19,3 +19,7 @@ partial aggregation. ``plans`` wires the operators to table folders.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+#: Library version; part of the key of every job folder, so stored state (stream
+#: checkpoints, published tables) of one version is never resumed by another.
+__version__ = "0.1.0"

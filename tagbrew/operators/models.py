@@ -64,7 +64,7 @@ def kmeans_fixed_point(points: DataFrame, cols, k: int, seed: int = 7, max_round
     the point farthest from its own centroid, so every cluster keeps at least one member.
     """
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="_features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = assign_nearest(points, cols, centers)
@@ -180,7 +180,7 @@ def repeat_purchase_propensity(tables, cut, as_of, seed: int = 11) -> DataFrame:
     inputs = [c for c in data.columns if c not in ("member_id", "label")]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=10, maxDepth=4, stepSize=0.2, seed=seed),
     ]).fit(data.where(F.col("member_id") % 2 == 1))
     scored = model.transform(data)
     return scored.select("member_id", vector_to_array("probability")[1].alias("probability"))

@@ -50,5 +50,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     Keying by the input paths keeps runs over different table folders apart while a
     rerun over the same folder finds (and replaces or resumes) its earlier output.
     """
-    digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:12]
+    from tagbrew import __version__
+
+    digest = hashlib.sha1("\n".join((__version__, *inputs)).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/tagbrew/{job}/{digest}"
