@@ -181,6 +181,6 @@ def repeat_purchase_propensity(tables, cut, as_of, seed: int = 11) -> DataFrame:
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=10, maxDepth=4, stepSize=0.2, seed=seed),
-    ]).fit(data.where(F.col("member_id") % 2 == 1))
+    ]).fit(data.where(F.col("member_id") % 2 == 1))  # odd ids train; even ids stay held out
     scored = model.transform(data)
     return scored.select("member_id", vector_to_array("probability")[1].alias("probability"))
