@@ -50,3 +50,15 @@ def test_partial_counters_sum_to_batch_totals(spark, tmp_path):
     partials = S.read_partials(spark, f"{out}/table", None)
     totals = {r.day: (r.orders, r.gmv) for r in S.order_day_totals(partials).collect()}
     assert totals == {dt.date(2019, 11, 1): (1, Decimal("5.00")), dt.date(2019, 10, 1): (1, Decimal("7.50"))}
+
+
+def test_stream_jobs_resume_without_counting_twice(spark):
+    from tagbrew.plans import stream_jobs
+    from tests.conftest import rows_of, tables_dir
+
+    folder = tables_dir("odd")
+    for job in (stream_jobs.behavior_funnel_stream, stream_jobs.registration_counts_stream,
+                stream_jobs.search_term_counts_stream):
+        first = rows_of(job(spark, folder))
+        again = rows_of(job(spark, folder))
+        assert first == again and first
