@@ -42,8 +42,13 @@ def to_date(value: dt.date | dt.datetime | str) -> dt.date:
 
 
 def ts_lit(value: dt.date | dt.datetime | str) -> Column:
-    """A TIMESTAMP_NTZ literal, so filters against the scan compare like with like."""
-    return F.lit(to_datetime(value)).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal, so filters against the scan compare like with like.
+
+    Written as SQL text: a Python datetime handed to ``lit`` would pass through the
+    Python process's zone and the session zone, shifting the wall-clock time whenever
+    the two differ.
+    """
+    return F.expr(f"TIMESTAMP_NTZ '{to_datetime(value).isoformat(sep=' ')}'")
 
 
 def date_lit(value: dt.date | dt.datetime | str) -> Column:
