@@ -51,17 +51,33 @@ def file_stream(
     return reader.load(folder)
 
 
-def _start(spark: SparkSession, start: Callable[[], StreamingQuery], stateful: bool) -> StreamingQuery:
-    """Start a query, with RocksDB state for stateful ones (the provider is recorded
-    in the checkpoint when the query first starts)."""
+_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+def _start(
+    spark: SparkSession,
+    start: Callable[[], StreamingQuery],
+    stateful: bool,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query; a stateful one gets RocksDB state in ``state_partitions`` partitions.
+
+    Both settings are recorded in the checkpoint when the query first starts and kept
+    on every restart. By default a stateful stream has one state partition per core of
+    the cluster (``defaultParallelism``), so state spreads over every executor without
+    a store per partition of a much larger default.
+    """
     if not stateful:
         return start()
-    previous = spark.conf.get(_PROVIDER_KEY)
+    partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    previous = {k: spark.conf.get(k) for k in (_PROVIDER_KEY, _PARTITIONS_KEY)}
     spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    spark.conf.set(_PARTITIONS_KEY, str(partitions))
     try:
         return start()
     finally:
-        spark.conf.set(_PROVIDER_KEY, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -80,7 +96,8 @@ def _trigger(writer, continuous: bool):
 
 
 def ingest_unique(
-    stream: DataFrame, key: str, table: str, checkpoint: str, continuous: bool = False
+    stream: DataFrame, key: str, table: str, checkpoint: str, continuous: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each row of ``stream`` to ``table`` once per ``key``, across restarts."""
     deduped = stream.dropDuplicates([key])
@@ -90,11 +107,12 @@ def ingest_unique(
         .option("path", table)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(stream.sparkSession, lambda: _trigger(writer, continuous).start(), stateful=True)
+    return _start(stream.sparkSession, lambda: _trigger(writer, continuous).start(), True, state_partitions)
 
 
 def stage_member_stream(
-    events: DataFrame, table: str, checkpoint: str, stages=UPPER_STAGES, continuous: bool = False
+    events: DataFrame, table: str, checkpoint: str, stages=UPPER_STAGES, continuous: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the distinct (stage, member_id) pairs of the upper funnel in ``table``."""
     pairs = (
@@ -108,7 +126,7 @@ def stage_member_stream(
         .option("path", table)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(events.sparkSession, lambda: _trigger(writer, continuous).start(), stateful=True)
+    return _start(events.sparkSession, lambda: _trigger(writer, continuous).start(), True, state_partitions)
 
 
 def partial_counts_stream(
@@ -118,6 +136,7 @@ def partial_counts_stream(
     checkpoint: str,
     continuous: bool = False,
     stateful: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write ``aggregate(batch)`` of every micro-batch to ``table``'s ``batch_id=<n>`` partition.
 
@@ -137,7 +156,7 @@ def partial_counts_stream(
         )
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(stream.sparkSession, lambda: _trigger(writer, continuous).start(), stateful=stateful)
+    return _start(stream.sparkSession, lambda: _trigger(writer, continuous).start(), stateful, state_partitions)
 
 
 def read_partials(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
