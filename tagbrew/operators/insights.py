@@ -10,6 +10,7 @@ aggregation and never lands as a hot key in a join. Dimension-sized results
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -78,27 +79,36 @@ _PAIR_SCHEMA = T.StructType([
 
 #: Largest number of distinct commodities in one block of baskets (the block's
 #: co-occurrence matrix is this size squared).
-_BLOCK_ITEMS = 2048
+_BLOCK_ITEMS = 1024
 
 
 def _block_pairs(baskets: list[np.ndarray]) -> pd.DataFrame:
-    """Pair counts of a block of baskets as the upper triangle of Xᵀ·X."""
+    """Pair counts of a block of baskets as the upper triangle of Xᵀ·X.
+
+    The product runs in float64 so it uses BLAS; counts stay far below 2**53, so they
+    are exact.
+    """
     items, codes = np.unique(np.concatenate(baskets), return_inverse=True)
-    incidence = np.zeros((len(baskets), len(items)), dtype=np.int32)
+    incidence = np.zeros((len(baskets), len(items)), dtype=np.float64)
     rows = np.repeat(np.arange(len(baskets)), [len(b) for b in baskets])
-    incidence[rows, codes] = 1
+    incidence[rows, codes] = 1.0
     co = incidence.T @ incidence
     a, b = np.nonzero(np.triu(co, k=1))
-    return pd.DataFrame({"commodity_a": items[a], "commodity_b": items[b], "orders": co[a, b].astype(np.int64)})
+    return pd.DataFrame({"commodity_a": items[a], "commodity_b": items[b], "orders": np.rint(co[a, b]).astype(np.int64)})
 
 
-def _blocks(baskets: list[np.ndarray]):
-    """Split baskets into consecutive blocks with at most ``_BLOCK_ITEMS`` distinct items."""
+def _blocks(baskets: list[np.ndarray], block_items: int = _BLOCK_ITEMS):
+    """Split baskets into consecutive blocks with at most ``block_items`` distinct items."""
+    if not baskets:
+        return
+    if len(np.unique(np.concatenate(baskets))) <= block_items:
+        yield baskets
+        return
     block: list[np.ndarray] = []
     seen: set = set()
     for basket in baskets:
         new = seen.union(basket.tolist())
-        if block and len(new) > _BLOCK_ITEMS:
+        if block and len(new) > block_items:
             yield block
             block, new = [], set(basket.tolist())
         block.append(basket)
@@ -107,23 +117,24 @@ def _blocks(baskets: list[np.ndarray]):
         yield block
 
 
-def _pair_counts(batches):
+def _pair_counts(batches, block_items: int = _BLOCK_ITEMS):
     for pdf in batches:
         baskets = [np.asarray(b, dtype=np.int64) for b in pdf["items"] if b is not None and len(b) > 1]
-        parts = [_block_pairs(block) for block in _blocks(baskets)]
+        parts = [_block_pairs(block) for block in _blocks(baskets, block_items)]
         parts = [p for p in parts if len(p)]
         if parts:
             yield pd.concat(parts).groupby(["commodity_a", "commodity_b"], as_index=False)["orders"].sum()
 
 
-def commodity_pair_support(order_item: DataFrame) -> DataFrame:
+def commodity_pair_support(order_item: DataFrame, block_items: int = _BLOCK_ITEMS) -> DataFrame:
     """How many orders hold each pair of commodities, and that as a share of all baskets.
 
     A basket is the set of distinct commodities of an order (one shuffle by order id,
     with duplicates removed inside each task first, so an order's basket is at most the
     catalogue in size). Each task then counts the pairs of its baskets with one matrix
     product per block of baskets and emits only distinct pairs with their counts; a
-    second aggregation adds up the tasks' counts.
+    second aggregation adds up the tasks' counts. ``block_items`` bounds the distinct
+    commodities of one block (its matrix is that size squared).
     """
     baskets = (
         order_item.where(F.col("order_id").isNotNull() & F.col("commodity_id").isNotNull())
@@ -133,7 +144,7 @@ def commodity_pair_support(order_item: DataFrame) -> DataFrame:
     n_baskets = baskets.agg(F.count(F.lit(1))).scalar()
     pairs = (
         baskets.select("items")
-        .mapInPandas(_pair_counts, _PAIR_SCHEMA)
+        .mapInPandas(partial(_pair_counts, block_items=block_items), _PAIR_SCHEMA)
         .groupBy("commodity_a", "commodity_b")
         .agg(F.sum("orders").cast("long").alias("orders"))
     )

@@ -69,3 +69,27 @@ def test_rows_below_matches_brute_force_with_one_or_many_ranges(spark):
             la = sum(1 for _, x, _ in vals if x < a)
             lb = None if b is None else sum(1 for _, _, y in vals if y is not None and y < b)
             assert got[i] == (la, lb)
+
+
+def test_pair_counts_match_brute_force_across_blocks(spark):
+    import itertools
+    from collections import Counter
+
+    from tagbrew.operators import insights
+
+    rnd = random.Random(9)
+    lines = [(o, rnd.randint(1, 60)) for o in range(300) for _ in range(rnd.randint(0, 6))]
+    lines += [(7, 5), (7, 5), (8, None), (None, 3)]
+    counts = Counter()
+    baskets = {}
+    for o, c in lines:
+        if o is not None and c is not None:
+            baskets.setdefault(o, set()).add(c)
+    for items in baskets.values():
+        counts.update(itertools.combinations(sorted(items), 2))
+    df = spark.createDataFrame(lines, "order_id BIGINT, commodity_id BIGINT")
+    for block in (1024, 8):
+        got = {(r.commodity_a, r.commodity_b): (r.orders, r.support)
+               for r in insights.commodity_pair_support(df, block_items=block).collect()}
+        assert {k: v[0] for k, v in got.items()} == dict(counts)
+        assert all(abs(v[1] - v[0] / len(baskets)) < 1e-12 for v in got.values())
