@@ -20,8 +20,14 @@ from tagbrew.streaming import streams as S
 CATCH_UP_TIMEOUT_S = 3600.0
 
 
+#: Files per micro-batch: a backlog is caught up in bounded batches, not one huge one.
+FILES_PER_BATCH = 1000
+
+
 def _source(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return S.file_stream(spark, tables_dir, SHOP_SCHEMAS[table], pattern=f"{table}.parquet")
+    return S.file_stream(
+        spark, tables_dir, SHOP_SCHEMAS[table], pattern=f"{table}.parquet", max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def _paths(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:

@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 
 #: Session settings the jobs are written for. AQE re-plans joins from runtime sizes
 #: (turning small sides into broadcasts, splitting skewed partitions and coalescing
-#: small ones); UTC keeps date arithmetic on zone-less timestamps exact.
+#: small ones). The jobs do not depend on the session zone (all times are zone-less);
+#: UTC only makes displayed times read as stored.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scan splits and post-shuffle partitions of about 256 MB keep tasks few but small
+    # enough to aggregate in memory; AQE merges smaller ones and splits skewed ones.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
