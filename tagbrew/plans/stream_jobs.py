@@ -40,7 +40,7 @@ def behavior_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = _paths(spark, "behavior_stream_ingest", tables_dir)
     query = S.ingest_unique(_source(spark, tables_dir, "behavior"), "event_id", table, checkpoint)
     S.run_until_caught_up(query, CATCH_UP_TIMEOUT_S)
-    return spark.read.schema(SHOP_SCHEMAS["behavior"]).parquet(table)
+    return S.read_sink(spark, table, SHOP_SCHEMAS["behavior"])
 
 
 def behavior_funnel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def behavior_funnel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = _paths(spark, "behavior_funnel_stream", tables_dir)
     query = S.stage_member_stream(_source(spark, tables_dir, "behavior"), table, checkpoint)
     S.run_until_caught_up(query, CATCH_UP_TIMEOUT_S)
-    pairs = spark.read.schema("stage STRING, member_id BIGINT").parquet(table)
+    pairs = S.read_sink(spark, table, "stage STRING, member_id BIGINT")
     return S.upper_funnel(pairs)
 
 

@@ -159,11 +159,19 @@ def partial_counts_stream(
     return _start(stream.sparkSession, lambda: _trigger(writer, continuous).start(), stateful, state_partitions)
 
 
-def read_partials(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+def read_partials(spark: SparkSession, table: str, schema: T.StructType | None) -> DataFrame:
     """The per-batch partial rows written by :func:`partial_counts_stream` (none yet: empty)."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table)
+
+
+def read_sink(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
+    """Rows committed so far by a file-sink stream (its commit log decides what is visible)."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
 
 
 # --- the shop's streams -------------------------------------------------------------

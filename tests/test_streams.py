@@ -62,3 +62,16 @@ def test_stream_jobs_resume_without_counting_twice(spark):
         first = rows_of(job(spark, folder))
         again = rows_of(job(spark, folder))
         assert first == again and first
+
+
+def test_streams_over_empty_files_give_empty_results(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _land(spark, [], "behavior", src, "b0")
+    stream = S.file_stream(spark, src + "/*", SHOP_SCHEMAS["behavior"])
+    S.run_until_caught_up(S.stage_member_stream(stream, f"{out}/pairs", f"{out}/cp1"), 120)
+    funnel = {r.stage: r.members for r in S.upper_funnel(S.read_sink(spark, f"{out}/pairs", "stage STRING, member_id BIGINT")).collect()}
+    assert funnel == {"present": 0, "click": 0, "add_cart": 0}
+    lines = S.file_stream(spark, src + "/*", SHOP_SCHEMAS["behavior"]).selectExpr("CAST(stage AS STRING) AS value")
+    S.run_until_caught_up(S.partial_counts_stream(lines, S.term_batch_counts, f"{out}/terms", f"{out}/cp2"), 120)
+    partials = S.read_partials(spark, f"{out}/terms", "term STRING, searches BIGINT, batch_id BIGINT")
+    assert S.term_totals(partials).count() == 0
