@@ -22,5 +22,6 @@ def orders_calendar_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with its day, day text, day of month, days in month and month start."""
     orders = ShopTables(spark, tables_dir).order.select("order_id", "create_time")
     return C.with_calendar(orders, "create_time")

@@ -20,9 +20,11 @@ def user_doc_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_doc_read_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user document bound to id, name, age and whether it is valid JSON."""
     return docs.read_documents(ShopTables(spark, tables_dir).user_doc)
 
 
 def user_doc_bool_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User documents whose name shares a token with the name query OR whose age is 20 to 30."""
     low, high = AGE_RANGE
     return docs.query_documents(ShopTables(spark, tables_dir).user_doc, NAME_QUERY, low, high)

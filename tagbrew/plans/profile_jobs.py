@@ -28,10 +28,12 @@ UPSERT_CUT = dt.datetime(2019, 11, 23)
 
 
 def member_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member base attributes: renamed columns, the missing marker as NULL, sign-up day."""
     return P.member_attributes(ShopTables(spark, tables_dir).member)
 
 
 def member_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ordering member: last order day, orders, total paid and distinct goods."""
     t = ShopTables(spark, tables_dir)
     return P.order_features(t.order, t.order_item).select(
         "member_id", "order_time", "order_count", "order_money", "fav_goods"
@@ -39,35 +41,43 @@ def member_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_free_coupon_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, the day it last received the first-order-free coupon."""
     return P.free_coupon_time(ShopTables(spark, tables_dir).coupon_grant)
 
 
 def member_coupon_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, the days of every ordinary coupon it received."""
     return P.coupon_times(ShopTables(spark, tables_dir).coupon_grant)
 
 
 def member_charge_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, half the face value of the coupons it bought."""
     t = ShopTables(spark, tables_dir)
     return P.charge_money(t.coupon_grant, t.coupon)
 
 
 def member_delivery_overtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, seconds from its latest pick-up to its latest arrival."""
     return P.delivery_time(ShopTables(spark, tables_dir).delivery, mode="latest")
 
 
 def member_delivery_longest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, its longest single delivery in seconds."""
     return P.delivery_time(ShopTables(spark, tables_dir).delivery, mode="longest")
 
 
 def member_latest_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member, the type of its highest-id feedback."""
     return P.latest_feedback(ShopTables(spark, tables_dir).feedback)
 
 
 def member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide profile row per member."""
     return P.profile_from_tables(ShopTables(spark, tables_dir))
 
 
 def member_profile_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile as the shop's original query returns it: free-coupon grants times feedback rows per member."""
     return P.profile_from_tables(ShopTables(spark, tables_dir), fan_out=True)
 
 
@@ -101,6 +111,7 @@ def refresh_profiles(spark: SparkSession, tables: ShopTables, target: str) -> Da
 
 
 def profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and publish the profile table; report profiles built, written and left out."""
     return refresh_profiles(spark, ShopTables(spark, tables_dir), profile_table_path(spark, tables_dir))
 
 
