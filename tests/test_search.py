@@ -53,3 +53,16 @@ def test_heavy_terms_and_user_activity(spark):
     assert heavy == {"[x]"}
     users = {r.user_id: (r.searches, r.distinct_terms) for r in S.user_activity(_lines(spark, values)).collect()}
     assert users == {"crawler": (98, 1), "u": (2, 2)}
+
+
+def test_text_log_reads_like_the_stored_table(spark, tmp_path):
+    from tagbrew.sources.search_log import read_search_log
+    from tagbrew.sources.tables import table_path
+    from tests.conftest import rows_of, tables_dir
+
+    stored = read_search_log(spark, table_path(tables_dir("odd"), "search_log"))
+    text_dir = str(tmp_path / "log")
+    stored.write.text(text_dir)
+    text = read_search_log(spark, text_dir)
+    assert rows_of(S.term_counts(text)) == rows_of(S.term_counts(stored))
+    assert rows_of(S.hit_rate(text)) == rows_of(S.hit_rate(stored))

@@ -119,3 +119,16 @@ def test_publish_splits_buckets_into_parts(spark, tmp_path):
         if d.startswith("bucket="):
             assert 1 <= len([f for f in os.listdir(os.path.join(version, d)) if f.endswith(".parquet")]) <= 3
     assert sorted(r.id for r in store.read_published(spark, target).collect()) == list(range(200))
+
+
+def test_read_table_by_catalog_name_checks_the_schema(spark):
+    import pytest
+
+    from tagbrew.sources.tables import SHOP_SCHEMAS, SchemaMismatch, read_table
+
+    spark.createDataFrame([(1, 2, 4)], "id BIGINT, member_id BIGINT, feedback_type INT").createOrReplaceTempView("fb_view")
+    df = read_table(spark, "fb_view", SHOP_SCHEMAS["feedback"])
+    assert df.columns == ["id", "member_id", "feedback_type"] and df.count() == 1
+    spark.createDataFrame([(1, 2)], "id BIGINT, member_id BIGINT").createOrReplaceTempView("fb_short")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, "fb_short", SHOP_SCHEMAS["feedback"])
