@@ -208,13 +208,18 @@ def delivery_delay_daily(delivery: DataFrame, thresholds=SLOW_SECONDS) -> DataFr
     )
 
 
-def _key_check(facts: DataFrame, key: str, known: DataFrame, table: str) -> DataFrame:
+def _key_check(facts: DataFrame, key: str, known: DataFrame, table: str, known_unique: bool = False) -> DataFrame:
     """rows, NULL keys and unknown keys of ``facts[key]`` against the key set ``known``.
 
     Facts are counted per key first; only distinct keys meet the reference keys.
+    ``known_unique`` says the reference column holds no value twice, so it needs no
+    de-duplication.
     """
     per_key = facts.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    ref = known.select(F.col(known.columns[0]).alias("k")).distinct().withColumn("found", F.lit(True))
+    ref = known.select(F.col(known.columns[0]).alias("k"))
+    if not known_unique:
+        ref = ref.distinct()
+    ref = ref.withColumn("found", F.lit(True))
     checked = per_key.join(ref, "k", "left")
     return checked.agg(
         F.sum("n").alias("rows"),
@@ -236,13 +241,14 @@ def orphan_facts(
     behavior: DataFrame,
 ) -> DataFrame:
     """Fact rows whose member or order key is NULL or points to nothing."""
+    # Member ids are unique in the member table; order ids repeat with re-imported rows.
     members = member.select("id")
     checks = [
-        _key_check(purchase, "member_id", members, "shop_order"),
-        _key_check(coupon_grant, "member_id", members, "coupon_member"),
-        _key_check(delivery, "member_id", members, "delivery"),
-        _key_check(feedback, "member_id", members, "feedback"),
-        _key_check(behavior, "member_id", members, "behavior"),
+        _key_check(purchase, "member_id", members, "shop_order", known_unique=True),
+        _key_check(coupon_grant, "member_id", members, "coupon_member", known_unique=True),
+        _key_check(delivery, "member_id", members, "delivery", known_unique=True),
+        _key_check(feedback, "member_id", members, "feedback", known_unique=True),
+        _key_check(behavior, "member_id", members, "behavior", known_unique=True),
         _key_check(order_item, "order_id", purchase.select("order_id"), "order_commodity"),
     ]
     out = checks[0]
@@ -330,8 +336,20 @@ def rows_below(df: DataFrame, specs, values_per_slice: int = VALUES_PER_SLICE) -
     out = df
     for i, (value_col, out_col) in enumerate(specs):
         hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+        if i not in cuts:
+            # Few distinct values: one ordered window over them, and a table of at most
+            # ``values_per_slice`` rows joined back by broadcast.
+            below = hist.select(
+                value_col,
+                F.coalesce(
+                    F.sum("_n").over(Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)),
+                    F.lit(0),
+                ).cast("long").alias(out_col),
+            )
+            out = out.join(F.broadcast(below), value_col, "left")
+            continue
         slice_expr = F.lit(0)
-        for c in cuts.get(i, []):
+        for c in cuts[i]:
             slice_expr = slice_expr + F.when(F.col(value_col).cast("double") >= F.lit(c), 1).otherwise(0)
         hist = hist.withColumn("_slice", slice_expr)
         local = F.coalesce(
