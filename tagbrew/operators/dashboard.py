@@ -81,13 +81,8 @@ def _order_rows_per_member(purchase: DataFrame) -> DataFrame:
     )
 
 
-def member_heat(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
-    """Engagement counts: reg, complete, order_once, order_again, coupon.
-
-    The three parts are independent one-row aggregates; each part enters the result
-    as a single scalar subquery returning a struct, so no table is joined to another.
-    """
-    phone_missing = missing_text("phone")
+def _order_and_coupon_counts(purchase: DataFrame, coupon_grant: DataFrame):
+    """Scalar subqueries: a struct (order_once, order_again) and the coupon-holder count."""
     orders = _order_rows_per_member(purchase).agg(
         F.struct(
             F.count_if(F.col("rows") == 1).cast("long").alias("order_once"),
@@ -99,34 +94,63 @@ def member_heat(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame)
         .agg(F.count_distinct("member_id").cast("long"))
         .scalar()
     )
-    return member.agg(
+    return orders, coupon
+
+
+def _phone_counts():
+    phone_missing = missing_text("phone")
+    return [
         F.count_if(phone_missing).cast("long").alias("reg"),
         F.count_if(~phone_missing).cast("long").alias("complete"),
-    ).select(
-        "reg", "complete",
-        orders.getField("order_once").alias("order_once"),
-        orders.getField("order_again").alias("order_again"),
-        coupon.alias("coupon"),
+    ]
+
+
+def _unpack_orders(*before: str):
+    return [
+        *before,
+        F.col("_o").getField("order_once").alias("order_once"),
+        F.col("_o").getField("order_again").alias("order_again"),
+        "coupon",
+    ]
+
+
+def member_heat(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
+    """Engagement counts: reg, complete, order_once, order_again, coupon.
+
+    The parts are independent one-row aggregates; each enters as one scalar subquery
+    (selected once, then unpacked), so no table is joined to another.
+    """
+    orders, coupon = _order_and_coupon_counts(purchase, coupon_grant)
+    return (
+        member.agg(*_phone_counts())
+        .select("reg", "complete", orders.alias("_o"), coupon.alias("coupon"))
+        .select(*_unpack_orders("reg", "complete"))
     )
 
 
 def member_overview(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
-    """The member dashboard as one record: by sex, by channel, subscription and heat."""
+    """The member dashboard as one record: by sex, by channel, subscription and heat.
+
+    One aggregate over the members gives the subscription and phone counts; sex,
+    channel, per-member order counts and coupon holders are one scalar subquery each.
+    """
     by_sex = members_by_sex(member).agg(
-        F.sort_array(F.collect_list(F.struct("sex", "member_count"))).alias("by_sex")
-    )
+        F.sort_array(F.collect_list(F.struct("sex", "member_count")))
+    ).scalar()
     by_channel = members_by_channel(member).agg(
-        F.sort_array(F.collect_list(F.struct("channel", "member_count"))).alias("by_channel")
-    )
-    subs = subscription_counts(member).select(F.struct("*")).scalar()
-    heat = member_heat(member, purchase, coupon_grant).select(F.struct("*")).scalar()
-    return by_sex.select(
-        "by_sex",
-        by_channel.select("by_channel").scalar().alias("by_channel"),
-        subs.getField("sub_count").alias("sub_count"),
-        subs.getField("unsub_count").alias("unsub_count"),
-        *[heat.getField(c).alias(c) for c in ("reg", "complete", "order_once", "order_again", "coupon")],
+        F.sort_array(F.collect_list(F.struct("channel", "member_count")))
+    ).scalar()
+    orders, coupon = _order_and_coupon_counts(purchase, coupon_grant)
+    missing = missing_text("mp_open_id")
+    totals = member.agg(
+        F.count_if(~missing).cast("long").alias("sub_count"),
+        F.count_if(missing).cast("long").alias("unsub_count"),
+        *_phone_counts(),
     )
+    return totals.select(
+        by_sex.alias("by_sex"), by_channel.alias("by_channel"), "sub_count", "unsub_count",
+        "reg", "complete", orders.alias("_o"), coupon.alias("coupon"),
+    ).select(*_unpack_orders("by_sex", "by_channel", "sub_count", "unsub_count", "reg", "complete"))
 
 
 def share_of_total(member: DataFrame) -> DataFrame:
@@ -340,14 +364,23 @@ def growth_series_exact(member: DataFrame, purchase: DataFrame, as_of, days: int
         F.coalesce(F.sum(F.when(before, F.col("origin_price"))), F.lit(0)).cast(T.DecimalType(38, 2)).alias("gmv"),
         F.max("create_time").alias("last"),
     )).scalar()
-    members_before, orders_before, gmv_before = m.getField("n"), o.getField("n"), o.getField("gmv")
-    last_day = F.to_date(F.greatest(m.getField("last"), o.getField("last")))
+    # The two one-row totals are computed once, then carried on every day of the spine.
+    last_day = F.to_date(F.greatest(F.col("_m.last"), F.col("_o.last")))
     spine = (
         members.sparkSession.range(1)
-        .select(F.explode(F.sequence(
-            date_lit(start_day),
-            F.greatest(date_lit(today), F.coalesce(last_day, date_lit(today))),
-        )).alias("day"))
+        .select(m.alias("_m"), o.alias("_o"))
+        .select(
+            F.explode(F.sequence(
+                date_lit(start_day),
+                F.greatest(date_lit(today), F.coalesce(last_day, date_lit(today))),
+            )).alias("day"),
+            F.col("_m.n").alias("members_before"),
+            F.col("_o.n").alias("orders_before"),
+            F.col("_o.gmv").alias("gmv_before"),
+        )
+    )
+    members_before, orders_before, gmv_before = (
+        F.col("members_before"), F.col("orders_before"), F.col("gmv_before"),
     )
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = spine.join(reg_days, "day", "left").join(order_days, "day", "left")
@@ -421,7 +454,11 @@ def _funnel_counts(behavior: DataFrame, purchase: DataFrame, coupon_grant: DataF
         F.count_if(again).cast("long").alias("order_again"),
         F.count_if(again & F.col("bought_coupon")).cast("long").alias("charge_coupon"),
     )).scalar()
-    return upper.select(*UPPER_STAGES, *[lower.getField(s).alias(s) for s in FUNNEL_STAGES[3:]])
+    # The struct is selected once and unpacked in a second projection, so its subquery
+    # runs once rather than once per field.
+    return upper.select(*UPPER_STAGES, lower.alias("_lower")).select(
+        *UPPER_STAGES, *[F.col("_lower").getField(s).alias(s) for s in FUNNEL_STAGES[3:]]
+    )
 
 
 def conversion_funnel(behavior: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
