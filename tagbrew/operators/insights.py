@@ -240,21 +240,47 @@ def orphan_facts(
     feedback: DataFrame,
     behavior: DataFrame,
 ) -> DataFrame:
-    """Fact rows whose member or order key is NULL or points to nothing."""
-    # Member ids are unique in the member table; order ids repeat with re-imported rows.
-    members = member.select("id")
-    checks = [
-        _key_check(purchase, "member_id", members, "shop_order", known_unique=True),
-        _key_check(coupon_grant, "member_id", members, "coupon_member", known_unique=True),
-        _key_check(delivery, "member_id", members, "delivery", known_unique=True),
-        _key_check(feedback, "member_id", members, "feedback", known_unique=True),
-        _key_check(behavior, "member_id", members, "behavior", known_unique=True),
-        _key_check(order_item, "order_id", purchase.select("order_id"), "order_commodity"),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    """Fact rows whose member or order key is NULL or points to nothing.
+
+    The five member-keyed tables are checked together: their keys are labelled with
+    the table, counted per (table, member) inside each task, and meet the member ids in
+    a single join. One global aggregate then yields a row for every table, even an
+    empty one. Member ids are unique in the member table; order ids repeat with
+    re-imported rows, so the order check de-duplicates them.
+    """
+    member_keyed = (
+        ("shop_order", purchase), ("coupon_member", coupon_grant), ("delivery", delivery),
+        ("feedback", feedback), ("behavior", behavior),
+    )
+    keys = None
+    for name, df in member_keyed:
+        part = df.select(F.lit(name).alias("table_name"), F.col("member_id").alias("k"))
+        keys = part if keys is None else keys.unionByName(part)
+    per_key = keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("n"))
+    known = member.select(F.col("id").alias("k"), F.lit(True).alias("found"))
+    checked = per_key.join(known, "k", "left")
+    totals = checked.agg(*[
+        agg
+        for name, _ in member_keyed
+        for agg in (
+            F.sum(F.when(F.col("table_name") == name, F.col("n"))).alias(f"{name}__rows"),
+            F.sum(F.when((F.col("table_name") == name) & F.col("k").isNull(), F.col("n"))).alias(f"{name}__null"),
+            F.sum(F.when((F.col("table_name") == name) & F.col("k").isNotNull() & F.col("found").isNull(), F.col("n")))
+            .alias(f"{name}__unknown"),
+        )
+    ])
+    rows = F.array(*[
+        F.struct(
+            F.lit(name).alias("table_name"), F.lit("member_id").alias("column_name"),
+            F.coalesce(F.col(f"{name}__rows"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.col(f"{name}__null"), F.lit(0)).cast("long").alias("null_keys"),
+            F.coalesce(F.col(f"{name}__unknown"), F.lit(0)).cast("long").alias("unknown_keys"),
+        )
+        for name, _ in member_keyed
+    ])
+    member_checks = totals.select(F.inline(rows))
+    order_check = _key_check(order_item, "order_id", purchase.select("order_id"), "order_commodity")
+    return member_checks.unionByName(order_check)
 
 
 def coupon_grant_to_order(coupon_grant: DataFrame, purchase: DataFrame) -> DataFrame:

@@ -81,3 +81,18 @@ def test_no_job_plans_a_cross_join(spark):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
         seen += 1
     assert seen > 40
+
+
+def test_orphan_report_has_every_check_even_for_empty_tables(spark):
+    from tagbrew.operators.insights import orphan_facts
+    from tests.conftest import shop_frame
+
+    member = shop_frame(spark, "shop_member", [(1, "5", 1, 1, "o", 1, None)])
+    empty = {t: shop_frame(spark, t, []) for t in ("shop_order", "order_commodity", "coupon_member", "delivery", "behavior")}
+    feedback = shop_frame(spark, "feedback", [(1, 1, 2), (2, 9, 3), (3, None, 1), (4, 9, 1)])
+    rows = {(r.table_name, r.column_name): (r.rows, r.null_keys, r.unknown_keys) for r in orphan_facts(
+        member, empty["shop_order"], empty["order_commodity"], empty["coupon_member"], empty["delivery"],
+        feedback, empty["behavior"]).collect()}
+    assert len(rows) == 6
+    assert rows[("feedback", "member_id")] == (4, 1, 2)
+    assert all(v == (0, 0, 0) for k, v in rows.items() if k[0] != "feedback")
