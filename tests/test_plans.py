@@ -32,3 +32,12 @@ def test_profile_scan_reads_only_needed_columns(spark):
     plan = _plan(dashboard_jobs.members_by_sex(spark, tables_dir("sf0.01")))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert read_schema.startswith("struct<sex:int>")
+
+
+def test_profile_reads_only_the_order_columns_it_uses(spark):
+    plan = _plan(profile_jobs.member_profile(spark, tables_dir("sf0.01")))
+    order_schemas = [line.split("ReadSchema: ")[1] for line in plan.split("\n")
+                     if "ReadSchema: " in line and "order_id" in line and "member_id" in line]
+    assert order_schemas
+    for schema in order_schemas:
+        assert "origin_price" not in schema and "order_status" not in schema
