@@ -64,9 +64,12 @@ def category_buyers(purchase: DataFrame, order_item: DataFrame) -> DataFrame:
     )
     orders = purchase.where(F.col("order_id").isNotNull()).select("order_id", "member_id").distinct()
     joined = lines.join(orders, "order_id")
+    # Rows sharing an order id are copies, so an order has one member and each joined
+    # row is one (order, category): counting rows counts orders, and only buyers need
+    # a distinct count (one distinct aggregate, so no row is copied per aggregate).
     return joined.groupBy("category").agg(
         F.sum("lines").cast("long").alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.count_distinct("member_id").alias("buyers"),
     )
 

@@ -120,15 +120,26 @@ def history_features(tables, cut, window_days: int = 30) -> DataFrame:
         F.coalesce(F.col("member_channel"), F.lit(0)).cast("double").alias("channel"),
         (F.col("address_default_id") == -1).cast("double").alias("incomplete"),
     )
-    orders = tables.order.where(F.col("create_time") < cut_ts)
-    done = F.col("order_status") == COMPLETED_STATUS
+    # Orders are reduced to one row per (member, order) first, so the per-member counts
+    # are plain sums rather than several distinct counts (which would copy every row
+    # once per distinct aggregate).
+    per_order = (
+        tables.order.where((F.col("create_time") < cut_ts) & F.col("member_id").isNotNull())
+        .groupBy("member_id", "order_id")
+        .agg(
+            F.max((F.col("order_status") == COMPLETED_STATUS).cast("int")).alias("done"),
+            F.max((F.col("create_time") >= recent).cast("int")).alias("recent"),
+            F.sum(F.coalesce(F.col("pay_price"), F.lit(0))).alias("paid"),
+            F.max("create_time").alias("last_time"),
+        )
+    )
     order_f = _counts(
-        orders, "member_id",
-        orders=F.count_distinct("order_id"),
-        completed=F.count_distinct(F.when(done, F.col("order_id"))),
-        recent_orders=F.count_distinct(F.when(F.col("create_time") >= recent, F.col("order_id"))),
-        paid=F.sum(F.coalesce(F.col("pay_price"), F.lit(0))).cast("double"),
-        since_last_s=(F.unix_timestamp(cut_ts) - F.unix_timestamp(F.max("create_time"))).cast("double"),
+        per_order, "member_id",
+        orders=F.count(F.lit(1)),
+        completed=F.sum("done"),
+        recent_orders=F.sum("recent"),
+        paid=F.sum("paid").cast("double"),
+        since_last_s=(F.unix_timestamp(cut_ts) - F.unix_timestamp(F.max("last_time"))).cast("double"),
     )
     grants = tables.coupon_grant.where(F.col("create_time") < cut_ts)
     coupon_f = _counts(
