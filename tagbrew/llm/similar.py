@@ -4,6 +4,7 @@
    with equal sets are one from here on.
 2. The ``SKETCH`` smallest hashes of each set are counted over all sets. Sets as similar as the
    threshold share most of these, so a set with too few hashes known from others has no link.
+   What is left is counted in full: a set shares three quarters of itself with a similar one.
 3. The remaining sets are joined in groups that share a hash. A group's sets lie in a trie, in
    the global order; a set walks down the tree, shares the overlap counted so far between all
    sets below, and leaves a subtree when the remaining lengths cannot reach the threshold.
@@ -69,7 +70,7 @@ class Shingler:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         start, end = edges[::2], edges[1::2]
         if not len(start):
-            return np.zeros(0, np.uint64)
+            return np.zeros(0, np.int64)
         self._grow(len(data) + 1)
         # a word's hash is the difference of two prefix sums, moved to position 0
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * self.powers[: len(data)])])
@@ -78,7 +79,7 @@ class Shingler:
         grams = np.full(len(words) - width + 1, width, np.uint64)
         for k in range(width):
             grams = _mixed(grams + words[k: len(words) - width + 1 + k])
-        return np.unique(grams)
+        return np.unique(grams.view(np.int64))
 
 
 @dataclass(eq=False)
@@ -99,7 +100,7 @@ class TrieJoin:
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.root = Node(np.zeros(0, np.uint64), 0, 1 << 60, 0)
+        self.root = Node(np.zeros(0, np.int64), 0, 1 << 60, 0)
         self.sizes: list[int] = []
         self.parent: list[int] = []
         self.links: list[tuple[int, int]] = []
@@ -182,16 +183,30 @@ def _links(cells: DataFrame, key: list[str], percent: int) -> DataFrame:
     def join(cell: pa.Table) -> pa.Table:
         trie, ids = TrieJoin(percent), cell["set_id"].to_pylist()
         for grams, root in zip(cell["grams"], cell["root"].to_pylist()):
-            trie.add(np.frombuffer(grams.as_buffer(), np.uint64), root)
+            trie.add(grams.values.to_numpy(), root)
         return pa.table({k: pa.array([ids[x[i]] for x in trie.links], pa.int64()) for i, k in enumerate("ab")})
 
     return cells.groupBy(*key).applyInArrow(join, "a long, b long")
 
 
-def _known_hashes(sets: DataFrame) -> DataFrame:
-    """Per set that may have a link: ``keys``, its sketch's hashes that other sets have too, rarest
-    first, as far as the first one shared with a similar set can stand; ``least``, the smallest."""
-    hashes = sets.select("set_id", F.size("sketch").alias("size"), F.explode("sketch").alias("hash"))
+def _with_company(sets: DataFrame, hashes: str, least: float) -> DataFrame:
+    """The sets of which at least the share ``least`` of ``hashes`` also occurs in other sets."""
+    alone = (
+        sets.select("set_id", F.explode(hashes).alias("hash")).groupBy("hash")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+        .groupBy("set_id").agg(F.count(F.lit(1)).alias("alone"))
+    )
+    size = F.size(hashes)
+    return sets.join(alone, "set_id", "left").where(
+        size - F.coalesce("alone", F.lit(0)) >= F.ceil(size * F.lit(least))
+    ).drop("alone")
+
+
+def _keys(sets: DataFrame) -> DataFrame:
+    """Per set ``keys``, its sketch's hashes that other sets have too, rarest first, as far as the
+    first one shared with a similar set can stand; and ``least``, the smallest of them all."""
+    hashes = sets.select("set_id", F.least(F.size("grams"), F.lit(SKETCH)).alias("size"),
+                         F.explode(F.slice("grams", 1, SKETCH)).alias("hash"))
     known = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     needed = F.ceil(F.col("size") * LEAST_SHARED)
     return (
@@ -219,13 +234,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             return [
                 pa.array([len(x) for x in found], pa.int64()),
                 pa.array([xxhash.xxh64_intdigest(x.tobytes()) - (1 << 63) for x in found], pa.int64()),
-                pa.array([x[:SKETCH].view(np.int64) for x in found], pa.list_(pa.int64())),
+                pa.array([x[:SKETCH] for x in found], pa.list_(pa.int64())),
             ]
         return compute
 
     def grams():
         shingles = Shingler(n)
-        return lambda texts: [pa.array([shingles(t).tobytes() for t in texts], pa.binary())]
+        return lambda texts: [pa.array([shingles(t) for t in texts], pa.list_(pa.int64()))]
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sets = stored(map_columns(rows, ["text"], sketches, [
@@ -235,22 +250,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     distinct = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch")
     )
-    known = stored(_known_hashes(distinct))
-    chosen = stored(
-        sets.select("set_id", "doc_id").join(known.select("set_id"), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    )
-    ids = chosen.select("doc_id").distinct()
-    texts = rows.join(F.broadcast(ids) if chosen.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    likely = stored(_with_company(distinct, "sketch", LEAST_SHARED).select("set_id", "doc_id"))
+    ids = likely.select("doc_id").distinct()
+    texts = rows.join(F.broadcast(ids) if likely.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
     full = stored(
-        map_columns(texts, ["text"], grams, [T.StructField("grams", T.BinaryType())], drop=("text",))
-        .join(chosen, "doc_id").drop("doc_id").dropDuplicates(["set_id"])
+        map_columns(texts, ["text"], grams, [T.StructField("grams", T.ArrayType(T.LongType()))], drop=("text",))
+        .join(likely, "doc_id").drop("doc_id").dropDuplicates(["set_id"])
     )
+    # a set shares at least this part of itself with a similar one
+    full = stored(_with_company(full, "grams", percent / 100))
+    known = stored(_keys(full))
 
     # first join: one group for each set; a large group's parts share its smallest set
     weighed = full.join(known, "set_id").select("set_id", "grams", F.col("least").alias("hash"))
     groups = weighed.groupBy("hash").agg(
         F.count(F.lit(1)).alias("n"), F.min("set_id").alias("anchor"),
-        F.ceil(F.sum(F.length("grams")) / (8 * CELL)).cast("int").alias("parts"),
+        F.ceil(F.sum(F.size("grams")) / CELL).cast("int").alias("parts"),
     ).where("n > 1").drop("n")
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     cells = weighed.join(groups, "hash").select(
@@ -266,7 +281,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ).select("hash", "set_id", F.coalesce("root", "set_id").alias("root"))
     open_groups = keys.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     left = keys.join(open_groups.select("hash"), "hash").join(full, "set_id")
-    parts = left.groupBy("hash").agg(F.ceil(F.sum(F.length("grams")) / (8 * CELL)).cast("int").alias("parts"))
+    parts = left.groupBy("hash").agg(F.ceil(F.sum(F.size("grams")) / CELL).cast("int").alias("parts"))
     pairs = left.join(parts, "hash").withColumn("own", own).select(
         "hash", "set_id", "root", "grams", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
