@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
     links, before = stored(links.where("a != b").select("a", "b").distinct()), None
     while True:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             break
         before = state
         links = stored(_star(_star(links, large=True), large=False))

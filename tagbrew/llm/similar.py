@@ -178,15 +178,27 @@ class TrieJoin:
             node = child
 
 
-def _links(cells: DataFrame, key: list[str], percent: int) -> DataFrame:
-    """Links ``a``-``b`` between components within each cell of ``set_id``, ``root``, ``grams``."""
+def _joined(cells: DataFrame, key: list[str], percent: int, between: bool) -> DataFrame:
+    """Join the sets of each cell, given as ``set_id``, ``root`` (equal: connected) and ``grams``.
+
+    Returns ``node``-``root``: with ``between`` the links found between different roots, else
+    the smallest set of its component for every other set.
+    """
     def join(cell: pa.Table) -> pa.Table:
-        trie, ids = TrieJoin(percent), cell["set_id"].to_pylist()
-        for grams, root in zip(cell["grams"], cell["root"].to_pylist()):
+        trie, ids, roots = TrieJoin(percent), cell["set_id"].to_pylist(), cell["root"].to_pylist()
+        for grams, root in zip(cell["grams"], roots):
             trie.add(grams.values.to_numpy(), root)
-        return pa.table({k: pa.array([ids[x[i]] for x in trie.links], pa.int64()) for i, k in enumerate("ab")})
+        if between:
+            found = [(roots[i], roots[j]) for i, j in trie.links]
+        else:
+            least: dict[int, int] = {}
+            for i, set_id in enumerate(ids):
+                top = trie.find(i)
+                least[top] = min(set_id, least.get(top, set_id))
+            found = [(x, least[trie.find(i)]) for i, x in enumerate(ids) if x != least[trie.find(i)]]
+        return pa.table({k: pa.array([x[i] for x in found], pa.int64()) for i, k in enumerate(("node", "root"))})
 
-    return cells.groupBy(*key).applyInArrow(join, "a long, b long")
+    return cells.groupBy(*key).applyInArrow(join, "node long, root long")
 
 
 def _with_company(sets: DataFrame, hashes: str, least: float) -> DataFrame:
@@ -205,15 +217,15 @@ def _with_company(sets: DataFrame, hashes: str, least: float) -> DataFrame:
 def _keys(sets: DataFrame) -> DataFrame:
     """Per set ``keys``, its sketch's hashes that other sets have too, rarest first, as far as the
     first one shared with a similar set can stand; and ``least``, the smallest of them all."""
-    hashes = sets.select("set_id", F.least(F.size("grams"), F.lit(SKETCH)).alias("size"),
+    hashes = sets.select("set_id", F.size("grams").alias("grams_size"),
                          F.explode(F.slice("grams", 1, SKETCH)).alias("hash"))
     known = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    needed = F.ceil(F.col("size") * LEAST_SHARED)
+    needed = F.ceil(F.least("grams_size", F.lit(SKETCH)) * LEAST_SHARED)
     return (
-        hashes.join(known, "hash").groupBy("set_id", "size")
+        hashes.join(known, "hash").groupBy("set_id", "grams_size")
         .agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("found"))
         .where(F.size("found") >= needed)
-        .select("set_id", F.array_min("found.hash").alias("least"),
+        .select("set_id", F.col("grams_size").alias("size"), F.array_min("found.hash").alias("least"),
                 F.slice("found.hash", F.lit(1), (F.size("found") - needed + 1).cast("int")).alias("keys"))
     )
 
@@ -272,23 +284,29 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         "hash", "set_id", "grams", F.col("set_id").alias("root"),
         F.explode(F.when(F.col("set_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))).alias("part"),
     )
-    first = stored(_links(cells, ["hash", "part"], percent))
+    # the shared smallest set names its component in every part
+    first = stored(_joined(cells, ["hash", "part"], percent, between=False))
 
     # second join: every hash by which sets of different components could still be linked
-    roots = stored(components(first))
-    keys = known.select("set_id", F.explode("keys").alias("hash")).join(
-        roots.withColumnRenamed("node", "set_id"), "set_id", "left"
-    ).select("hash", "set_id", F.coalesce("root", "set_id").alias("root"))
-    open_groups = keys.groupBy("hash").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = keys.join(open_groups.select("hash"), "hash").join(full, "set_id")
-    parts = left.groupBy("hash").agg(F.ceil(F.sum(F.size("grams")) / CELL).cast("int").alias("parts"))
-    pairs = left.join(parts, "hash").withColumn("own", own).select(
+    keys = (
+        known.select("set_id", "size", F.explode("keys").alias("hash"))
+        .join(first.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select("hash", "set_id", "size", F.coalesce("root", "set_id").alias("root"))
+    )
+    open_groups = keys.groupBy("hash").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.sum("size") / CELL).cast("int").alias("parts")
+    ).where("low != high").select("hash", "parts")
+    pairs = keys.join(open_groups, "hash").join(full, "set_id").withColumn("own", own).select(
         "hash", "set_id", "root", "grams", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    second = _links(pairs, ["hash", "low", "high"], percent)
+    second = components(_joined(pairs, ["hash", "low", "high"], percent, between=True).toDF("a", "b"))
 
-    final = stored(components(first.unionAll(second)))
-    labelled = sets.drop("sketch").join(final.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    final = stored(
+        first.withColumnRenamed("root", "middle").join(second.select(F.col("node").alias("middle"), "root"), "middle", "left")
+        .select(F.col("node").alias("set_id"), F.coalesce("root", "middle").alias("root"))
+        .unionAll(second.toDF("set_id", "root"))
+    )
+    labelled = sets.drop("sketch").join(final, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root")
     )
     smallest = labelled.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
