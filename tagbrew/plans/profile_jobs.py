@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +114,7 @@ def profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_profiles(spark, ShopTables(spark, tables_dir), profile_table_path(spark, tables_dir))
 
 
-class _CutTables(ShopTables):
+class CutTables(ShopTables):
     """The shop tables as they stood before ``cut``: timed facts after it are left out."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, cut: dt.datetime):
@@ -154,39 +153,33 @@ def profile_changes(prior: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return joined.select("member_id", change.alias("change"), "n")
 
 
-def merge_profiles(
-    spark: SparkSession, tables: ShopTables, target: str, buckets: int = store.DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_profiles(spark: SparkSession, tables: ShopTables, target: str) -> DataFrame:
     """Merge a fresh build into the published profile table; return (member_id, change).
 
-    The change list (with each member's rebuilt row) is checkpointed first, so what is
-    returned describes the table as it was before this run. A bucket holding any
-    inserted, updated or deleted member is then replaced by the rebuilt rows of that
-    bucket, taken from the checkpoint; other buckets are not touched. Rerunning after a
-    stop finds only the buckets still different and ends at the same table.
+    The change list is checkpointed first, so what is returned describes the table as it was
+    before this run. Only inserted, updated and deleted members are written.
     """
-    version = store.latest_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {target}")
-    prior = store.read_published(spark, target)
-    changes = (
-        profile_changes(prior, P.profile_from_tables(tables))
-        .withColumn("bucket", store.bucket_of("member_id", buckets))
-        .checkpoint(eager=True)
+    prior = store.read_published(spark, target, key="member_id")
+    changes = profile_changes(prior, P.profile_from_tables(tables)).checkpoint(eager=True)
+    changed = changes.where("change != 'same'").select(
+        "member_id", *[F.col("n")[c].alias(c) for c in P.PROFILE_COLUMNS if c != "member_id"],
+        (F.col("change") == "delete").alias(store.DELETED),
     )
-    touched = changes.where(F.col("change") != "same").select("bucket").distinct()
-    rows = (
-        changes.join(touched, "bucket", "left_semi")
-        .where(F.col("n").isNotNull())
-        .select("member_id", *[F.col("n")[c].alias(c) for c in P.PROFILE_COLUMNS if c != "member_id"], "bucket")
-    )
-    if not touched.isEmpty():
-        store.replace_buckets(rows, version)
+    store.merge_by_key(spark, changed, target, key="member_id")
     return changes.select("member_id", "change")
 
 
+def upsert_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where :func:`profile_incremental_upsert` keeps its table."""
+    return job_dir(spark, "profile_upsert", tables_dir)
+
+
 def profile_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the profile as of :data:`UPSERT_CUT`, then merge the full build into it."""
-    target = f"{job_dir(spark, 'profile_upsert', tables_dir)}/{uuid.uuid4().hex[:12]}"
-    refresh_profiles(spark, _CutTables(spark, tables_dir, UPSERT_CUT), target)
+    """Publish the profile as of :data:`UPSERT_CUT`, then merge the full build into it.
+
+    A run after a stop starts from a new version of the earlier profile in the same table, and
+    so ends at the same rows.
+    """
+    target = upsert_table_path(spark, tables_dir)
+    refresh_profiles(spark, CutTables(spark, tables_dir, UPSERT_CUT), target)
     return merge_profiles(spark, ShopTables(spark, tables_dir), target)

@@ -1,12 +1,12 @@
 """User documents: JSON sources keyed by a document id, stored as a collection.
 
 Sources are parsed once with ``try_parse_json`` into a VARIANT, so a truncated or
-otherwise invalid document yields NULL instead of failing the job, and each field's
+otherwise invalid document yields NULL instead of failing the job. The parser stops after the
+first value; wrapped in brackets, a source is valid only if it is exactly one. Each field's
 JSON type can be checked (``schema_of_variant``) before it is bound to a typed column:
 ``name`` must be a JSON string; ``age`` a JSON integer or a string of decimal digits.
 
-The collection is a versioned table (:mod:`tagbrew.sources.store`) bucketed by
-document id: storing documents merges them by id, so storing the same rows again
+The collection is a versioned table (:mod:`tagbrew.sources.store`): storing documents merges them by id, so storing the same rows again
 leaves one document per id, and documents that are not JSON objects are set aside in
 a quarantine table beside it.
 """
@@ -34,9 +34,12 @@ def _field(v: Column, name: str) -> Column:
 
 def bind_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Parse sources: doc_id, source, name, age, valid (parses as JSON), is_object."""
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON; the last one counts
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(source_col), F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     parsed = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        F.try_parse_json(F.col(source_col)).alias("_v"),
+        F.when(single, F.try_variant_get(wrapped, "$[0]", "variant")).alias("_v"),
     )
     v = F.col("_v")
     is_object = v.isNotNull() & _json_type(v).startswith("OBJECT")
@@ -46,7 +49,7 @@ def bind_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "s
     age_text = F.try_variant_get(age_v, "$", "string")
     age = (
         F.when(age_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(age_v, "$", "bigint"))
-        .when((age_type == "STRING") & age_text.rlike("^[0-9]+$"), age_text.try_cast("bigint"))
+        .when((age_type == "STRING") & age_text.rlike(r"^[0-9]+\z"), age_text.try_cast("bigint"))
     )
     name = F.when(_json_type(name_v) == "STRING", F.try_variant_get(name_v, "$", "string"))
     return parsed.select(
@@ -81,20 +84,19 @@ def query_documents(docs: DataFrame, name_query: str, age_low: int, age_high: in
     )
 
 
-def store_documents(spark: SparkSession, docs: DataFrame, collection: str, buckets: int = store.DEFAULT_BUCKETS) -> DataFrame:
+def store_documents(spark: SparkSession, docs: DataFrame, collection: str) -> DataFrame:
     """Store JSON-object documents in ``collection`` keyed by doc_id; quarantine the rest.
 
-    Creates the collection on first use, otherwise merges by doc_id (only buckets
-    holding the given ids are rewritten). Documents that are not JSON objects go to
+    Creates the collection on first use, otherwise merges by doc_id. Documents that are not JSON objects go to
     ``<collection>/_quarantine`` with their doc_id and source. Returns the stored
     documents for the given ids as read back from the collection.
     """
     bound = bind_documents(docs).checkpoint(eager=True)
     good = bound.where(F.col("is_object")).select("doc_id", "source", "name", "age")
     bad = bound.where(~F.col("is_object")).select("doc_id", "source")
-    store.upsert(spark, bad, f"{collection.rstrip('/')}/_quarantine", key="doc_id", buckets=buckets)
-    store.upsert(spark, good, collection, key="doc_id", buckets=buckets)
-    stored = store.read_published(spark, collection)
+    store.upsert(spark, bad, f"{collection.rstrip('/')}/_quarantine", key="doc_id")
+    store.upsert(spark, good, collection, key="doc_id")
+    stored = store.read_published(spark, collection, key="doc_id")
     return stored.join(good.select("doc_id"), "doc_id", "left_semi").select("doc_id", "name", "age")
 
 
@@ -120,7 +122,6 @@ def write_documents(
     records: DataFrame,
     collection: str,
     id_col: str | None = None,
-    buckets: int = store.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Store any records as JSON documents in ``collection``, creating it if absent.
 
@@ -134,13 +135,13 @@ def write_documents(
         doc_id.alias("doc_id"), F.to_json(F.struct(*[F.col(c) for c in records.columns])).alias("source")
     ).checkpoint(eager=True)
     if id_col:
-        store.upsert(spark, docs, collection, key="doc_id", buckets=buckets)
+        store.upsert(spark, docs, collection, key="doc_id")
     else:
-        store.publish(docs, collection, key="doc_id", buckets=buckets, mode="append")
+        store.publish(docs, collection, key="doc_id", mode="append")
     return docs
 
 
 def read_collection(spark: SparkSession, collection: str, schema: T.StructType) -> DataFrame:
     """Every stored document of ``collection`` as ``doc_id`` plus the fields of ``schema``."""
-    stored = store.read_published(spark, collection).select("doc_id", "source")
+    stored = store.read_published(spark, collection, key="doc_id").select("doc_id", "source")
     return typed_records(stored, schema, column="source")

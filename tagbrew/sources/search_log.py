@@ -35,7 +35,7 @@ def _fields(value: Column) -> Column:
 
 def _digits_to_int(text: Column) -> Column:
     # All ASCII digits, read base 10 ('03' is 3); too large for INT gives NULL.
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def parse_search_log(lines: DataFrame, value_col: str = "value") -> DataFrame:

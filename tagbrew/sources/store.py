@@ -2,19 +2,16 @@
 
 Layout of a table at ``target``::
 
-    target/v=<time>-<id>/bucket=<k>/part-*.parquet   one folder per published version
-    target/v=<time>-<id>/_SUCCESS                      written last, when the job commits
-
-Publishing writes a new version folder and never touches older ones, so readers keep
-reading the previous version until the new one is complete: a version counts only once
-its ``_SUCCESS`` marker exists, and readers take the newest such version. A job that
-stops half-way leaves an uncommitted folder that no reader ever picks up; rerunning it
-publishes a fresh, complete version.
-
-Rows are spread over ``bucket`` partitions by a hash of the key, which lets a merge
-(:func:`merge_by_key`) rewrite only the buckets that hold changed keys, using Spark's
-dynamic partition overwrite. Older versions are kept; retention is left to the owner
-of the storage.
+    target/v=<time>-<id>-full/part-*.parquet     the whole table
+    target/v=<time>-<id>-append/part-*.parquet   further rows
+    target/v=<time>-<id>-merge/part-*.parquet    changed rows, and the keys of removed ones
+
+Every write makes a new folder that counts once its ``_SUCCESS`` marker exists; nothing is
+ever changed or deleted. Readers take the newest full version and apply the later folders in
+order, so they see a write whole or not at all, and a job that stops half-way leaves a folder
+that nobody reads. A merge costs as much as the rows it changes. After ``MERGES`` merges the
+next one writes the table in full, so reading stays cheap. Older versions are kept; retention
+is left to the owner of the storage.
 """
 
 from __future__ import annotations
@@ -25,8 +22,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-#: Default number of key buckets per version; size it so a bucket holds about 1 GB.
-DEFAULT_BUCKETS = 16
+#: Merges that a reader applies at most.
+MERGES = 8
+#: Marks the removed keys of a merge.
+DELETED = "_delete"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,7 +40,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_versions(spark: SparkSession, target: str) -> list[str]:
-    """Committed version folders of ``target``, oldest first."""
+    """Committed folders of ``target``, oldest first."""
     fs, hpath = _fs(spark, target)
     if not fs.exists(hpath):
         return []
@@ -50,159 +49,87 @@ def committed_versions(spark: SparkSession, target: str) -> list[str]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(name)
     return [f"{target.rstrip('/')}/{n}" for n in sorted(out)]
 
 
-def latest_version(spark: SparkSession, target: str) -> str | None:
+def current_versions(spark: SparkSession, target: str) -> list[str]:
+    """The newest full version and the folders to apply to it; empty if nothing is published."""
     versions = committed_versions(spark, target)
-    return versions[-1] if versions else None
+    full = [i for i, v in enumerate(versions) if v.endswith("-full")]
+    return versions[full[-1]:] if full else []
 
 
-def new_version_path(target: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
-    return f"{target.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def bucket_of(key: str, buckets: int):
-    """The bucket column: a stable hash of the key modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _write(df: DataFrame, target: str, kind: str) -> str:
+    """Write a new folder; the number of tasks follows from the amount of data."""
+    version = f"{target.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{kind}"
+    df.write.mode("errorifexists").parquet(version)
+    return version
 
 
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """The newest committed version of a published table, without the bucket column."""
-    version = latest_version(spark, target)
-    if version is None:
+def read_published(spark: SparkSession, target: str, key: str | None = None) -> DataFrame:
+    """The published table as of now. ``key`` is needed where merges are to be applied."""
+    versions = current_versions(spark, target)
+    if not versions:
         raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.parquet(version).drop("bucket")
-
-
-def _by_bucket(df: DataFrame, key: str, files_per_bucket: int) -> DataFrame:
-    """Shuffle rows so each task writes one bucket (or one of its ``files_per_bucket`` parts)."""
-    if files_per_bucket <= 1:
-        return df.repartition("bucket")
-    part = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(files_per_bucket))
-    return df.repartition("bucket", part)
-
-
-def publish(
-    df: DataFrame,
-    target: str,
-    key: str,
-    buckets: int = DEFAULT_BUCKETS,
-    mode: str = "overwrite",
-    files_per_bucket: int = 1,
-) -> dict:
+    table = spark.read.parquet(versions[0])
+    for version in versions[1:]:
+        rows = spark.read.parquet(version)
+        if version.endswith("-merge"):
+            if key is None:
+                raise ValueError(f"{target} holds merged rows; name its key to read it")
+            table = table.join(rows.select(key), key, "left_anti").select(table.columns)
+            rows = rows.where(~F.col(DELETED))
+        table = table.unionByName(rows.select(table.columns))
+    return table
+
+
+def publish(df: DataFrame, target: str, key: str, mode: str = "overwrite") -> dict:
     """Write ``df`` to ``target``; rows with a NULL key are left out.
 
-    ``mode="overwrite"`` (the default) writes a new version that replaces the table as
-    one unit. ``mode="append"`` adds the rows to the newest version (creating the table
-    if it has none); appended files become visible as each task commits, and the same
-    rows appended twice are stored twice.
-
-    Write parallelism is ``buckets x files_per_bucket`` tasks: size ``buckets`` so a
-    bucket holds about a gigabyte, and raise ``files_per_bucket`` when that gives fewer
-    tasks than the cluster has cores.
-
-    Returns ``{"total", "written", "failed", "version"}``. The counts are gathered by
-    an :class:`~pyspark.sql.Observation` during the write itself, so the table is
-    scanned once.
+    ``mode="overwrite"`` (the default) replaces the table as one unit. ``mode="append"`` adds
+    the rows (creating the table if it has none); the same rows appended twice are stored
+    twice. Returns ``{"total", "written", "failed", "version"}``: ``written`` is what the new
+    files hold, ``failed`` is counted by the tasks that write.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    spark = df.sparkSession
+    kind = "append" if mode == "append" and current_versions(spark, target) else "full"
     observation = Observation("publish")
-    observed = df.observe(
-        observation,
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col(key).isNull()).alias("failed"),
-    )
-    current = latest_version(df.sparkSession, target) if mode == "append" else None
-    version = current or new_version_path(target)
-    (
-        _by_bucket(observed.where(F.col(key).isNotNull()).withColumn("bucket", bucket_of(key, buckets)), key, files_per_bucket)
-        .write.mode("append" if current else "errorifexists")
-        .partitionBy("bucket")
-        .parquet(version)
-    )
-    metrics = observation.get
-    total = int(metrics.get("total", 0) or 0)
-    failed = int(metrics.get("failed", 0) or 0)
-    return {"total": total, "written": total - failed, "failed": failed, "version": version}
-
-
-def merge_by_key(
-    spark: SparkSession,
-    changes: DataFrame,
-    target: str,
-    key: str,
-    buckets: int = DEFAULT_BUCKETS,
-    staging: str | None = None,
-) -> str:
-    """Merge rows into the newest version of ``target`` by ``key``.
-
-    ``changes`` holds every key to change: new or changed rows with a boolean column
-    ``_delete`` set to false, and keys to remove with ``_delete`` true. Only the buckets
-    holding those keys are rewritten (dynamic partition overwrite); unchanged buckets
-    stay as they are. The merged rows of the touched buckets are first written to
-    ``staging`` (under the table) so the overwrite never reads what it replaces. A
-    merge stopped half-way leaves each bucket either old or new; running it again
-    rewrites what is still different, ending at the same table.
-
-    A bucket whose every key is deleted keeps its old files; with hash buckets this
-    needs every key of a bucket to be deleted at once.
+    rows = df.hint("rebalance").observe(observation, F.count_if(F.col(key).isNull()).alias("failed"))
+    version = _write(rows.where(F.col(key).isNotNull()), target, kind)
+    written = spark.read.schema(df.schema).parquet(version).count()
+    failed = int(observation.get.get("failed") or 0)  # nothing is observed where nothing was read
+    return {"total": written + failed, "written": written, "failed": failed, "version": version}
+
+
+def merge_by_key(spark: SparkSession, changes: DataFrame, target: str, key: str) -> str | None:
+    """Merge rows into the published table by ``key``; returns the new folder, if any.
+
+    ``changes`` holds every key to change once: new or changed rows with a boolean column
+    ``_delete`` set to false, and keys to remove with ``_delete`` true. Only these rows are
+    written. A merge that stops half-way changes nothing; running it again completes it.
     """
-    version = latest_version(spark, target)
-    if version is None:
+    versions = current_versions(spark, target)
+    if not versions:
         raise FileNotFoundError(f"no committed version under {target}")
     if changes.isEmpty():
-        return version
-    changed = changes.withColumn("bucket", bucket_of(key, buckets))
-    touched = changed.select("bucket").distinct()
-    current = spark.read.parquet(version)
-    columns = [c for c in current.columns if c != "bucket"]
-    kept = (
-        current.join(touched, "bucket", "left_semi")
-        .join(changed.select(key), key, "left_anti")
-    )
-    upserts = changed.where(~F.col("_delete")).select(*columns, "bucket")
-    merged = kept.select(*columns, "bucket").unionByName(upserts)
-    staging = staging or f"{target.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-    replace_buckets(spark.read.schema(merged.schema).parquet(staging), version)
-    return version
+        return None
+    merge = _write(changes.hint("rebalance"), target, "merge")
+    if sum(v.endswith("-merge") for v in versions) >= MERGES:
+        _write(read_published(spark, target, key).hint("rebalance"), target, "full")
+    return merge
 
 
-def replace_buckets(rows: DataFrame, version: str) -> None:
-    """Replace the ``bucket`` partitions of ``version`` that ``rows`` holds (and only those).
+def upsert(spark: SparkSession, rows: DataFrame, target: str, key: str) -> None:
+    """Store ``rows`` in ``target`` by ``key``: create the table, or merge into it."""
+    if current_versions(spark, target):
+        merge_by_key(spark, rows.where(F.col(key).isNotNull()).withColumn(DELETED, F.lit(False)), target, key)
+    else:
+        publish(rows, target, key)
 
-    ``rows`` must not be read from ``version`` itself; each touched bucket is swapped
-    for its new files by Spark's dynamic partition overwrite.
-    """
-    (
-        rows.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(version)
-    )
-
-
-def upsert(
-    spark: SparkSession,
-    rows: DataFrame,
-    target: str,
-    key: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> str:
-    """Store ``rows`` in ``target`` by ``key``: create the table, or merge into it.
-
-    Returns the version written to.
-    """
-    if latest_version(spark, target) is None:
-        return publish(rows, target, key=key, buckets=buckets)["version"]
-    return merge_by_key(spark, rows.withColumn("_delete", F.lit(False)), target, key=key, buckets=buckets)
 
 def write_lines(lines: DataFrame, path: str, column: str = "line", line_sep: str = "\r\n") -> None:
     """Write one text line per row, UTF-8, each ended by ``line_sep``, no header.

@@ -49,6 +49,12 @@ SHOP_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("coupon_channel", T.IntegerType()),
         T.StructField("create_time", TS),
     ]),
+    "order_coupon": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("member_id", T.LongType()),
+        T.StructField("coupon_id", T.LongType()),
+        T.StructField("grant_time", TS),
+    ]),
     "delivery": T.StructType([
         T.StructField("order_id", T.LongType()),
         T.StructField("member_id", T.LongType()),

@@ -8,7 +8,7 @@ from tagbrew.operators.profile import PROFILE_SCHEMA, profile_from_tables
 from tagbrew.plans import profile_jobs
 from tagbrew.sources import store
 from tagbrew.sources.documents import (
-    json_records, query_documents, read_collection, typed_records, write_documents,
+    json_records, query_documents, read_collection, read_documents, typed_records, write_documents,
 )
 from tagbrew.sources.tables import ShopTables
 from tests.conftest import rows_of, tables_dir
@@ -44,16 +44,16 @@ def test_append_mode_stores_rows_again(spark, tmp_path):
 
 def test_generated_ids_append_and_bool_query(spark, tmp_path):
     collection = str(tmp_path / "users")
-    # Two made-up users, one matching the name query and neither in the age range.
-    users = spark.createDataFrame([("Bao Lu", 18), ("Tai Ren", 19)], "name STRING, age BIGINT")
+    # Made up for the test: one matches by name only, one by age only, one not at all.
+    users = spark.createDataFrame([("Ines Falk", 52), ("Otto", 33), ("Mira Holm", 71)], "name STRING, age BIGINT")
     written = write_documents(spark, users, collection)
-    assert written.select("doc_id").distinct().count() == 2
+    assert written.select("doc_id").distinct().count() == 3
     typed = read_collection(spark, collection, USER)
-    assert sorted((r.name, r.age) for r in typed.collect()) == [("Bao Lu", 18), ("Tai Ren", 19)]
-    hits = query_documents(store.read_published(spark, collection).select("doc_id", "source"), "bao", 20, 30)
-    assert [r.name for r in hits.collect()] == ["Bao Lu"]
+    assert sorted((r.name, r.age) for r in typed.collect()) == [("Ines Falk", 52), ("Mira Holm", 71), ("Otto", 33)]
+    hits = query_documents(store.read_published(spark, collection).select("doc_id", "source"), "falk", 30, 40)
+    assert sorted(r.name for r in hits.collect()) == ["Ines Falk", "Otto"]
     write_documents(spark, users, collection)
-    assert store.read_published(spark, collection).count() == 4
+    assert store.read_published(spark, collection).count() == 6
 
 
 def test_keyed_documents_merge_by_id(spark, tmp_path):
@@ -63,3 +63,12 @@ def test_keyed_documents_merge_by_id(spark, tmp_path):
     write_documents(spark, users.where("id = 1").selectExpr("id", "'Anna' AS name", "age"), collection, id_col="id")
     got = {r.doc_id: r.name for r in read_collection(spark, collection, USER).collect()}
     assert got == {"1": "Anna", "2": "Bo"}
+
+
+def test_only_exactly_one_json_value_is_valid(spark):
+    """Made-up sources: text after the object, two values, an empty one, and a repeated key."""
+    sources = ['{"name":"x"} junk', '{"name":"x"},{"name":"y"}', "", '{"age": 1, "age": 2}', '{"age": "41\\n"}', '{"age": "41"}']
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id INT, source STRING")
+    rows = sorted(read_documents(docs).collect(), key=lambda r: r.doc_id)
+    assert [r.valid for r in rows] == [False, False, False, True, True, True]
+    assert [r.age for r in rows] == [None, None, None, 2, None, 41]

@@ -20,9 +20,9 @@ def _people(spark, rows):
 
 def test_publish_replaces_as_one_unit_and_skips_uncommitted(spark, tmp_path):
     target = str(tmp_path / "t")
-    first = store.publish(_people(spark, [(1, "a"), (2, "b"), (None, "x")]), target, key="id", buckets=4)
+    first = store.publish(_people(spark, [(1, "a"), (2, "b"), (None, "x")]), target, key="id")
     assert (first["total"], first["written"], first["failed"]) == (3, 2, 1)
-    store.publish(_people(spark, [(1, "a"), (2, "b")]), target, key="id", buckets=4)
+    store.publish(_people(spark, [(1, "a"), (2, "b")]), target, key="id")
     assert sorted(r.id for r in store.read_published(spark, target).collect()) == [1, 2]
     # A folder left by a run that stopped before committing is never read.
     os.makedirs(os.path.join(target, "v=99999999T999999999-dead"))
@@ -30,23 +30,45 @@ def test_publish_replaces_as_one_unit_and_skips_uncommitted(spark, tmp_path):
     assert len(store.committed_versions(spark, target)) == 2
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+def test_merge_writes_only_the_changes(spark, tmp_path):
     target = str(tmp_path / "t")
-    store.publish(_people(spark, [(i, f"n{i}") for i in range(100)]), target, key="id", buckets=8)
-    version = store.latest_version(spark, target)
-    before = {d: sorted(os.listdir(os.path.join(version, d))) for d in os.listdir(version) if d.startswith("bucket=")}
+    store.publish(_people(spark, [(i, f"n{i}") for i in range(100)]), target, key="id")
+    full = store.current_versions(spark, target)[0]
+    before = sorted(os.listdir(full))
     changes = spark.createDataFrame([(5, "new5", False), (500, "n500", False), (7, None, True)],
                                     "id BIGINT, name STRING, _delete BOOLEAN")
-    store.merge_by_key(spark, changes, target, key="id", buckets=8)
-    got = {r.id: r.name for r in store.read_published(spark, target).collect()}
-    expected = {i: f"n{i}" for i in range(100) if i != 7}
-    expected.update({5: "new5", 500: "n500"})
-    assert got == expected
-    touched = {r.b for r in changes.select(store.bucket_of("id", 8).alias("b")).collect()}
-    after = {d: sorted(os.listdir(os.path.join(version, d))) for d in os.listdir(version) if d.startswith("bucket=")}
-    for d, files in before.items():
-        if int(d.split("=")[1]) not in touched:
-            assert after[d] == files
+    merge = store.merge_by_key(spark, changes, target, key="id")
+    expected = {i: f"n{i}" for i in range(100) if i != 7} | {5: "new5", 500: "n500"}
+    assert {r.id: r.name for r in store.read_published(spark, target, key="id").collect()} == expected
+    assert sorted(os.listdir(full)) == before and spark.read.parquet(merge).count() == 3
+    # a merge that stopped before its marker was written changes nothing; a further run completes it
+    os.remove(os.path.join(merge, "_SUCCESS"))
+    assert store.read_published(spark, target, key="id").count() == 100
+    store.merge_by_key(spark, changes, target, key="id")
+    assert {r.id: r.name for r in store.read_published(spark, target, key="id").collect()} == expected
+
+
+def test_every_key_can_be_removed_and_many_merges_are_folded(spark, tmp_path):
+    target = str(tmp_path / "t")
+    store.publish(_people(spark, [(1, "a"), (2, "b")]), target, key="id")
+    gone = _people(spark, [(1, None), (2, None)]).withColumn("_delete", F.lit(True))
+    store.merge_by_key(spark, gone, target, key="id")
+    assert store.read_published(spark, target, key="id").count() == 0
+    for i in range(store.MERGES + 1):
+        store.upsert(spark, _people(spark, [(1, f"v{i}"), (i + 10, "x")]), target, key="id")
+    assert len(store.current_versions(spark, target)) <= store.MERGES + 1
+    rows = {r.id: r.name for r in store.read_published(spark, target, key="id").collect()}
+    assert rows == {1: f"v{store.MERGES}"} | {i + 10: "x" for i in range(store.MERGES + 1)}
+
+
+def test_empty_writes(spark, tmp_path):
+    for k, rows in enumerate([[], [(None, "x")]]):
+        report = store.publish(_people(spark, rows), str(tmp_path / f"e{k}"), key="id")
+        assert (report["total"], report["written"], report["failed"]) == (len(rows), 0, len(rows))
+        assert store.read_published(spark, str(tmp_path / f"e{k}")).count() == 0
+    for name, source in (("valid", '{"name": "Ida"}'), ("invalid", '{"name": ')):
+        docs = spark.createDataFrame([("a", source)], "doc_id STRING, source STRING")
+        assert store_documents(spark, docs, str(tmp_path / name)).count() == (name == "valid")
 
 
 def test_upsert_equals_full_rebuild_and_rerun_is_stable(spark):
@@ -55,10 +77,8 @@ def test_upsert_equals_full_rebuild_and_rerun_is_stable(spark):
     counts = {r.change: r["count"] for r in changes.groupBy("change").count().collect()}
     assert counts.get("update", 0) > 0 and "delete" not in counts
     rebuilt = profile_from_tables(ShopTables(spark, folder))
-    # The merge target is the newest upsert folder under the job's folder.
-    base = profile_jobs.job_dir(spark, "profile_upsert", folder)
-    target = os.path.join(base, sorted(os.listdir(base), key=lambda d: os.path.getmtime(os.path.join(base, d)))[-1])
-    merged = store.read_published(spark, target)
+    target = profile_jobs.upsert_table_path(spark, folder)
+    merged = store.read_published(spark, target, key="member_id")
     assert rows_of(merged.select(*rebuilt.columns)) == rows_of(rebuilt)
     again = profile_jobs.merge_profiles(spark, ShopTables(spark, folder), target)
     assert {r.change for r in again.collect()} == {"same"}
@@ -81,16 +101,16 @@ def test_documents_store_once_per_id_and_quarantine(spark, tmp_path):
         ("a", '{"name": "Ann", "age": 30}'), ("b", '{"name": "Bo", "age": "41", "city": "x"}'),
         ("c", '{"name": "Cy", "age": 2'), ("d", "[1, 2]"),
     ], "doc_id STRING, source STRING")
-    first = {r.doc_id: (r.name, r.age) for r in store_documents(spark, docs, collection, buckets=4).collect()}
+    first = {r.doc_id: (r.name, r.age) for r in store_documents(spark, docs, collection).collect()}
     assert first == {"a": ("Ann", 30), "b": ("Bo", 41)}
-    store_documents(spark, docs, collection, buckets=4)
-    stored = store.read_published(spark, collection)
+    store_documents(spark, docs, collection)
+    stored = store.read_published(spark, collection, key="doc_id")
     assert stored.count() == 2 and stored.select("doc_id").distinct().count() == 2
-    quarantine = store.read_published(spark, os.path.join(collection, "_quarantine"))
+    quarantine = store.read_published(spark, os.path.join(collection, "_quarantine"), key="doc_id")
     assert sorted(r.doc_id for r in quarantine.collect()) == ["c", "d"]
     changed = spark.createDataFrame([("a", '{"name": "Anna", "age": 31}')], "doc_id STRING, source STRING")
-    store_documents(spark, changed, collection, buckets=4)
-    got = {r.doc_id: (r.name, r.age) for r in store.read_published(spark, collection).collect()}
+    store_documents(spark, changed, collection)
+    got = {r.doc_id: (r.name, r.age) for r in store.read_published(spark, collection, key="doc_id").collect()}
     assert got == {"a": ("Anna", 31), "b": ("Bo", 41)}
 
 
@@ -110,17 +130,6 @@ def test_validation_splits_rows_and_enforces_schema(spark, tmp_path):
         conform(wrong, SHOP_SCHEMAS["shop_member"])
 
 
-def test_publish_splits_buckets_into_parts(spark, tmp_path):
-    target = str(tmp_path / "parts")
-    rows = _people(spark, [(i, f"n{i}") for i in range(200)])
-    store.publish(rows, target, key="id", buckets=2, files_per_bucket=3)
-    version = store.latest_version(spark, target)
-    for d in os.listdir(version):
-        if d.startswith("bucket="):
-            assert 1 <= len([f for f in os.listdir(os.path.join(version, d)) if f.endswith(".parquet")]) <= 3
-    assert sorted(r.id for r in store.read_published(spark, target).collect()) == list(range(200))
-
-
 def test_read_table_by_catalog_name_checks_the_schema(spark):
     import pytest
 
