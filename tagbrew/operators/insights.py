@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tagbrew.functions.calendar import expand_months
 from tagbrew.functions.timeutil import date_lit, seconds_between, to_date, to_datetime, ts_lit
 from tagbrew.operators.dashboard import COMPLETED_STATUS, COUPON_LIFE_DAYS, UPPER_STAGES
+from tagbrew.operators.profile import member_attributes
 
 #: Product categories as closed commodity id ranges.
 CATEGORY_RANGES = (("coffee", 1, 4), ("juice", 5, 9), ("snacks", 10, 14), ("merchandise", 15, 19))
@@ -337,64 +338,37 @@ def coupon_grant_to_order(coupon_grant: DataFrame, purchase: DataFrame) -> DataF
     )
 
 
-#: Most distinct values ranked in one window partition by :func:`rows_below`.
-VALUES_PER_SLICE = 500_000
+#: Value ranges that :func:`rows_below` sums side by side.
+RANGES = 64
 
 
-def rows_below(df: DataFrame, specs, values_per_slice: int = VALUES_PER_SLICE) -> DataFrame:
+def rows_below(df: DataFrame, specs, ranges: int = RANGES) -> DataFrame:
     """For each (value_col, out_col) of ``specs``, add ``out_col``: how many rows of ``df``
     have a strictly smaller ``value_col`` (NULL values are not counted).
 
-    Exact and distributed. The distinct values of a column, with their row counts, are
-    summed in value order within a window; a column with more than ``values_per_slice``
-    distinct values is first cut into ranges at approximate quantiles, each range is
-    summed in its own window partition, and each range is offset by the sizes of the
-    ranges before it (a table of one row per range). One job measures every column's
-    distinct count, one more finds all the cuts.
+    Exact and distributed. Approximate quantiles cut each column into ranges. The distinct
+    values of a range, with their row counts, are summed in value order in a window partition
+    of their own, and each range is offset by the sizes of the ranges before it (one row each).
     """
     specs = list(specs)
-    ndv = df.agg(*[F.approx_count_distinct(c).alias(f"_ndv{i}") for i, (c, _) in enumerate(specs)]).first()
-    wide = [(i, c) for i, (c, _) in enumerate(specs) if (ndv[f"_ndv{i}"] or 0) > values_per_slice]
-    cuts: dict[int, list[float]] = {}
-    if wide:
-        slices = max(int(ndv[f"_ndv{i}"]) // values_per_slice + 1 for i, _ in wide)
-        numeric = df.select(*[F.col(c).cast("double").alias(f"_v{i}") for i, c in wide])
-        found = numeric.approxQuantile([f"_v{i}" for i, _ in wide], [j / slices for j in range(1, slices)], 0.001)
-        for (i, _), qs in zip(wide, found):
-            cuts[i] = sorted(set(qs))
+    numeric = df.select(*[F.col(c).cast("double").alias(f"_v{i}") for i, (c, _) in enumerate(specs)])
+    found = numeric.approxQuantile(numeric.columns, [j / ranges for j in range(1, ranges)], 0.2 / ranges)
+    before = (Window.unboundedPreceding, -1)
     out = df
-    for i, (value_col, out_col) in enumerate(specs):
-        hist = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-        if i not in cuts:
-            # Few distinct values: one ordered window over them, and a table of at most
-            # ``values_per_slice`` rows joined back by broadcast.
-            below = hist.select(
-                value_col,
-                F.coalesce(
-                    F.sum("_n").over(Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)),
-                    F.lit(0),
-                ).cast("long").alias(out_col),
-            )
-            out = out.join(F.broadcast(below), value_col, "left")
-            continue
-        slice_expr = F.lit(0)
-        for c in cuts[i]:
-            slice_expr = slice_expr + F.when(F.col(value_col).cast("double") >= F.lit(c), 1).otherwise(0)
-        hist = hist.withColumn("_slice", slice_expr)
-        local = F.coalesce(
-            F.sum("_n").over(Window.partitionBy("_slice").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
+    for (value_col, out_col), quantiles in zip(specs, found):
+        cuts = F.array(*[F.lit(c) for c in sorted(set(quantiles))]).cast("array<double>")
+        value = F.col(value_col).cast("double")
+        counts = (
+            df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_range", F.size(F.filter(cuts, lambda c: c <= value)))
         )
-        totals = hist.groupBy("_slice").agg(F.sum("_n").alias("_t"))
-        # One row per range: a bounded table, ordered in a single small window.
-        offsets = totals.select(
-            "_slice",
-            F.coalesce(F.sum("_t").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        offsets = counts.groupBy("_range").agg(F.sum("_n").alias("_t")).select(
+            "_range", F.coalesce(F.sum("_t").over(Window.orderBy("_range").rowsBetween(*before)), F.lit(0)).alias("_offset")
         )
+        within = F.sum("_n").over(Window.partitionBy("_range").orderBy(value_col).rowsBetween(*before))
         below = (
-            hist.select(value_col, "_slice", local.alias("_local"))
-            .join(F.broadcast(offsets), "_slice")
-            .select(value_col, (F.col("_offset") + F.col("_local")).cast("long").alias(out_col))
+            counts.withColumn("_within", F.coalesce(within, F.lit(0))).join(F.broadcast(offsets), "_range")
+            .select(value_col, (F.col("_offset") + F.col("_within")).cast("long").alias(out_col))
         )
         out = out.join(below, value_col, "left")
     return out
@@ -412,15 +386,15 @@ def rfm_table(member: DataFrame, purchase: DataFrame, as_of) -> DataFrame:
             & (F.col("create_time") < ts_lit(to_datetime(to_date(as_of))))
             & F.col("member_id").isNotNull()
         )
-        .join(member.select(F.col("id").alias("member_id")), "member_id", "left_semi")
         .groupBy("member_id", "order_id")
         .agg(F.max("create_time").alias("t"), F.max("pay_price").alias("pay"))
     )
-    return orders.groupBy("member_id").agg(
+    buyers = orders.groupBy("member_id").agg(
         F.date_diff(date_lit(as_of), F.to_date(F.max("t"))).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(F.coalesce(F.col("pay"), F.lit(0))).cast(T.DecimalType(28, 2)).alias("monetary"),
     )
+    return buyers.join(member.select(F.col("id").alias("member_id")), "member_id", "left_semi")
 
 
 def rfm_scores(member: DataFrame, purchase: DataFrame, as_of, bands: int = 5) -> DataFrame:
@@ -515,3 +489,49 @@ def daily_active_members(behavior: DataFrame) -> DataFrame:
         "day", "active_members",
         F.coalesce(F.col("first_time_members"), F.lit(0)).cast("long").alias("first_time_members"),
     )
+
+
+def delivery_sla(delivery: DataFrame, slow_seconds: int = 1800) -> DataFrame:
+    """Per member: courier runs with both times, those of at least ``slow_seconds``, their share."""
+    known = F.col("pick_time").isNotNull() & F.col("arrive_time").isNotNull()
+    slow = known & (seconds_between("pick_time", "arrive_time") >= slow_seconds)
+    counted = delivery.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.count_if(known).alias("runs"), F.count_if(slow).alias("slow_runs")
+    )
+    share = F.when(F.col("runs") > 0, F.col("slow_runs") / F.col("runs"))
+    return counted.withColumn("slow_share", share.cast("double"))
+
+
+def coupon_redemption(grants: DataFrame, uses: DataFrame, purchase: DataFrame, before=None) -> DataFrame:
+    """Every coupon grant and whether a completed order used it within the coupon's life.
+
+    A grant is a distinct member, coupon and time. Uses are tied to their orders first, so each
+    grant meets one row at most. With ``before``, only orders created earlier redeem.
+    """
+    completed = purchase.where(F.col("order_status") == COMPLETED_STATUS)
+    if before is not None:
+        completed = completed.where(F.col("create_time") < ts_lit(before))
+    valid = (
+        uses.where(F.col("coupon_id").isNotNull() & F.col("grant_time").isNotNull()).distinct()
+        .join(completed.select("order_id", F.col("create_time").alias("t")).distinct(), "order_id")
+        .where((F.col("t") >= F.col("grant_time")) & (F.col("t") < F.col("grant_time") + F.expr(f"INTERVAL '{COUPON_LIFE_DAYS}' DAY")))
+        .select("member_id", "coupon_id", "grant_time", F.lit(True).alias("redeemed")).distinct()
+    )
+    given = grants.select("member_id", "coupon_id", F.col("create_time").alias("grant_time")).distinct()
+    return given.join(valid, ["member_id", "coupon_id", "grant_time"], "left").withColumn(
+        "redeemed", F.coalesce("redeemed", F.lit(False))
+    )
+
+
+def unused_coupons(member: DataFrame, grants: DataFrame, uses: DataFrame, purchase: DataFrame, as_of) -> DataFrame:
+    """Members with a coupon that expires the day after ``as_of`` and that no order redeemed:
+    ``member_id``, ``phone`` and the ``coupon_ids`` in rising order."""
+    today = to_datetime(as_of)
+    granted = today - dt.timedelta(days=COUPON_LIFE_DAYS - 1)
+    expiring = grants.where(
+        (F.col("create_time") >= ts_lit(granted)) & (F.col("create_time") < ts_lit(granted + dt.timedelta(days=1)))
+        & F.col("coupon_id").isNotNull()
+    )
+    unused = coupon_redemption(expiring, uses, purchase, before=today).where(~F.col("redeemed"))
+    listed = unused.groupBy("member_id").agg(F.sort_array(F.collect_set("coupon_id")).alias("coupon_ids"))
+    return member_attributes(member).select("member_id", "phone").join(listed, "member_id")

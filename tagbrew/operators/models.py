@@ -56,34 +56,38 @@ def assign_nearest(points: DataFrame, cols, centers) -> DataFrame:
     )
 
 
-def kmeans_fixed_point(points: DataFrame, cols, k: int, seed: int = 7, max_rounds: int = 50, tol: float = 1e-12):
+def kmeans_fixed_point(points: DataFrame, cols, k: int, seed: int = 7):
     """k-means on ``cols``: Spark ML's k-means|| and Lloyd iterations, then Lloyd rounds
-    over the whole table until every centroid is the mean of its members.
+    over the whole table until no point changes its cluster.
 
-    Returns (assigned points, centroids). A centroid left without members is moved to
-    the point farthest from its own centroid, so every cluster keeps at least one member.
+    Returns (assigned points, centroids). Centroids without members move to different points
+    far from their own centroids, so every cluster keeps a member; with fewer than ``k``
+    distinct points there are as many clusters as points.
     """
+    k = min(k, points.select(*cols).distinct().limit(k).count())
+    if k == 0:
+        return assign_nearest(points, cols, [[0.0] * len(cols)]), []
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="_features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    centers += [[float("inf")] * len(cols)] * (k - len(centers))  # found equal by the model: without members
+    while True:
         assigned = assign_nearest(points, cols, centers)
         means = {
             r["cluster"]: [r[f"_m{i}"] for i in range(len(cols))]
             for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]).collect()
         }
-        new_centers = []
-        for j in range(len(centers)):
-            if j in means:
-                new_centers.append(means[j])
-            else:
-                far = assigned.orderBy(F.col("distance").desc()).limit(1).first()
-                new_centers.append([far[c] for c in cols])
-        moved = max(abs(a - b) for old, new in zip(centers, new_centers) for a, b in zip(old, new))
-        centers = new_centers
-        if moved <= tol and len(means) == len(centers):
-            break
-    return assign_nearest(points, cols, centers), centers
+        empty = [j for j in range(k) if j not in means]
+        far = assigned.groupBy(*cols).agg(F.max("distance").alias("distance")).orderBy(
+            F.col("distance").desc(), *cols
+        ).limit(len(empty)).collect() if empty else []
+        moved = [means.get(j) for j in range(k)]
+        for j, row in zip(empty, far):
+            moved[j] = [row[c] for c in cols]
+        changed = assign_nearest(assigned.withColumnsRenamed({"cluster": "_old", "distance": "_d"}), cols, moved)
+        centers = moved
+        if not empty and changed.where("cluster != _old").isEmpty():
+            return changed.drop("_old", "_d"), centers
 
 
 def value_clusters(member: DataFrame, purchase: DataFrame, as_of, k: int = 5, seed: int = 7) -> DataFrame:

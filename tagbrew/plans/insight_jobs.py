@@ -83,3 +83,20 @@ def member_active_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members active each day, and how many of them were active for the first time."""
     return I.daily_active_members(ShopTables(spark, tables_dir).behavior)
+
+
+def delivery_sla_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each member's courier runs that took half an hour or more."""
+    return I.delivery_sla(ShopTables(spark, tables_dir).delivery)
+
+
+def coupon_redemption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every granted coupon, whether a completed order used it before it expired."""
+    t = ShopTables(spark, tables_dir)
+    return I.coupon_redemption(t.coupon_grant, t["order_coupon"], t.order)
+
+
+def unused_coupon_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members to remind today of coupons that expire tomorrow and are still unused."""
+    t = ShopTables(spark, tables_dir)
+    return I.unused_coupons(t.member, t.coupon_grant, t["order_coupon"], t.order, AS_OF)

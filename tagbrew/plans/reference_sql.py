@@ -736,6 +736,36 @@ SELECT a.day, a.active_members, coalesce(f.first_time_members, 0) AS first_time_
 FROM a LEFT JOIN f ON f.day = a.day
 """
 
+DELIVERY_SLA_BY_MEMBER_SQL = """
+SELECT member_id, runs, slow_runs, CASE WHEN runs > 0 THEN slow_runs::DOUBLE / runs END AS slow_share
+FROM (
+  SELECT member_id, count(s) AS runs, count(*) FILTER (s >= 1800) AS slow_runs
+  FROM (SELECT member_id, date_diff('second', date_trunc('second', pick_time), date_trunc('second', arrive_time)) AS s FROM delivery)
+  WHERE member_id IS NOT NULL GROUP BY member_id)
+"""
+
+COUPON_REDEMPTION_SQL = """
+SELECT g.member_id, g.coupon_id, g.create_time AS grant_time, EXISTS (
+  SELECT 1 FROM order_coupon u JOIN shop_order o ON o.order_id = u.order_id AND o.order_status = 2
+  WHERE u.member_id = g.member_id AND u.coupon_id = g.coupon_id AND u.grant_time = g.create_time
+    AND o.create_time >= u.grant_time AND o.create_time < u.grant_time + INTERVAL 8 DAY) AS redeemed
+FROM (SELECT DISTINCT member_id, coupon_id, create_time FROM coupon_member) g
+"""
+
+
+UNUSED_COUPON_REMINDERS_SQL = """
+SELECT m.id AS member_id, nullif(m.phone, 'null') AS phone, list_sort(list(DISTINCT g.coupon_id)) AS coupon_ids
+FROM shop_member m JOIN coupon_member g ON g.member_id = m.id
+WHERE g.create_time >= TIMESTAMP '2019-11-23' AND g.create_time < TIMESTAMP '2019-11-24' AND g.coupon_id IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM order_coupon u JOIN shop_order o ON o.order_id = u.order_id AND o.order_status = 2
+    WHERE u.member_id = g.member_id AND u.coupon_id = g.coupon_id AND u.grant_time = g.create_time
+      AND o.create_time >= u.grant_time AND o.create_time < u.grant_time + INTERVAL 8 DAY
+      AND o.create_time < TIMESTAMP '2019-11-30')
+GROUP BY m.id, m.phone
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {

@@ -13,21 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tagbrew.session import job_dir
-from tagbrew.sources.tables import SHOP_SCHEMAS
+from tagbrew.sources.tables import SHOP_SCHEMAS, table_path
 from tagbrew.streaming import streams as S
 
-#: Longest wait for a stream to catch up, in seconds.
-CATCH_UP_TIMEOUT_S = 3600.0
-
-
 #: Files per micro-batch: a backlog is caught up in bounded batches, not one huge one.
 FILES_PER_BATCH = 1000
 
 
 def _source(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return S.file_stream(
-        spark, tables_dir, SHOP_SCHEMAS[table], pattern=f"{table}.parquet", max_files_per_trigger=FILES_PER_BATCH
-    )
+    """The rows of a table, be it one file or a folder to which files are added. The path is a
+    pattern that only it matches, since Spark takes no single file as the source of a stream."""
+    path = f"{table_path(tables_dir, table)[:-1]}[t]"
+    return S.file_stream(spark, path, SHOP_SCHEMAS[table], max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _paths(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
@@ -39,7 +36,7 @@ def behavior_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App events appended to the event table once per event id."""
     table, checkpoint = _paths(spark, "behavior_stream_ingest", tables_dir)
     query = S.ingest_unique(_source(spark, tables_dir, "behavior"), "event_id", table, checkpoint)
-    S.run_until_caught_up(query, CATCH_UP_TIMEOUT_S)
+    S.run_until_caught_up(query)
     return S.read_sink(spark, table, SHOP_SCHEMAS["behavior"])
 
 
@@ -47,7 +44,7 @@ def behavior_funnel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members who saw, clicked and added to cart, kept up to date from the event stream."""
     table, checkpoint = _paths(spark, "behavior_funnel_stream", tables_dir)
     query = S.stage_member_stream(_source(spark, tables_dir, "behavior"), table, checkpoint)
-    S.run_until_caught_up(query, CATCH_UP_TIMEOUT_S)
+    S.run_until_caught_up(query)
     pairs = S.read_sink(spark, table, "stage STRING, member_id BIGINT")
     return S.upper_funnel(pairs)
 
@@ -65,7 +62,7 @@ def search_term_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     query = S.partial_counts_stream(
         _source(spark, tables_dir, "search_log"), S.term_batch_counts, table, checkpoint
     )
-    S.run_until_caught_up(query, CATCH_UP_TIMEOUT_S)
+    S.run_until_caught_up(query)
     return S.term_totals(S.read_partials(spark, table, _TERM_PARTIALS))
 
 
@@ -82,7 +79,7 @@ def daily_gmv_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = _paths(spark, "daily_gmv_stream", tables_dir)
     orders = _source(spark, tables_dir, "shop_order").dropDuplicates(["order_id"])
     query = S.partial_counts_stream(orders, S.order_batch_totals, table, checkpoint, stateful=True)
-    S.run_until_caught_up(query, CATCH_UP_TIMEOUT_S)
+    S.run_until_caught_up(query)
     return S.order_day_totals(S.read_partials(spark, table, _ORDER_PARTIALS))
 
 
@@ -99,5 +96,5 @@ def registration_counts_stream(spark: SparkSession, tables_dir: str) -> DataFram
     query = S.partial_counts_stream(
         _source(spark, tables_dir, "shop_member"), S.registration_batch_counts, table, checkpoint
     )
-    S.run_until_caught_up(query, CATCH_UP_TIMEOUT_S)
+    S.run_until_caught_up(query)
     return S.registration_day_totals(S.read_partials(spark, table, _REG_PARTIALS))

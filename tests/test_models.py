@@ -7,7 +7,7 @@ import math
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from tagbrew.operators.models import repeat_purchase_labels, standardize
+from tagbrew.operators.models import kmeans_fixed_point, repeat_purchase_labels, standardize
 from tagbrew.operators.insights import rfm_table
 from tagbrew.plans import AS_OF, model_jobs
 from tagbrew.sources.tables import ShopTables
@@ -45,3 +45,14 @@ def test_propensity_ranks_held_out_members(spark):
     held_out = scores.join(labels, "member_id", "left").na.fill({"label": 0.0}).where(F.col("member_id") % 2 == 0)
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(held_out)
     assert auc >= 0.70
+
+
+def test_clusters_of_few_and_equal_points(spark):
+    """Three distinct points give three clusters; far outliers and many copies leave none empty."""
+    points = spark.createDataFrame([(i, float(i % 3), 0.0) for i in range(30)], "member_id INT, x DOUBLE, y DOUBLE")
+    assigned, centers = kmeans_fixed_point(points, ("x", "y"), 5)
+    assert len(centers) == 3 and {r.distance for r in assigned.collect()} == {0.0}
+    rows = [(i, 0.0, 0.0) for i in range(50)] + [(100 + i, float(10 ** i), 1.0) for i in range(5)]
+    assigned, centers = kmeans_fixed_point(spark.createDataFrame(rows, "member_id INT, x DOUBLE, y DOUBLE"), ("x", "y"), 5)
+    assert {r.cluster for r in assigned.collect()} == set(range(5))
+    assert kmeans_fixed_point(points.limit(0), ("x", "y"), 5)[0].count() == 0

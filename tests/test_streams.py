@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
+from tagbrew.plans import stream_jobs
 from tagbrew.sources.tables import SHOP_SCHEMAS
 from tagbrew.streaming import streams as S
 
@@ -75,3 +77,20 @@ def test_streams_over_empty_files_give_empty_results(spark, tmp_path):
     S.run_until_caught_up(S.partial_counts_stream(lines, S.term_batch_counts, f"{out}/terms", f"{out}/cp2"), 120)
     partials = S.read_partials(spark, f"{out}/terms", "term STRING, searches BIGINT, batch_id BIGINT")
     assert S.term_totals(partials).count() == 0
+
+
+def test_jobs_stream_files_and_folders_alike(spark, tmp_path):
+    """The same table as one file and as a folder of parts; a part added later is picked up."""
+    days = [dt.datetime(2019, 11, d) for d in (1, 1, 2)]
+    members = spark.createDataFrame([(i, None, 1, 1, None, None, t) for i, t in enumerate(days)], SHOP_SCHEMAS["shop_member"])
+    members.repartition(2).write.parquet(str(tmp_path / "folder" / "shop_member.parquet"))
+    members.coalesce(1).write.parquet(str(tmp_path / "one"))
+    (tmp_path / "file").mkdir()
+    part = next((tmp_path / "one").glob("part-*.parquet"))
+    shutil.copy(part, tmp_path / "file" / "shop_member.parquet")
+    expected = [(days[0].date(), 2), (days[2].date(), 1)]
+    for kind in ("file", "folder"):
+        assert sorted(map(tuple, stream_jobs.registration_counts_stream(spark, str(tmp_path / kind)).collect())) == expected
+    members.limit(1).write.mode("append").parquet(str(tmp_path / "folder" / "shop_member.parquet"))
+    counts = stream_jobs.registration_counts_stream(spark, str(tmp_path / "folder")).agg({"reg_count": "sum"}).first()
+    assert counts[0] == 4
