@@ -30,8 +30,12 @@ from tagbrew.llm.components import components
 
 SKETCH = 64
 #: Of a sketch's hashes, the share that a similar set has at least. At the similarity of 0.75 it
-#: has three quarters on average; fewer than this is less likely than two equal hashes.
+#: has three quarters on average, and fewer than this with a chance of 5 in 10**11.
 LEAST_SHARED = 0.375
+#: The first hash that two similar sets have in common is one of the smallest of both. At 0.75 each
+#: hash of their union is common with a chance of three quarters, so that the first 16 all miss has
+#: a chance of 2 in 10**10.
+KEYS = 16
 #: N-grams that one task joins at once, about; larger groups are split.
 CELL = 4_000_000
 #: Document ids up to this many are sent to every task to select the documents.
@@ -215,19 +219,10 @@ def _with_company(sets: DataFrame, hashes: str, least: float) -> DataFrame:
 
 
 def _keys(sets: DataFrame) -> DataFrame:
-    """Per set ``keys``, its sketch's hashes that other sets have too, rarest first, as far as the
-    first one shared with a similar set can stand; and ``least``, the smallest of them all."""
-    hashes = sets.select("set_id", F.size("grams").alias("grams_size"),
-                         F.explode(F.slice("grams", 1, SKETCH)).alias("hash"))
-    known = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    needed = F.ceil(F.least("grams_size", F.lit(SKETCH)) * LEAST_SHARED)
-    return (
-        hashes.join(known, "hash").groupBy("set_id", "grams_size")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("found"))
-        .where(F.size("found") >= needed)
-        .select("set_id", F.col("grams_size").alias("size"), F.array_min("found.hash").alias("least"),
-                F.slice("found.hash", F.lit(1), (F.size("found") - needed + 1).cast("int")).alias("keys"))
-    )
+    """Per set its size and ``keys``, those of its ``KEYS`` smallest hashes that others have too."""
+    hashes = sets.select("set_id", F.size("grams").alias("size"), F.explode(F.slice("grams", 1, KEYS)).alias("hash"))
+    known = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    return hashes.join(known, "hash").groupBy("set_id", "size").agg(F.sort_array(F.collect_list("hash")).alias("keys"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", n: int = 5, percent: int = 75) -> DataFrame:
@@ -274,7 +269,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     known = stored(_keys(full))
 
     # first join: one group for each set; a large group's parts share its smallest set
-    weighed = full.join(known, "set_id").select("set_id", "grams", F.col("least").alias("hash"))
+    weighed = full.join(known, "set_id").select("set_id", "grams", F.get("keys", F.lit(0)).alias("hash"))
     groups = weighed.groupBy("hash").agg(
         F.count(F.lit(1)).alias("n"), F.min("set_id").alias("anchor"),
         F.ceil(F.sum(F.size("grams")) / CELL).cast("int").alias("parts"),
