@@ -28,6 +28,13 @@ def replaced(schema: T.StructType, fields: Sequence[T.StructField], drop: Sequen
     return T.StructType([f for f in schema.fields if f.name.lower() not in gone] + list(fields))
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of ``rows`` rows at most, so that a worker holds few texts at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_columns(
     df: DataFrame,
     inputs: Sequence[str],
@@ -47,10 +54,9 @@ def map_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
-            if batch.num_rows:
-                made = compute(*(batch.column(c).to_pylist() for c in inputs))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], names)
+        for batch in parts(batches):
+            made = compute(*(batch.column(c).to_pylist() for c in inputs))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], names)
 
     return df.select(*dict.fromkeys([*kept, *inputs])).mapInArrow(run, schema)
 

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tagbrew.llm.common import byte_characters, replaced
+from tagbrew.llm.common import byte_characters, parts, replaced
 
 #: Windows that are filled at once.
 GROUP = 48
 #: Words whose tokens one process keeps before it starts anew.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 600_000
 
 
 @dataclass(frozen=True)
@@ -221,7 +221,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
             return pa.RecordBatch.from_arrays(columns, [f.name for f in schema.fields])
 
         key_type = None
-        for batch in batches:
+        for batch in parts(batches):
             key_type, ready = batch.column(0).type, []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = encoder.encode(text or "") + end

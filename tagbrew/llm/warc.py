@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagbrew.llm.common import stored
+from tagbrew.llm.common import parts, stored
 
 #: Skippable frame that carries a dictionary, by the WARC format's Zstandard rules.
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -132,7 +132,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record(row) for batch in batches for row in batch.to_pylist())
+        records = (record(row) for batch in parts(batches) for row in batch.to_pylist())
         sample, held = [], 0
         for item in records:
             sample.append(item)
