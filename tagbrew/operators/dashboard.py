@@ -131,24 +131,38 @@ def member_heat(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame)
 def member_overview(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
     """The member dashboard as one record: by sex, by channel, subscription and heat.
 
-    One aggregate over the members gives the subscription and phone counts; sex,
-    channel, per-member order counts and coupon holders are one scalar subquery each.
+    The members are scanned once and counted per combination of sex, channel, missing
+    open id and missing phone; all member counts are sums over that small table. Per-member
+    order counts and coupon holders are one scalar subquery each.
     """
-    by_sex = members_by_sex(member).agg(
-        F.sort_array(F.collect_list(F.struct("sex", "member_count")))
-    ).scalar()
-    by_channel = members_by_channel(member).agg(
-        F.sort_array(F.collect_list(F.struct("channel", "member_count")))
-    ).scalar()
     orders, coupon = _order_and_coupon_counts(purchase, coupon_grant)
-    missing = missing_text("mp_open_id")
-    totals = member.agg(
-        F.count_if(~missing).cast("long").alias("sub_count"),
-        F.count_if(missing).cast("long").alias("unsub_count"),
-        *_phone_counts(),
+    combinations = member.groupBy(
+        "sex", F.col("member_channel").alias("channel"),
+        missing_text("mp_open_id").alias("no_open_id"), missing_text("phone").alias("no_phone"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+    def members(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    by_sex_and_channel = combinations.groupingSets([["sex"], ["channel"], []], "sex", "channel").agg(
+        F.grouping("sex").alias("_any_sex"), F.grouping("channel").alias("_any_channel"),
+        F.sum("n").alias("member_count"),
+        members(~F.col("no_open_id")).alias("sub_count"), members(F.col("no_open_id")).alias("unsub_count"),
+        members(F.col("no_phone")).alias("reg"), members(~F.col("no_phone")).alias("complete"),
+    )
+
+    def listed(column: str, others: str) -> Column:
+        counted = F.when((F.col(f"_any_{others}") == 1) & (F.col(f"_any_{column}") == 0), F.struct(column, "member_count"))
+        return F.sort_array(F.collect_list(counted)).alias(f"by_{column}")
+
+    whole = (F.col("_any_sex") == 1) & (F.col("_any_channel") == 1)
+    totals = by_sex_and_channel.agg(
+        listed("sex", "channel"), listed("channel", "sex"),
+        *(F.coalesce(F.max(F.when(whole, F.col(c))), F.lit(0).cast("long")).alias(c)
+          for c in ("sub_count", "unsub_count", "reg", "complete")),
     )
     return totals.select(
-        by_sex.alias("by_sex"), by_channel.alias("by_channel"), "sub_count", "unsub_count",
+        "by_sex", "by_channel", "sub_count", "unsub_count",
         "reg", "complete", orders.alias("_o"), coupon.alias("coupon"),
     ).select(*_unpack_orders("by_sex", "by_channel", "sub_count", "unsub_count", "reg", "complete"))
 

@@ -249,13 +249,21 @@ def member_profile(
         .join(delivery_time(delivery), "member_id", "left")
     )
     if fan_out:
-        grants = free_coupon_grants(coupon_grant)
-        reports = _with_member(feedback).select("member_id", F.col("feedback_type").alias("feedback"))
+        # equal grants and equal reports are counted before the joins and repeated after them,
+        # so a member with many of them is no heavy join key
+        grants = free_coupon_grants(coupon_grant).groupBy("member_id", "free_coupon_time").agg(
+            F.count(F.lit(1)).alias("grants")
+        )
+        reports = _with_member(feedback).groupBy("member_id", F.col("feedback_type").alias("feedback")).agg(
+            F.count(F.lit(1)).alias("reports")
+        )
         profile = (
             profile.drop("free_coupon_time")
             .join(grants, "member_id", "left")
             .join(reports, "member_id", "left")
         )
+        for times in ("grants", "reports"):
+            profile = profile.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce(times, F.lit(1)))))
     else:
         profile = profile.join(latest_feedback(feedback), "member_id", "left")
     return profile.select(*PROFILE_COLUMNS)

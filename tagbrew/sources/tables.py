@@ -124,7 +124,6 @@ def read_table(
     schema: T.StructType | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-    strict: bool = False,
 ) -> DataFrame:
     """Scan a warehouse table by catalog name (``db.table``) or by path.
 
@@ -132,10 +131,9 @@ def read_table(
     up in the catalog. ``fmt`` and ``options`` pass through to the reader, so another
     connector can stand in for Parquet.
 
-    With a ``schema``, a path is read with that schema declared, so no file footer is
-    read on the driver to infer one. ``strict=True`` instead infers the stored schema
-    and fails on any missing or retyped column (:func:`conform`); validation jobs use
-    it, everyday jobs rely on the declared schema.
+    With a ``schema``, the result has its columns in its order. The stored schema is
+    compared first: a missing or retyped column fails (:func:`conform`) instead of
+    being read as NULL.
     """
     is_path = "/" in source or "://" in source or source.endswith(
         (".parquet", ".orc", ".json", ".csv", ".txt")
@@ -143,16 +141,13 @@ def read_table(
     if not is_path:
         df = spark.table(source)
         return conform(df, schema, source) if schema is not None else df
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if schema is not None and not strict:
-        return reader.schema(schema).load(source)
-    df = reader.load(source)
+    df = spark.read.format(fmt).options(**(options or {})).load(source)
     return conform(df, schema, source) if schema is not None else df
 
 
-def shop_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = False) -> DataFrame:
+def shop_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read shop table ``name`` from ``tables_dir`` with its declared schema."""
-    return read_table(spark, table_path(tables_dir, name), SHOP_SCHEMAS[name], strict=strict)
+    return read_table(spark, table_path(tables_dir, name), SHOP_SCHEMAS[name])
 
 
 class ShopTables:

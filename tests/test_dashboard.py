@@ -99,3 +99,21 @@ def test_subscription_counts_treat_both_missing_forms_alike(spark):
     shares = {(r.dimension, r.value): r.percent for r in D.share_of_total(m).collect()}
     assert abs(shares[("subscription", "not_follows")] - 200 / 3) < 1e-9
     assert shares[("sex", "1")] == 100.0
+
+
+def test_overview_of_hand_counted_members(spark):
+    members = shop_frame(spark, "shop_member", [
+        (1, "555", 1, 1, "open", 1, None), (2, "null", 1, 2, "null", 1, None), (3, None, None, 2, None, 1, None),
+        (4, "556", 2, None, "open", 1, None), (5, " null", 2, 2, "open", -1, None),
+    ])
+    price = Decimal("1.00")
+    orders = shop_frame(spark, "shop_order", [(i, m, 2, price, price, None) for i, m in enumerate([1, 1, 2, None, 9])])
+    grants = shop_frame(spark, "coupon_member", [(1, 5, 1, None), (1, 6, 1, None), (4, 5, 2, None)])
+    row = D.member_overview(members, orders, grants).first().asDict(recursive=True)
+    assert row == {
+        "by_sex": [{"sex": None, "member_count": 1}, {"sex": 1, "member_count": 2}, {"sex": 2, "member_count": 2}],
+        "by_channel": [{"channel": None, "member_count": 1}, {"channel": 1, "member_count": 1}, {"channel": 2, "member_count": 3}],
+        "sub_count": 3, "unsub_count": 2, "reg": 2, "complete": 3, "order_once": 2, "order_again": 1, "coupon": 2,
+    }
+    empty = D.member_overview(members.limit(0), orders.limit(0), grants.limit(0)).first()
+    assert (empty.by_sex, empty.by_channel, empty.sub_count, empty.reg, empty.coupon) == ([], [], 0, 0, 0)

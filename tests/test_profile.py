@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from tagbrew.operators import profile as P
@@ -130,3 +131,19 @@ def test_member_attributes_null_marker_only_exact(spark):
     rows = {r.member_id: r for r in P.member_attributes(m).collect()}
     assert rows[1].phone is None and rows[1].sub_open_id is None
     assert rows[2].phone == "NULL" and rows[2].sub_open_id == " null" and rows[2].reg_time is None
+
+
+def test_fan_out_repeats_equal_grants_and_reports(spark):
+    """One member holds nearly all facts; every pairing is still a row of its own."""
+    t = _tables(
+        spark,
+        member=[_member(1), _member(2), _member(3)],
+        grant=[(1, 1, 2, ts("2024-01-10T08:00:00"))] * 20 + [(1, 1, 2, ts("2024-01-11"))] + [(2, 1, 2, None)],
+        feedback=[(i, 1, 4) for i in range(30)] + [(40, 1, None), (41, 3, 2), (42, 3, 2)],
+    )
+    found = Counter((r.member_id, r.free_coupon_time, r.feedback) for r in P.member_profile(**t, fan_out=True).collect())
+    tenth, eleventh = dt.date(2024, 1, 10), dt.date(2024, 1, 11)
+    assert found == {
+        (1, tenth, 4): 600, (1, tenth, None): 20, (1, eleventh, 4): 30, (1, eleventh, None): 1,
+        (2, None, None): 1, (3, None, 2): 2,
+    }
