@@ -304,5 +304,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     labelled = sets.drop("sketch").join(final, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("root")
     )
-    smallest = labelled.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # stored, so that the join can split the rows of a large component
+    smallest = stored(labelled.where("root IS NOT NULL").groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n")
+    ).where("n > 1").drop("n"))
     return labelled.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
