@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagbrew.functions.timeutil import epoch_seconds
-from tagbrew.sources.tables import NULL_TEXT
+from tagbrew.sources.tables import NULL_TEXT, normalize_nulls
 
 #: Code of the first-order-free coupon.
 FREE_COUPON_ID = 1
@@ -61,12 +61,12 @@ def _with_member(df: DataFrame) -> DataFrame:
 
 def member_attributes(member: DataFrame, sentinel: str = NULL_TEXT) -> DataFrame:
     """Base attributes: renamed columns, the missing marker as NULL, sign-up cut to the day."""
-    return member.select(
+    return normalize_nulls(member, ["phone", "mp_open_id"], sentinel).select(
         F.col("id").alias("member_id"),
-        F.nullif(F.col("phone"), F.lit(sentinel)).alias("phone"),
+        "phone",
         F.col("sex"),
         F.col("member_channel").alias("channel"),
-        F.nullif(F.col("mp_open_id"), F.lit(sentinel)).alias("sub_open_id"),
+        F.col("mp_open_id").alias("sub_open_id"),
         F.col("address_default_id").alias("address"),
         F.to_date("create_time").alias("reg_time"),
     )
