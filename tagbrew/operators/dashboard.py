@@ -170,20 +170,21 @@ def member_overview(member: DataFrame, purchase: DataFrame, coupon_grant: DataFr
 def share_of_total(member: DataFrame) -> DataFrame:
     """Each category's share of all members, by sex, channel and subscription.
 
-    ``percent`` is 100 * count / members, within each dimension.
+    ``percent`` is 100 * count / members, within each dimension. The members are scanned once
+    and counted per combination; both subscription rows are there even without members.
     """
-    sex = member.groupBy(F.col("sex").cast("string").alias("value")).agg(
-        F.count(F.lit(1)).alias("count")
-    ).select(F.lit("sex").alias("dimension"), "value", "count")
-    channel = member.groupBy(F.col("member_channel").cast("string").alias("value")).agg(
-        F.count(F.lit(1)).alias("count")
-    ).select(F.lit("channel").alias("dimension"), "value", "count")
-    subs = subscription_counts(member)
-    subscription = _unpivot_row(subs, [
-        ({"dimension": "subscription", "value": "follows"}, {"count": F.col("sub_count")}),
-        ({"dimension": "subscription", "value": "not_follows"}, {"count": F.col("unsub_count")}),
+    combinations = member.groupBy(
+        "sex", "member_channel", missing_text("mp_open_id").alias("no_open_id")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    follows = F.when(F.col("no_open_id"), "not_follows").otherwise("follows")
+    values = {"sex": F.col("sex").cast("string"), "channel": F.col("member_channel").cast("string"), "subscription": follows}
+    counted = _unpivot_row(combinations, [
+        ({"dimension": name}, {"value": value, "count": F.col("n")}) for name, value in values.items()
     ])
-    rows = sex.unionByName(channel).unionByName(subscription)
+    always = member.sparkSession.createDataFrame(
+        [("subscription", "follows", 0), ("subscription", "not_follows", 0)], "dimension string, value string, count long"
+    )
+    rows = counted.unionAll(always).groupBy("dimension", "value").agg(F.sum("count").alias("count"))
     # Only a handful of aggregated rows per dimension reach this window.
     total = F.sum("count").over(Window.partitionBy("dimension"))
     return rows.select(

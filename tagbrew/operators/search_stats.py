@@ -1,13 +1,15 @@
 """Search-log statistics: term counts, top terms, heavy hitters and hit rates.
 
 Terms are the query field exactly as written (no trimming, case folding or Unicode
-normalisation). Every statistic is a grouped count with map-side partial aggregation,
+normalisation). Exact statistics are grouped counts with map-side partial aggregation,
 so a term or user that fills a large share of the log is combined within each task
 before the shuffle. Top-k reports plan as ``TakeOrderedAndProject``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +27,22 @@ def top_terms(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def heavy_terms(lines: DataFrame, share: float = 0.01) -> DataFrame:
-    """Terms making up at least ``share`` of all lines that have a term, with their counts.
+    """Terms making up at least ``share`` of all lines that have a term, with estimated counts.
 
-    Counts are exact; the per-term counts are partially aggregated in each task, so
-    only distinct terms cross the shuffle.
+    One pass: each task keeps a sketch of the most frequent terms, and only sketches are
+    shuffled. Estimates are off by less than a twentieth of ``share`` of all lines, so every
+    heavy term is returned and a term below nine tenths of ``share`` never is.
     """
-    counts = term_counts(lines)
-    total = counts.agg(F.sum("searches")).scalar()
-    return counts.where(F.col("searches") >= total * F.lit(share)).select(
-        "term", F.col("searches").alias("searches_estimate")
+    if not 0.0001 <= share <= 1:
+        raise ValueError(f"share must lie between 0.0001 and 1, not {share}")
+    kept = math.ceil(2 / share)  # at most half as many terms can be heavy
+    tracked = math.ceil(70 / share)  # the sketch errs by at most 3.5 lines in this many
+    found = search_terms(lines).agg(
+        F.expr(f"approx_top_k(term, {kept}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
     )
+    return found.select("total", F.inline("top").alias("term", "searches_estimate")).where(
+        F.col("searches_estimate") >= F.col("total") * F.lit(0.95 * share)
+    ).select("term", "searches_estimate")
 
 
 def hit_rate(lines: DataFrame, compare: str = "int") -> DataFrame:

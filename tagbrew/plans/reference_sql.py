@@ -488,12 +488,6 @@ FROM (SELECT string_split(value, chr(9)) AS parts FROM search_log)
 WHERE parts[2] IS NOT NULL GROUP BY 1
 """
 
-APPROX_TOP_TERMS_SQL = f"""
-WITH c AS ({TERM_COUNTS_SQL})
-SELECT term, searches AS searches_estimate FROM c
-WHERE searches >= 0.01 * (SELECT sum(searches) FROM c)
-"""
-
 
 # --- analyses -----------------------------------------------------------------------
 

@@ -49,5 +49,5 @@ def search_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Terms making up at least 1% of searches, with their counts."""
+    """Terms making up at least 1% of searches, with estimated counts."""
     return S.heavy_terms(_lines(spark, tables_dir), share=0.01)
