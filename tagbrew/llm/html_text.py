@@ -2,7 +2,7 @@
 
 The page is read as lines: runs of text between block-level tags. Each line has a ratio of text
 to tags; the ratios are smoothed along the page and split into two clusters. Lines of the
-higher cluster mark where the content is, and the element that holds them is the article.
+higher cluster mark where the content is, and the element around all of it is the article.
 What page structure names as something else (menus, adverts, forms, comments...) is left out.
 """
 
@@ -178,13 +178,31 @@ def main_text(html: str | None) -> str:
     ratio = smooth(np.log1p([len(x.text) / max(1, x.tags) for x in lines]))
     limit = content_threshold(ratio)
     content = [x for x, r in zip(lines, ratio) if r > limit] or lines
-    # the innermost element with most of the content
-    size, most = text_sizes(content), 0.8 * sum(len(x.text) for x in content)
-    region = max(
-        (e for e, held in size.items() if held >= most and e.tag not in TEXT_ELEMENTS),
+    region = article_region(lines, content)
+    return " ".join(x.text for x in lines if region in x.element.above())
+
+
+def article_region(lines: list[Line], content: list[Line]) -> Element:
+    """The element that holds the whole article: title, lead and all its parts.
+
+    Most of the content shows which ``article`` or ``main`` element it is. Without one, it is the
+    innermost element around all of the content and the first-level headings.
+    """
+    titles = [x for x in lines if any(e.tag == "h1" for e in x.element.above())]
+    around = [e for e in innermost(content, 0.8).above() if e.tag in ARTICLE]
+    if not around:
+        return innermost(content + titles, 1)
+    titled = text_sizes(titles)
+    return next((e for e in around[-1].above() if e in titled), around[-1])
+
+
+def innermost(lines: list[Line], share: float) -> Element:
+    """The innermost element, other than parts of a text, with this share of the lines' characters."""
+    size, least = text_sizes(lines), share * sum(len(x.text) for x in lines)
+    return max(
+        (e for e, held in size.items() if held >= least and e.tag not in TEXT_ELEMENTS),
         key=lambda e: sum(1 for _ in e.above()),
     )
-    return " ".join(x.text for x in lines if region in x.element.above())
 
 
 def text_sizes(lines: list[Line]) -> dict[Element, int]:

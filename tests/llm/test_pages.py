@@ -19,6 +19,13 @@ PAGES = [
     ("<div role=navigation>a</div><div class='cookie-notice'>We use cookies</div><main><p>Only this.</main>", "Only this."),
     ("<article><p>unclosed <i>tags <table><tr><td>x<td>y", "unclosed tags x y"),
 ]
+LONG = " ".join(["Many words of a long text."] * 20)
+#: Made-up pages whose article is spread over several elements.
+PAGES += [
+    (f"<article><h1>Title</h1><div class=lead><p>Short lead</p></div><div class=body><p>{LONG}</div></article>", f"Title Short lead {LONG}"),
+    (f"<main><section><p>{LONG}</section><section><p>{LONG[:80]}</section></main>", f"{LONG} {LONG[:80]}"),
+    (f"<div><h1>Title</h1><div><p>Lead</p></div><div><div><p>{LONG}</div><div><p>{LONG[:80]}</div></div></div>", f"Title Lead {LONG} {LONG[:80]}"),
+]
 
 
 def test_made_up_pages(spark):
