@@ -52,6 +52,7 @@ class Element:
     skipped: bool = False   # never holds text of the article
     doubtful: bool = False  # skipped by its name, unless it turns out to hold the article
     titled: bool = False    # a first-level heading lies inside
+    marked: bool = False    # a first-level heading, or an article or main element, lies inside
 
     def above(self):
         element = self
@@ -103,7 +104,7 @@ class Lines(HTMLParser):
         inside = any(e.tag in ARTICLE for e in self.element.above())
         if article:
             for element in self.element.above():
-                element.doubtful = False
+                element.marked = True
         self.element = Element(
             tag, self.element,
             skipped=tag in SKIPPED or hidden or tag == "header" and not inside,
@@ -112,7 +113,7 @@ class Lines(HTMLParser):
         )
         if tag == "h1":
             for element in self.element.above():
-                element.titled = True
+                element.titled = element.marked = True
         self.depth[tag] = self.depth.get(tag, 0) + 1
         self.end_line()
 
@@ -168,11 +169,8 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = [x for x in parser.lines if x.text and not any(e.skipped for e in x.element.above())]
-    size = text_sizes(lines)
-    for element, held in size.items():  # a name such as "with-sidebar" on the element around everything
-        element.doubtful &= not (element.titled and 2 * held > sum(len(x.text) for x in lines))
+    clear_doubts(lines)
     lines = [x for x in lines if not any(e.doubtful for e in x.element.above())]
-    lines = [x for x in lines if any(e.tag in ARTICLE for e in x.element.above())] or lines
     if not lines:
         return ""
     ratio = smooth(np.log1p([len(x.text) / max(1, x.tags) for x in lines]))
@@ -182,18 +180,38 @@ def main_text(html: str | None) -> str:
     return " ".join(x.text for x in lines if region in x.element.above())
 
 
+def clear_doubts(lines: list[Line]) -> None:
+    """Keep elements around the article that have a name such as "with-sidebar".
+
+    They hold the first-level heading and most of the text, a ``main`` element, or an ``article``
+    with such a heading or with more text than stands outside of doubtful elements. Teasers are
+    none of these, so a name such as "related" above them stands.
+    """
+    lines = [x for x in lines if not any(e.doubtful and not e.marked for e in x.element.above())]
+    size, total = text_sizes(lines), sum(len(x.text) for x in lines)
+    for element, held in size.items():
+        element.doubtful &= not (element.titled and 2 * held > total)
+    certain = sum(len(x.text) for x in lines if not any(e.doubtful for e in x.element.above()))
+    for element, held in size.items():
+        if element.tag in ARTICLE and not element.doubtful and (element.tag == "main" or element.titled or held > certain):
+            for around in element.above():
+                around.doubtful = False
+
+
 def article_region(lines: list[Line], content: list[Line]) -> Element:
     """The element that holds the whole article: title, lead and all its parts.
 
-    Most of the content shows which ``article`` or ``main`` element it is. Without one, it is the
-    innermost element around all of the content and the first-level headings.
+    If ``article`` and ``main`` elements hold most of the content, it shows which of them it is.
+    Else it is the innermost element around all of the content and the first-level headings.
     """
     titles = [x for x in lines if any(e.tag == "h1" for e in x.element.above())]
-    around = [e for e in innermost(content, 0.8).above() if e.tag in ARTICLE]
-    if not around:
+    inside = [x for x in content if any(e.tag in ARTICLE for e in x.element.above())]
+    if 2 * sum(len(x.text) for x in inside) <= sum(len(x.text) for x in content):
         return innermost(content + titles, 1)
+    region = innermost(inside, 0.8)
+    region = [region, *(e for e in region.above() if e.tag in ARTICLE)][-1]
     titled = text_sizes(titles)
-    return next((e for e in around[-1].above() if e in titled), around[-1])
+    return next((e for e in region.above() if e in titled), region)
 
 
 def innermost(lines: list[Line], share: float) -> Element:

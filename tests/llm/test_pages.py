@@ -25,6 +25,17 @@ PAGES += [
     (f"<article><h1>Title</h1><div class=lead><p>Short lead</p></div><div class=body><p>{LONG}</div></article>", f"Title Short lead {LONG}"),
     (f"<main><section><p>{LONG}</section><section><p>{LONG[:80]}</section></main>", f"{LONG} {LONG[:80]}"),
     (f"<div><h1>Title</h1><div><p>Lead</p></div><div><div><p>{LONG}</div><div><p>{LONG[:80]}</div></div></div>", f"Title Lead {LONG} {LONG[:80]}"),
+    (f"<div><h1>Title</h1><p>Lead</p><article><p>{LONG}</article></div>", f"Title Lead {LONG}"),
+]
+TEASER = "<article><h3>Teaser</h3></article>"
+#: Made-up pages with article elements that are not the article, or stand in elements with misleading names.
+PAGES += [
+    (f"<div id=content><h1>Title</h1><p>{LONG}</div><section class=related>{TEASER}</section>", f"Title {LONG}"),
+    (f"<div id=content><h1>Title</h1><p>{LONG}</div><section>{TEASER}</section>", f"Title {LONG}"),
+    (f"<div id=content><h1>Title</h1><p>{LONG[:80]}</div><section class=related>{f'<article><p>{LONG[:70]}</article>' * 9}</section>", f"Title {LONG[:80]}"),
+    (f"<div class=with-sidebar><article><h2>Title</h2><p>{LONG}</article></div><div class=comments><p>{LONG * 3}</div>", f"Title {LONG}"),
+    (f"<div class=with-sidebar><main><p>{LONG}</main></div>", LONG),
+    (f"<div><h1>Site</h1></div><div class=with-sidebar><article><p>{LONG}</article><article><p>{LONG}</article></div>", f"Site {LONG} {LONG}"),
 ]
 
 
