@@ -12,11 +12,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagbrew.llm.common import SPACES, map_columns, stored
+from tagbrew.llm.common import SPACES, let, map_columns, stored
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -89,12 +89,24 @@ def contexts(text: str, reach: int) -> list[tuple[str, str]]:
     return found
 
 
+def words_around(text: Column, reach: int) -> Column:
+    """Every word of a text as (term, around): ``around`` hashes the words up to ``reach`` words around it."""
+    def located(words: Column) -> Column:
+        def place(word: Column, i: Column) -> Column:
+            first = F.greatest(i - reach, F.lit(0))
+            around = F.slice(words, first + 1, i + reach + 1 - first)
+            return F.struct(word.alias("term"), F.xxhash64(around).alias("around"))
+        return F.transform(words, place)
+
+    return let(F.transform(F.split(F.lower(text), f"[{SPACES}]+"), lambda w: F.btrim(w, F.lit(_EDGE))), located)
+
+
 def revealing_terms(docs: DataFrame, text: str, doc_id: str, reach: int, support: int, share: float) -> DataFrame:
     """``(doc_id, terms)``: the disclosing terms of every document that holds one.
 
     A pair of entity and term counts once per distinct surrounding, so copies of a text are no
-    further evidence, and only pairs with ``support`` surroundings are judged. The term's own
-    frequency is counted over all documents.
+    further evidence, and only pairs with ``support`` surroundings are judged. Texts that hold the
+    term away from the entity also count once per distinct surrounding of the term.
     """
     def make():
         def compute(texts):
@@ -104,10 +116,12 @@ def revealing_terms(docs: DataFrame, text: str, doc_id: str, reach: int, support
         return compute
 
     found = T.ArrayType(T.StructType([T.StructField("entity", T.StringType()), T.StructField("around", T.StringType())]))
-    seen = stored(
-        map_columns(docs.select(text), [text], make, [T.StructField("found", found)], drop=(text,))
-        .select(F.explode("found").alias("f")).select("f.entity", "f.around").distinct()
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    by_text = stored(
+        map_columns(texts.drop("doc_id"), ["text"], make, [T.StructField("found", found)], drop=("text",))
+        .select("text_hash", F.explode("found").alias("f")).select("text_hash", "f.entity", "f.around").distinct()
     )
+    seen = stored(by_text.select("entity", "around").distinct())
     terms = seen.select("entity", F.explode(F.split("around", " ")).alias("term")).where("term != ''")
     often = seen.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= support)
     near = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
@@ -122,17 +136,27 @@ def revealing_terms(docs: DataFrame, text: str, doc_id: str, reach: int, support
     pairs = stored(
         terms.join(often, "entity").groupBy("entity", "term", "n_entity").agg(F.count(F.lit(1)).alias("n_both"))
         .where(F.col("n_both") >= support).join(near, "term").where(disclosed("n_near") >= share)
-        .select("term", "n_entity", "n_both")
+        .select("entity", "term", "n_entity", "n_both")
     )
-    words = F.array_distinct(F.transform(
-        F.split(F.lower(F.col(text)), f"[{SPACES}]+"), lambda w: F.btrim(w, F.lit(_EDGE))
-    ))
     holding = stored(
-        docs.select(F.col(doc_id).alias("doc_id"), F.explode(words).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
+        texts.select("doc_id", "text_hash", F.explode(words_around(F.col("text"), reach)).alias("w"))
+        .select("doc_id", "text_hash", "w.term", "w.around").join(pairs.select("term").distinct(), "term", "left_semi")
+    )
+    # one surrounding for each text and term, from all places of the term
+    places = stored(holding.groupBy("text_hash", "term").agg(
+        F.xxhash64(F.sort_array(F.collect_set("around"))).alias("around")
+    ))
+    anywhere = places.select("term", "around").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_anywhere"))
+    beside = (
+        by_text.select("text_hash", "entity", F.explode(F.split("around", " ")).alias("term"))
+        .join(pairs.select("entity", "term"), ["entity", "term"], "left_semi").join(places, ["text_hash", "term"])
+        .select("entity", "term", "around").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_beside"))
+    )
+    revealing = (
+        pairs.join(anywhere, "term").join(beside, ["entity", "term"], "left")
+        .withColumn("n_term", F.col("n_both") + F.col("n_anywhere") - F.coalesce("n_beside", F.lit(0)))
+        .where(disclosed("n_term") >= share).select("term").distinct()
     )
-    frequency = holding.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    revealing = pairs.join(frequency, "term").where(disclosed("n_term") >= share).select("term").distinct()
     return stored(holding.join(revealing, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
 
 

@@ -40,6 +40,19 @@ def test_revealing_terms_are_removed(spark):
     assert out[100].clean_text == "dear friend0 mail <email> today 0"
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    """Made-up texts: one that names the nickname exists many times, also with another end, and so
+    does one that names it without the address."""
+    fill = ["red", "blue", "green", "grey", "pink", "black", "white", "brown"]
+    texts = [f"{c} dear Zorro: mail z@example.org {c} today" for c in fill]
+    texts += [texts[0]] * 20 + [f"{texts[0]} and then some more words until here {i}" for i in range(20)]
+    texts += [f"only Zorro, nothing else than these few words {i}" for i in range(20)]
+    texts += [f"dear friend{i} mail f{i}@example.org today {i}" for i in range(60)]
+    out = pii.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert not [r.clean_text for r in out if "Zorro" in r.clean_text]
+    assert all("dear" in r.clean_text for r in out if "<email>" in r.clean_text)
+
+
 def test_odd_rows_and_documents(spark, odd_docs, small):
     assert pii.sanitise(odd_docs).count() == odd_docs.count()
     assert pii.sanitise(odd_docs.limit(0)).count() == 0
