@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagbrew.llm import bpe, html_text, language, neighbours, packing, pii, quality, similar, token_counts, warc
+from tagbrew.llm import bpe, html_text, language, matching, neighbours, packing, pii, prefix_trie, quality, ranked_search, similar, token_counts, warc
 from tagbrew.llm.common import read
 from tagbrew.session import job_dir
 
@@ -103,3 +103,27 @@ def count_unigram_tokens(spark: SparkSession, tables_dir: str, tokenizers: str |
     """Unigram token counts of every document."""
     vocabulary = token_counts.piece_scores(tokenizer_file("piece_bpe_32k.model", tokenizers))
     return token_counts.count_tokens(read(spark, tables_dir, "documents", "doc_id", "text"), vocabulary, keep_text=False)
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    docs = read(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return matching.score(docs, ~held_out).select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beginnings that conversations share, when every twenty take their openings from the first of them."""
+    convs = prefix_trie.conversations(read(spark, tables_dir, "conversations", "conv_id", "turn", "role", "text"))
+    shared = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).cast("int")
+    leader = F.col("conv_id") - F.col("conv_id") % 20
+    return prefix_trie.prefix_trie(prefix_trie.share_openings(convs, leader, shared, most=3))
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(
+        read(spark, tables_dir, "documents", "doc_id", "text"), read(spark, tables_dir, "benchmark", "item_id", "text"), k=20
+    )
