@@ -75,20 +75,24 @@ def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 def _census(block: pa.Table) -> pa.Table:
     """The n-grams and words of a block, each with its count in the learning texts."""
+    keys, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     found: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = 0
     for learn in (True, False):
-        texts = block.filter(pc.equal(block["learn"], learn))["text"]
+        texts = block["text"].filter(pc.equal(block["learn"], learn))
         for _, part in slices(texts):
-            symbols, begin, stop, words, _ = _keys(part)
+            symbols, _, stop, words, _ = _keys(part)
             real = np.ones(len(symbols), bool)
             for k in range(ORDER - 1):  # the symbols between two texts
                 real[stop[:-1] + k] = False
-            for keys, n in (tally(symbols[real]), tally(words), (np.array([END_TOKEN]), np.array([len(part)]))):
-                found.append((keys, n if learn else np.zeros(len(keys), np.int64)))
-    keys, n = tally(*map(np.concatenate, zip(*found)))
-    return pa.table({
-        "block": pa.repeat(block["block"][0], len(keys)), "key": pa.array(keys.view(np.int64)), "n": pa.array(n.astype(np.int64)),
-    })
+            for some, times in (tally(symbols[real]), tally(words), (np.array([END_TOKEN]), np.array([len(part)]))):
+                found.append((some, times if learn else np.zeros(len(some), np.int64)))
+                waiting += len(some)
+            if waiting > len(keys):
+                keys, n = tally(*map(np.concatenate, zip((keys, n), *found)))
+                found, waiting = [], 0
+    keys, n = tally(*map(np.concatenate, zip((keys, n), *found)))
+    return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys.view(np.int64), "n": n})
 
 
 class ContextTrie:

@@ -78,7 +78,7 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     return Words(len(texts), data, inside, start, end, np.searchsorted(bounds, start, "right") - 1)
 
 
-def slices(texts: pa.Array | pa.ChunkedArray, size: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array | pa.ChunkedArray, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """The texts in slices of about ``size`` bytes (one longer text by itself), with their first row."""
     first = 0
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
