@@ -128,6 +128,18 @@ def member_heat(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame)
     )
 
 
+def engagement_shares(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
+    """Each engagement count of :func:`member_heat` as a share of their sum, for the pie chart.
+
+    The groups overlap, so the sum is not the number of members. ``percent`` is NULL if it is 0.
+    """
+    names = ("reg", "order_once", "coupon", "order_again", "complete")
+    total = sum((F.col(n) for n in names[1:]), F.col(names[0])).cast("double")
+    return _unpivot_row(member_heat(member, purchase, coupon_grant), [
+        ({"engagement": n}, {"members": F.col(n), "percent": F.try_divide(F.col(n) * F.lit(100.0), total)}) for n in names
+    ])
+
+
 def member_overview(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame) -> DataFrame:
     """The member dashboard as one record: by sex, by channel, subscription and heat.
 

@@ -347,7 +347,8 @@ def rows_below(df: DataFrame, specs, ranges: int = RANGES) -> DataFrame:
     """
     specs = list(specs)
     numeric = df.select(*[F.col(c).cast("double").alias(f"_v{i}") for i, (c, _) in enumerate(specs)])
-    found = numeric.approxQuantile(numeric.columns, [j / ranges for j in range(1, ranges)], 0.2 / ranges)
+    cut_at = [j / ranges for j in range(1, ranges)]
+    found = numeric.approxQuantile(numeric.columns, cut_at, 0.2 / ranges) if cut_at else [[] for _ in specs]
     before = (Window.unboundedPreceding, -1)
     out = df
     for (value_col, out_col), quantiles in zip(specs, found):

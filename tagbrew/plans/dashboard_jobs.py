@@ -30,6 +30,12 @@ def member_heat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.member_heat(t.member, t.order, t.coupon_grant)
 
 
+def engagement_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each engagement group's share of the dashboard's engagement pie."""
+    t = ShopTables(spark, tables_dir)
+    return D.engagement_shares(t.member, t.order, t.coupon_grant)
+
+
 def member_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The member dashboard as one record: by sex, by channel, subscription and heat."""
     t = ShopTables(spark, tables_dir)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagbrew.operators import insights as I
+from tagbrew.operators import recommendations, visits
 from tagbrew.operators.profile import profile_from_tables
 from tagbrew.plans import AS_OF
 from tagbrew.session import shared_dir
@@ -100,3 +101,15 @@ def unused_coupon_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members to remind today of coupons that expire tomorrow and are still unused."""
     t = ShopTables(spark, tables_dir)
     return I.unused_coupons(t.member, t.coupon_grant, t["order_coupon"], t.order, AS_OF)
+
+
+def app_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member's visits to the app and how far each got, up to a completed order."""
+    t = ShopTables(spark, tables_dir)
+    return visits.app_visits(t.behavior, t.order)
+
+
+def commodity_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three products for each buyer that it never bought, by how often they share an order with its goods."""
+    t = ShopTables(spark, tables_dir)
+    return recommendations.commodity_recommendations(t.order, t.order_item)

@@ -2,13 +2,14 @@
 
 Sources are parsed once with ``try_parse_json`` into a VARIANT, so a truncated or
 otherwise invalid document yields NULL instead of failing the job. The parser stops after the
-first value; wrapped in brackets, a source is valid only if it is exactly one. Each field's
-JSON type can be checked (``schema_of_variant``) before it is bound to a typed column:
+first value, so each source is parsed as the first of two items in brackets, the second being
+a digest of the source, which the source cannot hold itself. Only if exactly these two come out is
+the source one whole JSON value. Each field's JSON type can be checked (``schema_of_variant``) before it is bound to a typed column:
 ``name`` must be a JSON string; ``age`` a JSON integer or a string of decimal digits.
 
-The collection is a versioned table (:mod:`tagbrew.sources.store`): storing documents merges them by id, so storing the same rows again
-leaves one document per id, and documents that are not JSON objects are set aside in
-a quarantine table beside it.
+The collection is a published table (:mod:`tagbrew.sources.store`) read by document id, so storing
+the same rows again leaves one document per id. Documents that are not JSON objects are set
+aside in a quarantine table beside it.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ def _field(v: Column, name: str) -> Column:
 def bind_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Parse sources: doc_id, source, name, age, valid (parses as JSON), is_object."""
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON; the last one counts
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(source_col), F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    mark = F.sha2(F.col(source_col), 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(source_col), F.lit(',"'), mark, F.lit('"]')))
+    single = F.try_variant_get(wrapped, "$[1]", "string") == mark
     parsed = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.when(single, F.try_variant_get(wrapped, "$[0]", "variant")).alias("_v"),

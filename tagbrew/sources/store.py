@@ -1,36 +1,25 @@
-"""A versioned Parquet table store for published results (profiles, documents).
+"""Published tables as plain Parquet folders: appended rows with a version, the newest row counts.
 
-Layout of a table at ``target``::
-
-    target/v=<time>-<id>-full/part-*.parquet     the whole table
-    target/v=<time>-<id>-append/part-*.parquet   further rows
-    target/v=<time>-<id>-merge/part-*.parquet    changed rows, and the keys of removed ones
-
-Every write makes a new folder that counts once its ``_SUCCESS`` marker exists; nothing is
-ever changed or deleted. Readers take the newest full version and apply the later folders in
-order, so they see a write whole or not at all, and a job that stops half-way leaves a folder
-that nobody reads. A merge costs as much as the rows it changes. After ``MERGES`` merges the
-next one writes the table in full, so reading stays cheap. Older versions are kept; retention
-is left to the owner of the storage.
+A table is a folder of rows, ``target/table=<time>/version=<time>/part-*.parquet``, that Spark reads
+with its own partition discovery. Publishing starts a new folder, later writes append a version
+to it, and nothing is ever changed or deleted: a changed row is appended again, a removed key with
+``_delete`` set. A version counts once Spark has put its ``_SUCCESS`` marker there, so readers see
+a write whole or not at all. Retention is left to the owner of the storage.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-#: Merges that a reader applies at most.
-MERGES = 8
-#: Marks the removed keys of a merge.
+#: True on the rows of removed keys.
 DELETED = "_delete"
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
@@ -39,50 +28,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[str]:
-    """Committed folders of ``target``, oldest first."""
-    fs, hpath = _fs(spark, target)
-    if not fs.exists(hpath):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(name)
-    return [f"{target.rstrip('/')}/{n}" for n in sorted(out)]
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The folders in ``path`` whose names start with ``prefix``, oldest first."""
+    fs, hpath = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(prefix)]
 
 
 def current_versions(spark: SparkSession, target: str) -> list[str]:
-    """The newest full version and the folders to apply to it; empty if nothing is published."""
-    versions = committed_versions(spark, target)
-    full = [i for i, v in enumerate(versions) if v.endswith("-full")]
-    return versions[full[-1]:] if full else []
+    """The complete versions of the table as published last, oldest first; empty if there is none."""
+    for table in reversed(_folders(spark, target, "table=")):
+        if versions := [v for v in _folders(spark, table, "version=") if path_exists(spark, f"{v}/_SUCCESS")]:
+            return versions
+    return []
 
 
-def _write(df: DataFrame, target: str, kind: str) -> str:
-    """Write a new folder; the number of tasks follows from the amount of data."""
-    version = f"{target.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{kind}"
+def _write(df: DataFrame, table: str) -> str:
+    version = f"{table}/version={time.time_ns()}"
     df.write.mode("errorifexists").parquet(version)
     return version
 
 
 def read_published(spark: SparkSession, target: str, key: str | None = None) -> DataFrame:
-    """The published table as of now. ``key`` is needed where merges are to be applied."""
+    """The published table as of now: with ``key`` the newest row of each key, else every row stored."""
     versions = current_versions(spark, target)
     if not versions:
-        raise FileNotFoundError(f"no committed version under {target}")
-    table = spark.read.parquet(versions[0])
-    for version in versions[1:]:
-        rows = spark.read.parquet(version)
-        if version.endswith("-merge"):
-            if key is None:
-                raise ValueError(f"{target} holds merged rows; name its key to read it")
-            table = table.join(rows.select(key), key, "left_anti").select(table.columns)
-            rows = rows.where(~F.col(DELETED))
-        table = table.unionByName(rows.select(table.columns))
-    return table
+        raise FileNotFoundError(f"nothing is published under {target}")
+    rows = spark.read.option("basePath", versions[0].rsplit("/", 1)[0]).parquet(*versions)
+    columns = [c for c in rows.columns if c not in (DELETED, "version")]
+    if key and len(versions) > 1:
+        newest = F.max_by(F.struct(*columns, DELETED), "version").alias("row")
+        rows = rows.groupBy(F.col(key).alias("_key")).agg(newest).select("row.*")
+    return rows.where(~F.col(DELETED)).select(columns)
 
 
 def publish(df: DataFrame, target: str, key: str, mode: str = "overwrite") -> dict:
@@ -96,17 +73,18 @@ def publish(df: DataFrame, target: str, key: str, mode: str = "overwrite") -> di
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
     spark = df.sparkSession
-    kind = "append" if mode == "append" and current_versions(spark, target) else "full"
+    versions = current_versions(spark, target) if mode == "append" else []
+    table = versions[0].rsplit("/", 1)[0] if versions else f"{target.rstrip('/')}/table={time.time_ns()}"
     observation = Observation("publish")
     rows = df.hint("rebalance").observe(observation, F.count_if(F.col(key).isNull()).alias("failed"))
-    version = _write(rows.where(F.col(key).isNotNull()), target, kind)
+    version = _write(rows.where(F.col(key).isNotNull()).withColumn(DELETED, F.lit(False)), table)
     written = spark.read.schema(df.schema).parquet(version).count()
     failed = int(observation.get.get("failed") or 0)  # nothing is observed where nothing was read
     return {"total": written + failed, "written": written, "failed": failed, "version": version}
 
 
 def merge_by_key(spark: SparkSession, changes: DataFrame, target: str, key: str) -> str | None:
-    """Merge rows into the published table by ``key``; returns the new folder, if any.
+    """Append changed rows to the published table, to be read by ``key``; returns their folder, if any.
 
     ``changes`` holds every key to change once: new or changed rows with a boolean column
     ``_delete`` set to false, and keys to remove with ``_delete`` true. Only these rows are
@@ -114,19 +92,16 @@ def merge_by_key(spark: SparkSession, changes: DataFrame, target: str, key: str)
     """
     versions = current_versions(spark, target)
     if not versions:
-        raise FileNotFoundError(f"no committed version under {target}")
+        raise FileNotFoundError(f"nothing is published under {target}")
     if changes.isEmpty():
         return None
-    merge = _write(changes.hint("rebalance"), target, "merge")
-    if sum(v.endswith("-merge") for v in versions) >= MERGES:
-        _write(read_published(spark, target, key).hint("rebalance"), target, "full")
-    return merge
+    return _write(changes.where(F.col(key).isNotNull()).hint("rebalance"), versions[0].rsplit("/", 1)[0])
 
 
 def upsert(spark: SparkSession, rows: DataFrame, target: str, key: str) -> None:
     """Store ``rows`` in ``target`` by ``key``: create the table, or merge into it."""
     if current_versions(spark, target):
-        merge_by_key(spark, rows.where(F.col(key).isNotNull()).withColumn(DELETED, F.lit(False)), target, key)
+        merge_by_key(spark, rows.withColumn(DELETED, F.lit(False)), target, key)
     else:
         publish(rows, target, key)
 

@@ -66,6 +66,10 @@ SHOP_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("member_id", T.LongType()),
         T.StructField("feedback_type", T.IntegerType()),
     ]),
+    "feedback_time": T.StructType([
+        T.StructField("feedback_id", T.LongType()),
+        T.StructField("create_time", TS),
+    ]),
     "behavior": T.StructType([
         T.StructField("event_id", T.LongType()),
         T.StructField("member_id", T.LongType()),

@@ -63,8 +63,8 @@ def test_rows_below_matches_brute_force_with_one_or_many_ranges(spark):
     vals = [(i, rnd.choice([1, 1, 1, 2, 3]) if i % 3 else rnd.randint(0, 200),
              None if i % 31 == 0 else round(rnd.random(), 3)) for i in range(800)]
     df = spark.createDataFrame(vals, "id LONG, a LONG, b DOUBLE")
-    for per_slice in (10**6, 40):
-        got = {r.id: (r.la, r.lb) for r in rows_below(df, [("a", "la"), ("b", "lb")], per_slice).collect()}
+    for ranges in (1, 2, 40):
+        got = {r.id: (r.la, r.lb) for r in rows_below(df, [("a", "la"), ("b", "lb")], ranges).collect()}
         for i, a, b in vals:
             la = sum(1 for _, x, _ in vals if x < a)
             lb = None if b is None else sum(1 for _, _, y in vals if y is not None and y < b)

@@ -72,3 +72,16 @@ def test_only_exactly_one_json_value_is_valid(spark):
     rows = sorted(read_documents(docs).collect(), key=lambda r: r.doc_id)
     assert [r.valid for r in rows] == [False, False, False, True, True, True]
     assert [r.age for r in rows] == [None, None, None, 2, None, 41]
+
+
+def test_only_whole_json_values_are_valid(spark):
+    # made-up sources, most of them deliberately broken
+    sources = {
+        '{"name":"x"}': True, ' {"name":"x"} ': True, '{"name":"x"}]': False, '{"name":"x"}] junk': False, '{"name":"x"},0]': False,
+        '{"name":"x"} {"name":"y"}': False, '{"name":"x"},{"name":"y"}': False, '{"name":"x"': False, "": False, "  ": False,
+        "[1, 2]": True, "7": True, "null": True, '"]"': True, '{"name":"x","name":"y"}': True, None: False,
+    }
+    docs = spark.createDataFrame([(str(i), s) for i, s in enumerate(sources)], "doc_id STRING, source STRING")
+    assert {r.source: r.valid for r in read_documents(docs).collect()} == sources
+    matched = query_documents(docs, "x", 0, 1).collect()
+    assert {r.source for r in matched} == {'{"name":"x"}', ' {"name":"x"} '}

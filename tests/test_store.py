@@ -25,9 +25,9 @@ def test_publish_replaces_as_one_unit_and_skips_uncommitted(spark, tmp_path):
     store.publish(_people(spark, [(1, "a"), (2, "b")]), target, key="id")
     assert sorted(r.id for r in store.read_published(spark, target).collect()) == [1, 2]
     # A folder left by a run that stopped before committing is never read.
-    os.makedirs(os.path.join(target, "v=99999999T999999999-dead"))
+    os.makedirs(os.path.join(target, "table=9999999999999999999", "version=1"))
     assert sorted(r.id for r in store.read_published(spark, target).collect()) == [1, 2]
-    assert len(store.committed_versions(spark, target)) == 2
+    assert len(store.current_versions(spark, target)) == 1
 
 
 def test_merge_writes_only_the_changes(spark, tmp_path):
@@ -48,17 +48,16 @@ def test_merge_writes_only_the_changes(spark, tmp_path):
     assert {r.id: r.name for r in store.read_published(spark, target, key="id").collect()} == expected
 
 
-def test_every_key_can_be_removed_and_many_merges_are_folded(spark, tmp_path):
+def test_every_key_can_be_removed_and_the_newest_row_counts(spark, tmp_path):
     target = str(tmp_path / "t")
     store.publish(_people(spark, [(1, "a"), (2, "b")]), target, key="id")
     gone = _people(spark, [(1, None), (2, None)]).withColumn("_delete", F.lit(True))
     store.merge_by_key(spark, gone, target, key="id")
     assert store.read_published(spark, target, key="id").count() == 0
-    for i in range(store.MERGES + 1):
+    for i in range(9):
         store.upsert(spark, _people(spark, [(1, f"v{i}"), (i + 10, "x")]), target, key="id")
-    assert len(store.current_versions(spark, target)) <= store.MERGES + 1
     rows = {r.id: r.name for r in store.read_published(spark, target, key="id").collect()}
-    assert rows == {1: f"v{store.MERGES}"} | {i + 10: "x" for i in range(store.MERGES + 1)}
+    assert rows == {1: "v8"} | {i + 10: "x" for i in range(9)}
 
 
 def test_empty_writes(spark, tmp_path):
