@@ -10,7 +10,8 @@ on the chunk's own tokens and those of the whole text agree.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tagbrew.llm.common import byte_characters, map_columns
+from tagbrew.llm.common import byte_characters, map_columns, worker_model
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, other signs, space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space that is too long for the pattern, which would run out of stack. All of it but the last
+#: character, which belongs to what follows, is one piece.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Characters that the rolling hash looks at, and the mean length of a chunk (a power of two).
 WINDOW, CHUNK = 16, 512
 #: Characters that the caches of one process hold before they start anew.
@@ -70,14 +74,27 @@ class ChunkEncoder:
         if order != sorted(order) or spec["pre_tokenizer"].get("type") != "ByteLevel" or spec["normalizer"]:
             raise ValueError("not a byte-level BPE tokenizer whose ids follow its merges")
         self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.special = list(special)
+        self.ranks = ranks
+        self.special = special
+        self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.bytes = {i: b for b, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self.chunks: dict[str, tuple[str, np.ndarray, str] | None] = {}
         self.joins: dict[str, np.ndarray] = {}
         self.held = 0
 
+    @cached_property
+    def piece(self) -> tiktoken.Encoding:
+        """Merges a text without splitting it first."""
+        return tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
     def _plain(self, text: str) -> np.ndarray:
-        return self.bpe.encode_to_numpy(text, disallowed_special=())
+        parts, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.bpe.encode_to_numpy(text[start:run.start()], disallowed_special=()), self.piece.encode_to_numpy(text[run.start():end])]
+            start = end
+        parts.append(self.bpe.encode_to_numpy(text[start:], disallowed_special=()))
+        return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
     def _hold(self, cache: dict, key: str, value):
         self.held += len(key)
@@ -102,7 +119,10 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):  # such a token may lie across any cut
-            return np.array(self.bpe.encode(text, allowed_special="all"), np.uint32)
+            return np.concatenate([
+                np.array([self.special[part]], np.uint32) if part in self.special else self._plain(part)
+                for part in self.at_special.split(text)
+            ])
         parts, pending, start = [], "", 0
         for end in [*cuts(text), len(text)]:
             chunk = text[start:end]
@@ -120,11 +140,6 @@ class ChunkEncoder:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
-    return ChunkEncoder(tokenizer_json)
-
-
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decode: bool = False, keep_text: bool = True) -> DataFrame:
     """Append ``ids``, the tokens of every whole text; with ``decode`` also ``decoded``, their text.
 
@@ -136,7 +151,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decode: boo
         tokenizer_json = file.read()
 
     def make():
-        coder = _encoder(tokenizer_json)
+        coder = worker_model(ChunkEncoder, tokenizer_json)
 
         def compute(texts):
             found = [coder.encode(t or "") for t in texts]

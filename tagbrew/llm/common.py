@@ -61,6 +61,21 @@ def map_columns(
     return df.select(*dict.fromkeys([*kept, *inputs])).mapInArrow(run, schema)
 
 
+_kept: dict[tuple, object] = {}
+
+
+def worker_model(make: Callable[..., object], *args) -> object:
+    """``make(*args)``, kept by a Python worker for its later tasks until they ask for another one.
+
+    Workers serve one job after the other; so they hold the caches of one operator at a time.
+    """
+    key = (make, args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a table in the shared folder and read it from there.
 

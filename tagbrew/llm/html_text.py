@@ -9,6 +9,7 @@ What page structure names as something else (menus, adverts, forms, comments...)
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -40,6 +41,16 @@ SKIPPED_NAMES = re.compile(
     r"|sign-?up|log-?in|search|toolbar|pagination|pager|contentinfo|complementary|navigation)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that are also used for parts of an article, and names that clearly are such parts.
+VAGUE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:banner|notices?|notifications?|alerts?|menu|header|masthead|discussion|subscription|search|toolbar"
+    r"|complementary)(?=$|[\s_-])",
+    re.IGNORECASE,
+)
+PART_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:post|entry|article|story|section|content|chapter)[_-]?(?:header|headline|title)(?=$|[\s_-])", re.IGNORECASE
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies|respond|discussion)(?:$|[\s_-])", re.IGNORECASE)
 #: Width of the smoothing along the page, in lines.
 SIGMA = 1.0
@@ -47,12 +58,20 @@ SIGMA = 1.0
 
 @dataclass(eq=False)
 class Element:
+    """An element of the page. What follows from the elements around it is settled when it opens."""
+
     tag: str
     parent: Element | None
-    skipped: bool = False   # never holds text of the article
-    doubtful: bool = False  # skipped by its name, unless it turns out to hold the article
-    titled: bool = False    # a first-level heading lies inside
-    marked: bool = False    # a first-level heading, or an article or main element, lies inside
+    index: int = 0
+    depth: int = 0
+    skipped: bool = False     # never holds text of the article
+    in_article: bool = False  # is an article or main element, or lies in one
+    in_title: bool = False
+    doubtful: bool = False    # skipped by its name, unless it turns out to hold the article
+    vague: bool = False       # doubtful only if it holds no heading
+    headed: bool = False      # a heading of any level lies inside
+    titled: bool = False      # a first-level heading lies inside
+    marked: bool = False      # a first-level heading, or an article or main element, lies inside
 
     def above(self):
         element = self
@@ -60,6 +79,14 @@ class Element:
             yield element
             element = element.parent
 
+    def mark(self, *flags: str) -> None:
+        """Set flags here and on all elements around, which have them already from the first that does."""
+        for element in self.above():
+            if all(getattr(element, f) for f in flags):
+                break
+            for f in flags:
+                setattr(element, f, True)
+
 
 @dataclass(eq=False)
 class Line:
@@ -75,6 +102,7 @@ class Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.element = Element("", None)
+        self.elements = [self.element]  # each after the one around it
         self.depth: dict[str, int] = {}
         self.lines = [Line(self.element)]
 
@@ -101,19 +129,24 @@ class Lines(HTMLParser):
         plain = dict(attrs)
         hidden = "hidden" in plain or plain.get("aria-hidden") == "true" or "display:none" in (plain.get("style") or "").replace(" ", "")
         article = tag in ARTICLE and not COMMENT_NAMES.search(names)
-        inside = any(e.tag in ARTICLE for e in self.element.above())
+        around = self.element
         if article:
-            for element in self.element.above():
-                element.marked = True
+            around.mark("marked")
+        clean = PART_NAMES.sub(" ", names)
+        if around.in_article and (tag in TEXT_ELEMENTS or tag == "header"):
+            clean = VAGUE_NAMES.sub(" ", clean)
+        doubtful = not article and tag not in ("html", "body") and bool(clean) and bool(SKIPPED_NAMES.search(clean))
         self.element = Element(
-            tag, self.element,
-            skipped=tag in SKIPPED or hidden or tag == "header" and not inside,
-            doubtful=not article and tag not in ("html", "body") and bool(names) and bool(SKIPPED_NAMES.search(names))
-            and not (inside and tag in ("header", "h1", "h2")),
+            tag, around, len(self.elements), around.depth + 1,
+            skipped=around.skipped or tag in SKIPPED or hidden or tag == "header" and not around.in_article,
+            in_article=around.in_article or tag in ARTICLE, in_title=around.in_title or tag == "h1", doubtful=doubtful,
+            vague=doubtful and around.in_article and not SKIPPED_NAMES.search(VAGUE_NAMES.sub(" ", clean)),
         )
+        self.elements.append(self.element)
         if tag == "h1":
-            for element in self.element.above():
-                element.titled = element.marked = True
+            self.element.mark("titled", "marked")
+        if tag in HEADINGS:
+            self.element.mark("headed")
         self.depth[tag] = self.depth.get(tag, 0) + 1
         self.end_line()
 
@@ -166,72 +199,93 @@ def main_text(html: str | None) -> str:
         return ""
     parser = Lines()
     parser.feed(html)
+    if parser.rawdata.startswith("<!--"):  # a comment that never ends
+        parser.rawdata = ""
     parser.close()
     parser.end_line()
-    lines = [x for x in parser.lines if x.text and not any(e.skipped for e in x.element.above())]
-    clear_doubts(lines)
-    lines = [x for x in lines if not any(e.doubtful for e in x.element.above())]
+    elements = parser.elements
+    lines = clear_doubts(elements, [x for x in parser.lines if x.text and not x.element.skipped])
     if not lines:
         return ""
     ratio = smooth(np.log1p([len(x.text) / max(1, x.tags) for x in lines]))
     limit = content_threshold(ratio)
     content = [x for x, r in zip(lines, ratio) if r > limit] or lines
-    region = article_region(lines, content)
-    return " ".join(x.text for x in lines if region in x.element.above())
+    region = article_region(elements, lines, content)
+    inside = within(elements, lambda e: e is region)
+    return " ".join(x.text for x in lines if inside[x.element.index])
 
 
-def clear_doubts(lines: list[Line]) -> None:
-    """Keep elements around the article that have a name such as "with-sidebar".
+def within(elements: list[Element], test: Callable[[Element], bool]) -> list[bool]:
+    """For each element, whether it or one around it passes the test."""
+    found: list[bool] = []
+    for element in elements:
+        found.append(bool(element.parent and found[element.parent.index]) or test(element))
+    return found
 
-    They hold the first-level heading and most of the text, a ``main`` element, or an ``article``
-    with such a heading or with more text than stands outside of doubtful elements. Teasers are
-    none of these, so a name such as "related" above them stands.
+
+def text_sizes(elements: list[Element], lines: list[Line]) -> list[int]:
+    """Characters of the lines inside each element."""
+    held = [0] * len(elements)
+    for line in lines:
+        held[line.element.index] += len(line.text)
+    for element in reversed(elements[1:]):
+        held[element.parent.index] += held[element.index]
+    return held
+
+
+def clear_doubts(elements: list[Element], lines: list[Line]) -> list[Line]:
+    """The lines outside of elements whose name tells that they are something else.
+
+    Elements around the article may have such a name too, as in "with-sidebar". They hold the
+    first-level heading and most of the text, a ``main`` element, or an ``article`` with such a
+    heading or with more text than stands outside of doubtful elements. Teasers are none of
+    these, so a name such as "related" above them stands.
     """
-    lines = [x for x in lines if not any(e.doubtful and not e.marked for e in x.element.above())]
-    size, total = text_sizes(lines), sum(len(x.text) for x in lines)
-    for element, held in size.items():
-        element.doubtful &= not (element.titled and 2 * held > total)
-    certain = sum(len(x.text) for x in lines if not any(e.doubtful for e in x.element.above()))
-    for element, held in size.items():
-        if element.tag in ARTICLE and not element.doubtful and (element.tag == "main" or element.titled or held > certain):
+    for element in elements:
+        element.doubtful &= not (element.vague and element.headed)
+    gone = within(elements, lambda e: e.doubtful and not e.marked)
+    lines = [x for x in lines if not gone[x.element.index]]
+    held = text_sizes(elements, lines)
+    for element in elements:
+        element.doubtful &= not (element.titled and 2 * held[element.index] > held[0])
+    unsure = within(elements, lambda e: e.doubtful)
+    certain = sum(len(x.text) for x in lines if not unsure[x.element.index])
+    sure = [False] * len(elements)
+    for element in elements:
+        size = held[element.index]
+        if element.tag in ARTICLE and size and not element.doubtful and (element.tag == "main" or element.titled or size > certain):
             for around in element.above():
-                around.doubtful = False
+                if sure[around.index]:
+                    break
+                sure[around.index], around.doubtful = True, False
+    unsure = within(elements, lambda e: e.doubtful)
+    return [x for x in lines if not unsure[x.element.index]]
 
 
-def article_region(lines: list[Line], content: list[Line]) -> Element:
+def article_region(elements: list[Element], lines: list[Line], content: list[Line]) -> Element:
     """The element that holds the whole article: title, lead and all its parts.
 
     If ``article`` and ``main`` elements hold most of the content, it shows which of them it is.
     Else it is the innermost element around all of the content and the first-level headings.
     """
-    titles = [x for x in lines if any(e.tag == "h1" for e in x.element.above())]
-    inside = [x for x in content if any(e.tag in ARTICLE for e in x.element.above())]
+    titles = [x for x in lines if x.element.in_title]
+    inside = [x for x in content if x.element.in_article]
     if 2 * sum(len(x.text) for x in inside) <= sum(len(x.text) for x in content):
-        return innermost(content + titles, 1)
-    region = innermost(inside, 0.8)
+        return innermost(elements, content + titles, 1)
+    region = innermost(elements, inside, 0.8)
     region = [region, *(e for e in region.above() if e.tag in ARTICLE)][-1]
-    titled = text_sizes(titles)
-    return next((e for e in region.above() if e in titled), region)
+    titled = text_sizes(elements, titles)
+    return next((e for e in region.above() if titled[e.index]), region)
 
 
-def innermost(lines: list[Line], share: float) -> Element:
+def innermost(elements: list[Element], lines: list[Line], share: float) -> Element:
     """The innermost element, other than parts of a text, with this share of the lines' characters."""
-    size, least = text_sizes(lines), share * sum(len(x.text) for x in lines)
+    held = text_sizes(elements, lines)
     return max(
-        (e for e, held in size.items() if held >= least and e.tag not in TEXT_ELEMENTS),
-        key=lambda e: sum(1 for _ in e.above()),
+        (e for e in elements if held[e.index] >= share * held[0] and held[e.index] and e.tag not in TEXT_ELEMENTS), key=lambda e: e.depth
     )
 
 
-def text_sizes(lines: list[Line]) -> dict[Element, int]:
-    """Characters of the lines inside each element."""
-    held: dict[Element, int] = {}
-    for line in lines:
-        for element in line.element.above():
-            held[element] = held.get(element, 0) + len(line.text)
-    return held
-
-
 def extract(pages: DataFrame, html: str = "html", keep_html: bool = True) -> DataFrame:
     """Append ``text``, the main text of every whole page, and ``n_chars``, its code points.
 

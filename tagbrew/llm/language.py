@@ -8,7 +8,6 @@ from the start state yields the longest match.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tagbrew.llm.common import map_columns
+from tagbrew.llm.common import map_columns, worker_model
 
 UNKNOWN = "und"
 #: Texts are parsed in pieces of this many symbols, side by side; a piece ends a phrase.
@@ -159,11 +158,6 @@ class CrossParser:
         return langs, scores
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(samples)
-
-
 def identify(docs: DataFrame, samples: dict[str, str], text: str = "text", keep_text: bool = True) -> DataFrame:
     """Append ``lang_pred`` and ``score`` (0 to 1, how far the second best language is behind).
 
@@ -174,7 +168,7 @@ def identify(docs: DataFrame, samples: dict[str, str], text: str = "text", keep_
     frozen = tuple(sorted(samples.items()))
 
     def make():
-        parser = _parser(frozen)
+        parser = worker_model(CrossParser, frozen)
 
         def compute(texts):
             langs, scores = parser.predict(texts)

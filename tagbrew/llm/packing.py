@@ -14,7 +14,6 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 from itertools import accumulate
 from zlib import crc32
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tagbrew.llm.common import byte_characters, parts, replaced
+from tagbrew.llm.common import byte_characters, parts, replaced, worker_model
 
 #: Windows that are filled at once.
 GROUP = 48
@@ -60,17 +59,21 @@ class WordEncoder:
         self.letters = byte_characters()
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, word: str) -> bytes:
-        if word.isalpha() and "\u03a3" not in word and "\u0130" not in word:
-            # letters alone are never split further, so the merges can be applied directly;
-            # the two letters left out change with their neighbours when lower-cased
+    def _letters(self, word: str) -> str | None:
+        """The word as the tokenizer lower-cases it, if only letters come out, which are never split."""
+        if word.isalpha() and "\u03a3" not in word:  # this letter changes with its neighbours
             lower = unicodedata.normalize("NFC", word).lower()
+            return lower if lower.isalpha() else None
+        return None
+
+    def _ids(self, word: str) -> bytes:
+        if (lower := self._letters(word)) is not None:  # the merges can be applied directly
             if (found := self.known.get(lower)) is None:
                 data = "".join([self.letters[b] for b in lower.encode()])
                 found = array("I", [t.id for t in self.tokenizer.model.tokenize(data)]).tobytes()
                 self.known[lower] = found
             return found
-        if word[-1] in ",." and word[:-1].isalpha():
+        if word[-1] in ",." and self._letters(word[:-1]) is not None:
             return self._ids(word[:-1]) + self.known[word[-1]]
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
@@ -93,11 +96,6 @@ class WordEncoder:
             return b"".join([known[w] for w in words])
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
-
-
 def differencing(sizes: np.ndarray, k: int) -> np.ndarray:
     """The window (0 to k - 1) of each piece, with window sums as equal as the method gets them.
 
@@ -199,7 +197,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = worker_model(WordEncoder, tokenizer_json)
         sequence = TaskContext.get().partitionId() << 36
         waiting: list[Piece] = []
         held = 0

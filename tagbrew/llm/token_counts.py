@@ -7,14 +7,13 @@ the ends of pieces carries the best score and the number of pieces on the best p
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tagbrew.llm.common import map_columns
+from tagbrew.llm.common import map_columns, worker_model
 
 BOUNDARY = "▁"
 #: A character without a piece scores this much below the worst piece.
@@ -96,11 +95,6 @@ class PieceCounter:
         return total
 
 
-@lru_cache(maxsize=1)
-def _counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:
-    return PieceCounter(vocabulary)
-
-
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str = "text", keep_text: bool = True) -> DataFrame:
     """Append ``n_tokens``, the number of unigram tokens of every whole text (NULL or empty: 0).
 
@@ -109,7 +103,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], text: str
     frozen = tuple(vocabulary)
 
     def make():
-        counter = _counter(frozen)
+        counter = worker_model(PieceCounter, frozen)
         return lambda texts: [pa.array([counter.text(t) for t in texts], pa.int64())]
 
     return map_columns(docs, [text], make, [T.StructField("n_tokens", T.LongType())], drop=() if keep_text else (text,))

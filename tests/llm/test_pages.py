@@ -3,6 +3,7 @@
 import hashlib
 from html import unescape
 import re
+import time
 
 from tagbrew.llm import html_text, jobs, warc
 from tagbrew.llm.common import read
@@ -37,6 +38,23 @@ PAGES += [
     (f"<div class=with-sidebar><main><p>{LONG}</main></div>", LONG),
     (f"<div><h1>Site</h1></div><div class=with-sidebar><article><p>{LONG}</article><article><p>{LONG}</article></div>", f"Site {LONG} {LONG}"),
 ]
+#: Made-up pages whose article has parts with names that often mean something else, and an open comment.
+PAGES += [
+    (f"<article><div class='post-header'><h1>Title</h1></div><p>{LONG}</article>", f"Title {LONG}"),
+    (f"<article><h1>Title</h1><h3 class='section-header'>Part</h3><p class='search'>{LONG}<p>End</article>", f"Title Part {LONG} End"),
+    (f"<div id=content><div class='post-header'><h1>Title</h1></div><div><p>{LONG}</div></div>", f"Title {LONG}"),
+    (f"<article><h1>T</h1><div class=header><h2>Part</h2></div><p>{LONG}<div class=notice>Closed today</div></article>", f"T Part {LONG}"),
+    (f"<article><h1>T</h1><p>{LONG}</p><div class=comments><h3>Comments</h3><p>{LONG}</div></article>", f"T {LONG}"),
+    (f"<article><h1>T</h1><p>{LONG}</article><!-- never closed <p>{LONG}", f"T {LONG}"),
+]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for tag in ("div", "article", "div class=header"):
+        html = f"<{tag}>" * 40_000 + "<h2>x</h2>y</div>" * 10 + f"<p>{LONG}"
+        start = time.process_time()
+        assert html_text.main_text(html).endswith(LONG) or "header" in tag
+        assert time.process_time() - start < 10
 
 
 def test_made_up_pages(spark):

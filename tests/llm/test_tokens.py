@@ -37,6 +37,20 @@ def test_bpe_equals_the_library_and_decodes(spark, odd_docs, small):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_very_long_white_space_and_odd_capitals():
+    tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    coder = bpe.ChunkEncoder(open(path("byte_bpe_50k.json"), encoding="utf-8").read())
+    space = " " * 1_000_000
+    for text in (
+        space, f"a{space}b", f"a{space}\nb.", "\n \t" * 20_000 + "x", f"one{space} ", "\u00a0" * 30_000 + "é", f"x {space}<|endoftext|>{space} y",
+    ):
+        assert coder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
+    words = packing.WordEncoder(open(path("word_bpe_49k.json"), encoding="utf-8").read())
+    for text in ("the\u0130.", "\u0130stanbul, \u0130.", "\u0391\u03a3. \u03a3\u0391\u03a3,", "\u0958. \u0958a,", "\u01c5. \ufb01,", "\u212b."):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_shared_passages_are_encoded_once():
     coder = bpe.ChunkEncoder(open(path("byte_bpe_50k.json"), encoding="utf-8").read())
     rng = np.random.default_rng(1)
