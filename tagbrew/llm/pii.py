@@ -77,13 +77,23 @@ def term(word: str) -> str:
     return word.strip(_EDGE).lower()
 
 
+def words_near(text: str, at: int, reach: int, before: bool) -> list[str]:
+    """The ``reach`` words that end before, or begin after, a position; looks no further than it must."""
+    width = 16 * reach
+    while True:
+        part = text[max(0, at - width):at] if before else text[at:at + width]
+        words = part.split()
+        if len(words) > reach or len(part) < width:  # the outermost word may be cut, the others are whole
+            return words[-reach:] if before else words[:reach]
+        width *= 4
+
+
 def contexts(text: str, reach: int) -> list[tuple[str, str]]:
-    """For every entity its kind and value, and the terms up to ``reach`` words around it (words
-    of 64 characters on average at most, so that the cost does not depend on the text's length)."""
-    spans, found, width = entities(text), [], 64 * reach
+    """For every entity its kind and value, and the terms up to ``reach`` words around it."""
+    spans, found = entities(text), []
     values = {text[a:b] for a, b, _ in spans}
     for start, end, kind in spans:
-        words = text[max(0, start - width):start].split()[-reach:] + text[end:end + width].split()[:reach]
+        words = words_near(text, start, reach, True) + words_near(text, end, reach, False)
         terms = sorted({term(w) for w in words if w not in values} - {""})
         found.append((f"{kind}:{text[start:end]}", " ".join(terms)))
     return found

@@ -100,8 +100,9 @@ def failures(rules: Rules = Rules()) -> dict[str, Column]:
 def host_rates(judged: DataFrame, host: str) -> DataFrame:
     """Per host: documents, failures and the failure rate shrunk by an empirical beta prior.
 
-    The prior's mean is the rate over all documents, its strength follows from how much the
-    hosts' rates differ (method of moments). Hosts that all fail alike give a strong prior.
+    The prior's mean is the rate over all documents. Its strength follows from how much the
+    hosts' rates differ beyond what chance makes of small hosts (method of moments). Hosts that
+    differ by chance alone give the strongest prior.
     """
     hosts = stored(judged.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count(F.lit(1)).alias("host_docs"), F.sum(F.col("failed").cast("long")).alias("host_failed")
@@ -110,9 +111,11 @@ def host_rates(judged: DataFrame, host: str) -> DataFrame:
     whole = hosts.agg(
         F.coalesce(F.sum("host_failed") / F.sum("host_docs"), F.lit(0.0)).alias("mean"),
         F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("variance"),
+        F.coalesce(F.avg(1 / F.col("host_docs")), F.lit(0.0)).alias("chance"),
     ).first()
     spread = whole["mean"] * (1 - whole["mean"])
-    strength = min(1e6, max(1.0, spread / whole["variance"] - 1)) if whole["variance"] > 0 else 1e6
+    variance = whole["variance"] - spread * whole["chance"]
+    strength = min(1e6, max(1.0, spread / variance - 1)) if variance > 0 else 1e6
     return hosts.withColumn(
         "host_rate", (F.col("host_failed") + strength * whole["mean"]) / (F.col("host_docs") + strength)
     )

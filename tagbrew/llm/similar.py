@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagbrew.llm.common import map_columns, stored
+from tagbrew.llm.common import map_columns, stored, worker_model
 from tagbrew.llm.components import components
 
 SKETCH = 64
@@ -233,21 +233,28 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     words is one shingle; NULL or a text without words has none and links with nothing. Rows
     without id take part but cannot name a component. Repeated rows stay repeated.
     """
+    def set_ids(found):
+        return pa.array([xxhash.xxh64_intdigest(x.tobytes()) - (1 << 63) for x in found], pa.int64())
+
     def sketches():
-        shingles = Shingler(n)
+        shingles = worker_model(Shingler, n)
 
         def compute(texts):
             found = [shingles(t) for t in texts]
             return [
                 pa.array([len(x) for x in found], pa.int64()),
-                pa.array([xxhash.xxh64_intdigest(x.tobytes()) - (1 << 63) for x in found], pa.int64()),
+                set_ids(found),
                 pa.array([x[:SKETCH] for x in found], pa.list_(pa.int64())),
             ]
         return compute
 
     def grams():
-        shingles = Shingler(n)
-        return lambda texts: [pa.array([shingles(t) for t in texts], pa.list_(pa.int64()))]
+        shingles = worker_model(Shingler, n)
+
+        def compute(texts):
+            found = [shingles(t) for t in texts]
+            return [set_ids(found), pa.array(found, pa.list_(pa.int64()))]
+        return compute
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sets = stored(map_columns(rows, ["text"], sketches, [
@@ -261,8 +268,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ids = likely.select("doc_id").distinct()
     texts = rows.join(F.broadcast(ids) if likely.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
     full = stored(
-        map_columns(texts, ["text"], grams, [T.StructField("grams", T.ArrayType(T.LongType()))], drop=("text",))
-        .join(likely, "doc_id").drop("doc_id").dropDuplicates(["set_id"])
+        map_columns(texts, ["text"], grams, [
+            T.StructField("set_id", T.LongType()), T.StructField("grams", T.ArrayType(T.LongType())),
+        ], drop=("text",)).join(likely, ["doc_id", "set_id"]).drop("doc_id").dropDuplicates(["set_id"])
     )
     # a set shares at least this part of itself with a similar one
     full = stored(_with_company(full, "grams", percent / 100))

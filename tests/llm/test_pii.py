@@ -1,5 +1,6 @@
 """Personal data: patterns against plain regular expressions, terms on a made-up corpus."""
 
+import hashlib
 import re
 
 from tagbrew.llm import jobs, pii
@@ -27,6 +28,38 @@ def test_patterns(spark, small):
     assert [TEXTS[4][a:b] for a, b, _ in pii.entities(TEXTS[4])] == ["+1 (415) 555-0100", "+49 30 1234567 89"]
 
 
+def test_words_near_are_whole():
+    text = " ".join(["x" * n for n in (1, 900, 3, 4, 2000, 6, 7)])
+    words = text.split()
+    for k in range(len(words)):
+        at = sum(len(w) + 1 for w in words[:k])
+        for reach in (1, 2, 6, 9):
+            assert pii.words_near(text, at, reach, True) == words[max(0, k - reach):k]
+            assert pii.words_near(text, at, reach, False) == words[k:k + reach]
+
+
+def test_every_kind_of_span_against_plain_expressions(spark, small):
+    """Cards and phones too, and the digests and spans that the job lists."""
+    def plain(text):
+        found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)]
+        found += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(c) for c in m[0] if c.isdigit()][::-1]
+            doubled = sum(digits[::2]) + sum(d * 2 - 9 * (d > 4) for d in digits[1::2])
+            found += [(m.start(), m.end(), "card")] * (12 <= len(digits) <= 19 and doubled % 10 == 0)
+        for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+            found += [(m.start(), m.end(), "phone")] * (9 <= len(re.findall("[0-9]", m[0])) <= 15)
+        return sorted(found, key=lambda s: (s[0], pii.KINDS.index(s[2])))
+
+    texts = {r.doc_id: r.text or "" for r in read(spark, small, "documents", "doc_id", "text").collect()}
+    for row in jobs.find_personal_data(spark, small).collect():
+        spans = plain(texts[row.doc_id])
+        listed = ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [s for s in row.spans.split(",") if s and not s.startswith("term")] == [s for s in listed.split(",") if s]
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(s[2] == k for s in spans) for k in pii.KINDS)
+
+
 def test_revealing_terms_are_removed(spark):
     """A nickname stands only next to one address; a greeting stands next to many."""
     fill = ["red", "blue", "green", "grey", "pink", "black", "white", "brown"]

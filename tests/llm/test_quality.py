@@ -1,5 +1,6 @@
 """Quality measures against a plain Python version; host rates on hand-made hosts."""
 
+import random
 import re
 from collections import Counter
 
@@ -53,6 +54,15 @@ def test_hosts_are_judged_by_shrunken_rates(spark):
     assert out[7000].kept and out[7000].host_rate is None
 
 
+def test_small_hosts_that_differ_by_chance_lose_no_clean_document(spark):
+    """4,000 hosts of five documents each; every document fails with the same chance of a fifth."""
+    rng = random.Random(11)
+    good = " ".join(f"word{i}" for i in range(40))
+    rows = [(k, "too short" if rng.random() < 0.2 else good, f"host{k % 4000}") for k in range(20_000)]
+    out = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert out.where("n_words = 40 AND NOT kept").count() == 0
+
+
 def test_clean_documents_stay(spark, small):
     labels = read(spark, small, "labels", "doc_id", "quality").where("quality = 1")
     kept = jobs.judge_quality(spark, small).where("NOT base_failed").join(labels, "doc_id").select("kept").collect()
