@@ -35,6 +35,11 @@ def parts(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let texts reach the Python workers in batches of a few megabytes, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def map_columns(
     df: DataFrame,
     inputs: Sequence[str],
@@ -48,6 +53,7 @@ def map_columns(
     column) to one Arrow array per field. ``drop`` names columns that are not needed
     afterwards, so they are not sent back from the Python workers.
     """
+    small_batches(df.sparkSession)
     schema = replaced(df.schema, fields, drop)
     kept = [f.name for f in schema.fields[: len(schema.fields) - len(fields)]]
     names = [f.name for f in schema.fields]
@@ -72,6 +78,7 @@ def worker_model(make: Callable[..., object], *args) -> object:
     key = (make, args)
     if key not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[key] = make(*args)
     return _kept[key]
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagbrew.llm.common import stored
+from tagbrew.llm.common import small_batches, stored
 from tagbrew.llm.words import NOT_SPACE, Words, find_words, slices, tally
 
 #: Bytes of context.
@@ -228,6 +228,7 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     false. Repeated rows are learnt from and scored as often as they stand there. Without any
     learning text all symbols are equally likely.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tagbrew.llm.common import byte_characters, parts, replaced, worker_model
+from tagbrew.llm.common import byte_characters, parts, replaced, small_batches, worker_model
 
 #: Windows that are filled at once.
 GROUP = 48
@@ -190,6 +190,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
     ``with_ids``, the ``ids``. Each task packs the rows it reads, so texts are not shuffled;
     repeated rows and ids are packed like any other. The tokenizer must split at white space.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     fields = PIECE_FIELDS + [T.StructField("ids", T.ArrayType(T.LongType()))] * with_ids

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tagbrew.llm.common import stored
+from tagbrew.llm.common import small_batches, stored
 from tagbrew.llm.words import LETTERS_DIGITS, find_words, slices, tally
 
 #: Documents that are indexed together.
@@ -210,6 +210,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     statistics but are not found. Repeated rows are documents of their own. Queries are answered
     in blocks of ``QUERIES``, each with a pass over the postings of their terms.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     kind = queries.schema["item_id"].dataType
     rows = queries.select("item_id", "text").toLocalIterator()
