@@ -13,6 +13,7 @@ the wanted rows, so zero rows appear without joining against a made-up spine.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -510,3 +511,33 @@ def funnel_rates(behavior: DataFrame, purchase: DataFrame, coupon_grant: DataFra
         )
         for i, s in enumerate(FUNNEL_STAGES)
     ]).select(F.col("step").cast("int"), "stage", "members", "percent")
+
+
+# --- all charts ---------------------------------------------------------------------
+
+
+def _points(rows: DataFrame, chart: Column | str, category: str, **series: str) -> DataFrame:
+    """One point per row and series; ``series`` maps each name to the column with its values."""
+    values = F.array(*(F.struct(F.lit(name).alias("series"), F.col(c).cast("double").alias("value")) for name, c in series.items()))
+    chart = F.lit(chart) if isinstance(chart, str) else chart
+    return rows.select(chart.alias("chart"), F.col(category).cast("string").alias("category"), F.inline(values)).select(
+        "chart", "series", "category", "value"
+    )
+
+
+def chart_points(member: DataFrame, purchase: DataFrame, coupon_grant: DataFrame, behavior: DataFrame, as_of) -> DataFrame:
+    """Every point of the dashboard's charts: ``chart`` (its id on the page), ``series``, ``category``, ``value``."""
+    pies = F.create_map(*map(F.lit, ("sex", "user-gender", "channel", "user-channel", "subscription", "user-reg-channel")))
+    week = {"current_count": "current_count", "previous_count": "previous_count"}
+    growth = {c: c for c in ("reg_count", "member_count", "order_count", "gmv")}
+    charts = [
+        _points(growth_series(member, purchase, as_of), "stats", "day", **growth),
+        _points(share_of_total(member), pies[F.col("dimension")], "value", count="count"),
+        _points(engagement_shares(member, purchase, coupon_grant), "user-hot", "engagement", members="members"),
+        _points(week_on_week(member, "create_time", as_of), "user-reg-count", "days_ago", **week),
+        _points(week_on_week(purchase, "create_time", as_of), "user-order-count", "days_ago", **week),
+        _points(coupon_expiry(coupon_grant, as_of, free=True), "new-user-coupon", "days_left", free_count="free_count"),
+        _points(coupon_expiry(coupon_grant, as_of), "user-coupon-invalid", "days_left", coupon_count="coupon_count"),
+        _points(funnel_rates(behavior, purchase, coupon_grant), "funnel", "stage", percent="percent"),
+    ]
+    return reduce(DataFrame.unionAll, charts)

@@ -498,8 +498,8 @@ def delivery_sla(delivery: DataFrame, slow_seconds: int = 1800) -> DataFrame:
     return counted.withColumn("slow_share", share.cast("double"))
 
 
-def coupon_redemption(grants: DataFrame, uses: DataFrame, purchase: DataFrame, before=None) -> DataFrame:
-    """Every coupon grant and whether a completed order used it within the coupon's life.
+def redemptions(grants: DataFrame, uses: DataFrame, purchase: DataFrame, before=None) -> DataFrame:
+    """Every coupon grant with ``redeemed_at``: when the first completed order used it in its life, or NULL.
 
     A grant is a distinct member, coupon and time. Uses are tied to their orders first, so each
     grant meets one row at most. With ``before``, only orders created earlier redeem.
@@ -511,11 +511,16 @@ def coupon_redemption(grants: DataFrame, uses: DataFrame, purchase: DataFrame, b
         uses.where(F.col("coupon_id").isNotNull() & F.col("grant_time").isNotNull()).distinct()
         .join(completed.select("order_id", F.col("create_time").alias("t")).distinct(), "order_id")
         .where((F.col("t") >= F.col("grant_time")) & (F.col("t") < F.col("grant_time") + F.expr(f"INTERVAL '{COUPON_LIFE_DAYS}' DAY")))
-        .select("member_id", "coupon_id", "grant_time", F.lit(True).alias("redeemed")).distinct()
+        .groupBy("member_id", "coupon_id", "grant_time").agg(F.min("t").alias("redeemed_at"))
     )
     given = grants.select("member_id", "coupon_id", F.col("create_time").alias("grant_time")).distinct()
-    return given.join(valid, ["member_id", "coupon_id", "grant_time"], "left").withColumn(
-        "redeemed", F.coalesce("redeemed", F.lit(False))
+    return given.join(valid, ["member_id", "coupon_id", "grant_time"], "left")
+
+
+def coupon_redemption(grants: DataFrame, uses: DataFrame, purchase: DataFrame, before=None) -> DataFrame:
+    """Every coupon grant and whether a completed order used it within the coupon's life (see :func:`redemptions`)."""
+    return redemptions(grants, uses, purchase, before).select(
+        "member_id", "coupon_id", "grant_time", F.col("redeemed_at").isNotNull().alias("redeemed")
     )
 
 

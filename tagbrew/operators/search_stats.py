@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagbrew.sources.search_log import parse_search_log, search_terms, search_users
+from tagbrew.sources.search_log import parse_search_log, search_terms, search_users, timed_searches
 
 
 def term_counts(lines: DataFrame) -> DataFrame:
@@ -79,3 +79,28 @@ def user_activity(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("searches"),
         F.count_distinct("term").alias("distinct_terms"),
     )
+
+
+def next_terms(lines: DataFrame, top: int = 3, pause_minutes: int = 30) -> DataFrame:
+    """Per term, the ``top`` other terms that most users search right after it.
+
+    All lines of a user at one second are one search; the next one is the user's next later
+    second, if at most ``pause_minutes`` away. A user counts once per pair of terms; equal counts go by
+    the next term. A user's seconds are put in order without the terms, so a crawler has at most one
+    row for each second of the day there.
+    """
+    searches = timed_searches(lines)
+    in_order = Window.partitionBy("user_id").orderBy("second")
+    steps = searches.select("user_id", "second").distinct().withColumn("next", F.lead("second").over(in_order)).where(
+        F.col("next") - F.col("second") <= 60 * pause_minutes
+    )
+    later = searches.select("user_id", F.col("second").alias("next"), F.col("term").alias("next_term"))
+    users = (
+        searches.join(steps, ["user_id", "second"]).join(later, ["user_id", "next"]).where("term != next_term")
+        .select("user_id", "term", "next_term").distinct()
+        .groupBy("term", "next_term").agg(F.count(F.lit(1)).alias("users"))
+    )
+    best = Window.partitionBy("term").orderBy(F.desc("users"), "next_term")
+    return users.withColumn("position", F.row_number().over(best)).where(F.col("position") <= top).select(
+        "term", "position", "next_term", "users"
+    )

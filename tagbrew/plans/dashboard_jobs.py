@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagbrew.operators import dashboard as D
 from tagbrew.plans import AS_OF
+from tagbrew.session import job_dir
+from tagbrew.sources.store import publish, read_published
 from tagbrew.sources.tables import ShopTables
 
 
@@ -125,3 +127,11 @@ def funnel_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each funnel stage as a percentage of the first."""
     t = ShopTables(spark, tables_dir)
     return D.funnel_rates(t.behavior, t.order, t.coupon_grant)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute the points of all ten dashboard charts and publish them as one table."""
+    t = ShopTables(spark, tables_dir)
+    target = job_dir(spark, "dashboard", tables_dir)
+    publish(D.chart_points(t.member, t.order, t.coupon_grant, t.behavior, AS_OF), target, key="chart")
+    return read_published(spark, target)

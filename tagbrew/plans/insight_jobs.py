@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagbrew.operators import insights as I
-from tagbrew.operators import recommendations, visits
+from tagbrew.operators import complaints, coupons, recommendations, visits
 from tagbrew.operators.profile import profile_from_tables
 from tagbrew.plans import AS_OF
 from tagbrew.session import shared_dir
@@ -113,3 +113,21 @@ def commodity_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame
     """Three products for each buyer that it never bought, by how often they share an order with its goods."""
     t = ShopTables(spark, tables_dir)
     return recommendations.commodity_recommendations(t.order, t.order_item)
+
+
+def campaign_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the members that each coupon campaign reached went on to buy more often than the others."""
+    t = ShopTables(spark, tables_dir)
+    return coupons.campaign_uplift(t.member, t.order, t.coupon_grant)
+
+
+def open_coupons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and face value of the coupons that members could still use at the end of each day."""
+    t = ShopTables(spark, tables_dir)
+    return coupons.open_coupons_daily(t.coupon, t.coupon_grant, t["order_coupon"], t.order, AS_OF)
+
+
+def complaints_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of each product, and how many of them were damaged, incomplete, wrong or complained about."""
+    t = ShopTables(spark, tables_dir)
+    return complaints.complaints_by_product(t.order, t.order_item, t.feedback, t["feedback_time"])

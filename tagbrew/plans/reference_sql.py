@@ -760,6 +760,147 @@ GROUP BY m.id, m.phone
 """
 
 
+CAMPAIGN_UPLIFT_SQL = """
+WITH campaigns AS (
+  SELECT DISTINCT coupon_id, CAST(create_time AS DATE) AS day FROM coupon_member
+  WHERE coupon_id IS NOT NULL AND coupon_id <> 1 AND coupon_channel = 2),
+grants AS (
+  SELECT DISTINCT coupon_id, CAST(create_time AS DATE) AS day, member_id, true AS got FROM coupon_member WHERE coupon_channel = 2),
+order_days AS (SELECT DISTINCT member_id, CAST(create_time AS DATE) AS bought FROM shop_order WHERE order_status = 2),
+buyers AS (
+  SELECT DISTINCT c.day, o.member_id, true AS buys FROM (SELECT DISTINCT day FROM campaigns) c
+  JOIN order_days o ON o.bought BETWEEN c.day + 1 AND c.day + 7),
+compared AS (
+  SELECT c.coupon_id, c.day, m.id, coalesce(g.got, false) AS got, coalesce(b.buys, false) AS buys
+  FROM campaigns c LEFT JOIN shop_member m ON m.create_time IS NULL OR m.create_time < c.day
+  LEFT JOIN grants g ON g.coupon_id = c.coupon_id AND g.day = c.day AND g.member_id = m.id
+  LEFT JOIN buyers b ON b.day = c.day AND b.member_id = m.id),
+counts AS (
+  SELECT coupon_id, day, count(id) FILTER (WHERE got) AS reached, count(id) FILTER (WHERE got AND buys) AS reached_buyers,
+         count(id) FILTER (WHERE NOT got) AS others, count(id) FILTER (WHERE NOT got AND buys) AS other_buyers
+  FROM compared GROUP BY coupon_id, day)
+SELECT *, CASE WHEN reached > 0 AND others > 0 THEN reached_buyers / reached - other_buyers / others END AS uplift FROM counts
+"""
+
+
+OPEN_COUPONS_DAILY_SQL = """
+WITH g AS (
+  SELECT member_id, coupon_id, CAST(create_time AS DATE) AS granted, (
+    SELECT CAST(min(o.create_time) AS DATE) FROM order_coupon u JOIN shop_order o ON o.order_id = u.order_id AND o.order_status = 2
+    WHERE u.member_id = d.member_id AND u.coupon_id = d.coupon_id AND u.grant_time = d.create_time
+      AND o.create_time >= u.grant_time AND o.create_time < u.grant_time + INTERVAL 8 DAY) AS redeemed
+  FROM (SELECT DISTINCT member_id, coupon_id, create_time FROM coupon_member) d),
+days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM (SELECT unnest(generate_series(min(granted), DATE '2019-11-29', INTERVAL 1 DAY)) AS d FROM g))
+SELECT day,
+  (SELECT count(*) FROM g WHERE granted = day) AS granted,
+  (SELECT count(*) FROM g WHERE redeemed = day) AS redeemed,
+  (SELECT count(*) FROM g WHERE redeemed IS NULL AND granted + 8 = day) AS expired,
+  (SELECT count(*) FROM g WHERE granted <= day AND coalesce(redeemed, granted + 8) > day) AS open_coupons,
+  (SELECT CAST(coalesce(sum(c.coupon_price), 0) AS DECIMAL(28,2)) FROM g JOIN coupon c ON c.id = g.coupon_id
+   WHERE granted <= day AND coalesce(redeemed, granted + 8) > day) AS open_value
+FROM days
+"""
+
+
+COMPLAINTS_BY_PRODUCT_SQL = """
+WITH orders AS (SELECT DISTINCT order_id, member_id, create_time FROM shop_order WHERE order_status = 2),
+about AS (
+  SELECT f.feedback_type, (
+    SELECT o.order_id FROM orders o WHERE o.member_id = f.member_id AND o.create_time <= t.create_time
+    ORDER BY o.create_time DESC, o.order_id DESC LIMIT 1) AS order_id
+  FROM feedback f JOIN feedback_time t ON t.feedback_id = f.id),
+lines AS (
+  SELECT DISTINCT order_id, commodity_id FROM order_commodity
+  WHERE commodity_id IS NOT NULL AND order_id IN (SELECT order_id FROM orders))
+SELECT l.commodity_id, count(DISTINCT l.order_id) AS orders,
+  count(DISTINCT l.order_id) FILTER (WHERE a.feedback_type = 1) AS damaged,
+  count(DISTINCT l.order_id) FILTER (WHERE a.feedback_type = 2) AS missing_item,
+  count(DISTINCT l.order_id) FILTER (WHERE a.feedback_type = 3) AS wrong_item,
+  count(DISTINCT l.order_id) FILTER (WHERE a.feedback_type = 4) AS complaint,
+  count(DISTINCT a.order_id) AS any_feedback, count(DISTINCT a.order_id) / count(DISTINCT l.order_id) AS rate
+FROM lines l LEFT JOIN about a ON a.order_id = l.order_id GROUP BY l.commodity_id
+"""
+
+
+LOOKALIKE_AUDIENCE_SQL = f"""
+WITH tags AS ({PRESET_TAG_MEMBERS_SQL}),
+seed AS (SELECT member_id FROM ({FUNNEL_MEMBERS_SQL}) WHERE stage = 'charge_coupon' AND member_id IN (SELECT id FROM shop_member)),
+weights AS (
+  SELECT tag_group, tag, (SELECT count(*) FROM shop_member) * count(*) FILTER (WHERE member_id IN (SELECT member_id FROM seed))
+    - (SELECT count(*) FROM seed) * count(*) AS weight
+  FROM tags GROUP BY tag_group, tag),
+scores AS (SELECT member_id, sum(weight) AS score FROM tags JOIN weights USING (tag_group, tag) GROUP BY member_id)
+SELECT m.id AS member_id, nullif(m.phone, 'null') AS phone, CAST(coalesce(s.score, 0) AS BIGINT) AS score,
+  CAST(row_number() OVER (ORDER BY coalesce(s.score, 0) DESC, m.id) AS INTEGER) AS position
+FROM shop_member m LEFT JOIN scores s ON s.member_id = m.id
+WHERE m.id NOT IN (SELECT member_id FROM seed) AND (SELECT count(*) FROM seed) > 0
+ORDER BY position LIMIT 1000
+"""
+
+
+LINKED_ACCOUNTS_SQL = r"""
+WITH RECURSIVE contacts AS (
+  SELECT id, 'p' || regexp_replace(regexp_replace(phone, '^\s*\+86', ''), '[^0-9]', '', 'g') AS contact
+  FROM shop_member WHERE regexp_matches(regexp_replace(phone, '^\s*\+86', ''), '[0-9]')
+  UNION ALL
+  SELECT id, 'o' || mp_open_id FROM shop_member WHERE trim(mp_open_id) NOT IN ('', 'null')),
+links AS (SELECT DISTINCT a.id AS a, b.id AS b FROM contacts a JOIN contacts b ON a.contact = b.contact AND a.id <> b.id),
+reach AS (
+  SELECT id AS member_id, id AS other FROM shop_member
+  UNION
+  SELECT r.member_id, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT member_id, min(other) AS person_id, count(*) AS accounts FROM reach GROUP BY member_id
+"""
+
+
+SEARCH_NEXT_TERMS_SQL = r"""
+WITH fields AS (SELECT string_split(value, chr(9)) AS f FROM search_log),
+searches AS (
+  SELECT DISTINCT f[2] AS user_id, CAST(f[1] AS TIME) AS t, f[3] AS term FROM fields
+  WHERE len(f) >= 3 AND regexp_full_match(f[1], '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+steps AS (
+  SELECT user_id, t, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS next_t
+  FROM (SELECT DISTINCT user_id, t FROM searches)),
+pairs AS (
+  SELECT a.term, b.term AS next_term, count(DISTINCT a.user_id) AS users
+  FROM searches a JOIN steps s ON s.user_id = a.user_id AND s.t = a.t
+  JOIN searches b ON b.user_id = s.user_id AND b.t = s.next_t
+  WHERE a.term <> b.term AND date_diff('second', s.t, s.next_t) <= 1800
+  GROUP BY a.term, b.term)
+SELECT term, CAST(position AS INTEGER) AS position, next_term, users
+FROM (SELECT *, row_number() OVER (PARTITION BY term ORDER BY users DESC, next_term) AS position FROM pairs)
+WHERE position <= 3
+"""
+
+
+ENGAGEMENT_SHARES_SQL = f"""
+WITH heat AS (UNPIVOT ({MEMBER_HEAT_SQL}) ON reg, order_once, coupon, order_again, complete INTO NAME engagement VALUE members)
+SELECT engagement, members, 100.0 * members / nullif((SELECT sum(members) FROM heat), 0) AS percent FROM heat
+"""
+
+
+def _chart(chart: str, query: str, category: str, *series: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{chart}' AS chart, '{s}' AS series, CAST({category} AS VARCHAR) AS category, CAST({s} AS DOUBLE) AS value FROM ({query})"
+        for s in series
+    )
+
+
+DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join([
+    _chart("stats", GROWTH_SERIES_SQL, "day", "reg_count", "member_count", "order_count", "gmv"),
+    *(_chart(chart, f"SELECT * FROM ({DEMOGRAPHIC_SHARES_SQL}) WHERE dimension = '{dimension}'", "value", "count")
+      for chart, dimension in (("user-gender", "sex"), ("user-channel", "channel"), ("user-reg-channel", "subscription"))),
+    _chart("user-hot", ENGAGEMENT_SHARES_SQL, "engagement", "members"),
+    _chart("user-reg-count", WEEK_ON_WEEK_REGISTRATIONS_SQL, "days_ago", "current_count", "previous_count"),
+    _chart("user-order-count", WEEK_ON_WEEK_ORDERS_SQL, "days_ago", "current_count", "previous_count"),
+    _chart("new-user-coupon", FREE_COUPON_EXPIRY_SQL, "days_left", "free_count"),
+    _chart("user-coupon-invalid", COUPON_EXPIRY_SQL, "days_left", "coupon_count"),
+    _chart("funnel", FUNNEL_RATES_SQL, "stage", "percent"),
+])
+
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {

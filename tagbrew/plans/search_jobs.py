@@ -51,3 +51,8 @@ def search_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms making up at least 1% of searches, with estimated counts."""
     return S.heavy_terms(_lines(spark, tables_dir), share=0.01)
+
+
+def search_next_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every term, the three that most users search right after it."""
+    return S.next_terms(_lines(spark, tables_dir))

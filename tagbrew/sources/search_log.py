@@ -67,3 +67,15 @@ def search_users(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.select(F.get(fields, 1).alias("user_id"), F.get(fields, 2).alias("term")).where(
         F.col("user_id").isNotNull()
     )
+
+
+def timed_searches(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """``user_id``, ``second`` of the day and ``term`` of each line that has all three; repeated lines count once."""
+    fields = _fields(F.col(value_col))
+    time = F.get(fields, 0)
+    valid = time.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    hours, minutes, seconds = (F.substring(time, start, 2).try_cast("int") for start in (1, 4, 7))
+    return lines.select(
+        F.get(fields, 1).alias("user_id"), F.when(valid, hours * 3600 + minutes * 60 + seconds).alias("second"),
+        F.get(fields, 2).alias("term"),
+    ).where(F.col("second").isNotNull() & F.col("term").isNotNull()).distinct()

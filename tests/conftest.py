@@ -18,7 +18,7 @@ import tagbrew.plans
 
 SHOP_TABLES = (
     "shop_member", "shop_order", "order_commodity", "coupon", "coupon_member",
-    "delivery", "feedback", "order_coupon", "behavior", "search_log", "user_doc",
+    "delivery", "feedback", "feedback_time", "order_coupon", "behavior", "search_log", "user_doc",
 )
 
 
