@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagbrew.functions.graph import components
 from tagbrew.llm.common import map_columns, stored, worker_model
-from tagbrew.llm.components import components
 
 SKETCH = 64
 #: Of a sketch's hashes, the share that a similar set has at least. At the similarity of 0.75 it
@@ -302,7 +302,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     pairs = keys.join(open_groups, "hash").join(full, "set_id").withColumn("own", own).select(
         "hash", "set_id", "root", "grams", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    second = components(_joined(pairs, ["hash", "low", "high"], percent, between=True).toDF("a", "b"))
+    second = components(_joined(pairs, ["hash", "low", "high"], percent, between=True).toDF("a", "b"), keep=stored)
 
     final = stored(
         first.withColumnRenamed("root", "middle").join(second.select(F.col("node").alias("middle"), "root"), "middle", "left")
