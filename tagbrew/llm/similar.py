@@ -1,13 +1,13 @@
-"""Near-duplicate documents: an exact Jaccard join of word n-gram sets with prefix trees.
+"""Near-duplicate documents: an exact Jaccard join of word n-gram sets that share a hash.
 
 1. Each document becomes the set of its n-grams as 64-bit hashes, ordered by hash. Documents
    with equal sets are one from here on.
 2. The ``SKETCH`` smallest hashes of each set are counted over all sets. Sets as similar as the
    threshold share most of these, so a set with too few hashes known from others has no link.
    What is left is counted in full: a set shares three quarters of itself with a similar one.
-3. The remaining sets are joined in groups that share a hash. A group's sets lie in a trie, in
-   the global order; a set walks down the tree, shares the overlap counted so far between all
-   sets below, and leaves a subtree when the remaining lengths cannot reach the threshold.
+3. The remaining sets are joined in groups that share a hash. Within a group, the same count
+   drops the sets that have little more in common than this hash, such as a licence line; only
+   the others are compared, each pair in the group of the smallest hash that it shares.
 
 Only links between different components are looked for, so a large group of near copies costs
 about one comparison for each member. The first join groups by the smallest known hash, which
@@ -16,8 +16,6 @@ connects most copies; the second covers every hash by which a link could still b
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -86,121 +84,75 @@ class Shingler:
         return np.unique(grams.view(np.int64))
 
 
-@dataclass(eq=False)
-class Node:
-    """A run of hashes that all sets below share; ``ends`` are the sets that end with it."""
-
-    run: np.ndarray
-    depth: int  # hashes from the root to the end of the run
-    smallest: int
-    largest: int
-    children: dict[int, Node] = field(default_factory=dict)
-    ends: list[int] = field(default_factory=list)
-    whole: int | None = None  # a set below, once all sets below are in one component
-
-
-class TrieJoin:
-    """Adds ordered sets one by one, linking each to similar ones of other components."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.root = Node(np.zeros(0, np.int64), 0, 1 << 60, 0)
-        self.sizes: list[int] = []
-        self.parent: list[int] = []
-        self.links: list[tuple[int, int]] = []
-        self.of: dict[int, int] = {}
-
-    def find(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def needed(self, x: int, y: int) -> int:
-        """Overlap from which sets of these sizes are similar."""
-        return -(-self.percent * (x + y) // (100 + self.percent))
-
-    def add(self, items: np.ndarray, component: int) -> None:
-        """``component`` tells which sets are known to be connected."""
-        me = len(self.sizes)
-        self.sizes.append(len(items))
-        self.parent.append(self.of.setdefault(component, me))
-        self._probe(items, me)
-        self._insert(items, me)
-
-    def _probe(self, items: np.ndarray, me: int) -> None:
-        size = len(items)
-        stack = [(self.root, 0, False)]
-        while stack:
-            node, overlap, done = stack.pop()
-            if done:  # all below have been seen: are they one component by now?
-                below = {self.find(i) for i in node.ends} | {
-                    -1 if c.whole is None else self.find(c.whole) for c in node.children.values()
-                }
-                if len(below) == 1 and -1 not in below:
-                    node.whole = below.pop()
-                continue
-            if node.whole is not None and self.find(node.whole) == self.find(me):
-                continue
-            left = size
-            if len(node.run):
-                at = items.searchsorted(node.run)
-                overlap += int((items[np.minimum(at, size - 1)] == node.run).sum())
-                left = size - int(at[-1])
-            if overlap + min(left, node.largest - node.depth) < self.needed(size, node.smallest):
-                continue
-            for other in node.ends:
-                if overlap >= self.needed(size, self.sizes[other]) and self.find(other) != self.find(me):
-                    self.links.append((me, other))
-                    self.parent[self.find(me)] = self.find(other)
-            if node.whole is None:
-                stack.append((node, 0, True))
-            stack += [(child, overlap, False) for child in node.children.values()]
-
-    def _insert(self, items: np.ndarray, me: int) -> None:
-        node, size = self.root, len(items)
-        while True:
-            node.smallest, node.largest = min(node.smallest, size), max(node.largest, size)
-            if node.whole is not None and self.find(node.whole) != self.find(me):
-                node.whole = None
-            if node.depth == size:
-                node.ends.append(me)
-                return
-            rest = items[node.depth:]
-            child = node.children.get(int(rest[0]))
-            if child is None:
-                node.children[int(rest[0])] = Node(rest, size, size, size, ends=[me], whole=me)
-                return
-            n = min(len(rest), len(child.run))
-            differ = np.flatnonzero(rest[:n] != child.run[:n])
-            common = int(differ[0]) if len(differ) else n
-            if common < len(child.run):  # split the run where the sets part
-                upper = Node(child.run[:common], node.depth + common, child.smallest, child.largest, whole=child.whole)
-                child.run = child.run[common:]
-                upper.children[int(child.run[0])] = child
-                node.children[int(rest[0])] = child = upper
-            node = child
-
-
-def _joined(cells: DataFrame, key: list[str], percent: int, between: bool) -> DataFrame:
-    """Join the sets of each cell, given as ``set_id``, ``root`` (equal: connected) and ``grams``.
-
-    Returns ``node``-``root``: with ``between`` the links found between different roots, else
-    the smallest set of its component for every other set.
+def connected(grams: pa.ListArray, roots: np.ndarray, key: int, percent: int, complete: bool) -> dict[int, int]:
+    """Join the sets ``grams``, which all hold the hash ``key``; those of equal ``roots`` are connected already.
+
+    Returns the smallest root of its component for every root that has links to a smaller one.
+    Pairs that share a hash below ``key`` are left to the join of that hash. Unless
+    ``complete``, so are links between two sets that both have another link.
+    """
+    names, label = np.unique(roots, return_inverse=True)
+    sizes = grams.value_lengths().to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    hashes, items = np.unique(grams.take(pa.array(order)).flatten().to_numpy(), return_inverse=True)
+    sizes, label = sizes[order], label[order]
+    of = np.repeat(np.arange(len(sizes)), sizes)
+
+    # only hashes found under several roots count, and a set with too few of them has no link
+    before = np.inf
+    while 0 < len(sizes) < 0.9 * before:
+        one, several = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        one[items] = label[of]
+        several[items[one[items] != label[of]]] = True
+        inside = several[items]
+        shared = np.bincount(of[inside], minlength=len(sizes))
+        likely = 100 * shared >= percent * sizes
+        inside &= likely[of]
+        items, of, before = items[inside], (np.cumsum(likely) - 1)[of[inside]], len(sizes)
+        sizes, label, shared = sizes[likely], label[likely], shared[likely]
+    if not len(sizes):
+        return {}
+
+    starts = np.cumsum(shared) - shared
+    below = items < hashes.searchsorted(key)
+    below_items, below_of = items[below], of[below]
+    marked, root, now = np.zeros(len(hashes), bool), np.arange(len(names)), label.copy()
+    largest = np.bincount(label).argmax()
+    for me in np.argsort(-shared / sizes, kind="stable"):
+        if label[me] == largest if complete else now[me] != label[me]:
+            continue
+        # sizes that a similar set can have, given how much of this one is shared at all
+        size, most = sizes[me], shared[me] * (100 + percent) // percent - sizes[me]
+        low, high = sizes.searchsorted([-(-size * percent // 100), most + 1])
+        needed = -(-percent * (size + sizes[low:high]) // (100 + percent))
+        others = low + np.flatnonzero((shared[low:high] >= needed) & (now[low:high] != now[me]))
+        if not len(others):
+            continue
+        mine = items[starts[me]: starts[me] + shared[me]]
+        marked[mine] = True
+        met = np.zeros(len(sizes), bool)
+        met[below_of[marked[below_items]]] = True
+        others = others[~met[others]]
+        if len(others):
+            ends = np.cumsum(shared[others])
+            at = np.arange(ends[-1]) + np.repeat(starts[others] - ends + shared[others], shared[others])
+            overlap = np.add.reduceat(marked[items[at]], ends - shared[others], dtype=np.int64)
+            similar = now[others[overlap >= needed[others - low]]]
+            if len(similar):
+                merged = np.append(similar, now[me])
+                now[np.isin(now, merged)] = root[np.isin(root, merged)] = merged.min()
+        marked[mine] = False
+    return {int(names[i]): int(names[j]) for i, j in enumerate(root) if i != j}
+
+
+def _joined(cells: DataFrame, key: list[str], percent: int, complete: bool) -> DataFrame:
+    """Join the sets of each cell, given as ``hash``, ``root`` (equal: connected) and ``grams``.
+
+    Returns ``node``-``root``: each root with links to a smaller one, and the smallest of its component.
     """
     def join(cell: pa.Table) -> pa.Table:
-        trie, ids, roots = TrieJoin(percent), cell["set_id"].to_pylist(), cell["root"].to_pylist()
-        for grams, root in zip(cell["grams"], roots):
-            trie.add(grams.values.to_numpy(), root)
-        if between:
-            found = [(roots[i], roots[j]) for i, j in trie.links]
-        else:
-            least: dict[int, int] = {}
-            for i, set_id in enumerate(ids):
-                top = trie.find(i)
-                least[top] = min(set_id, least.get(top, set_id))
-            found = [(x, least[trie.find(i)]) for i, x in enumerate(ids) if x != least[trie.find(i)]]
-        return pa.table({k: pa.array([x[i] for x in found], pa.int64()) for i, k in enumerate(("node", "root"))})
+        found = connected(cell["grams"].combine_chunks(), cell["root"].to_numpy(), cell["hash"][0].as_py(), percent, complete)
+        return pa.table({"node": pa.array(list(found), pa.int64()), "root": pa.array(list(found.values()), pa.int64())})
 
     return cells.groupBy(*key).applyInArrow(join, "node long, root long")
 
@@ -288,7 +240,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         F.explode(F.when(F.col("set_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))).alias("part"),
     )
     # the shared smallest set names its component in every part
-    first = stored(_joined(cells, ["hash", "part"], percent, between=False))
+    first = stored(_joined(cells, ["hash", "part"], percent, complete=False))
 
     # second join: every hash by which sets of different components could still be linked
     keys = (
@@ -296,13 +248,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         .join(first.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("hash", "set_id", "size", F.coalesce("root", "set_id").alias("root"))
     )
+    # (one is enough of those that the same sets hold)
     open_groups = keys.groupBy("hash").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.sum("size") / CELL).cast("int").alias("parts")
-    ).where("low != high").select("hash", "parts")
+        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.sum("size") / CELL).cast("int").alias("parts"),
+        F.count(F.lit(1)).alias("n"), F.bit_xor("set_id").alias("members"),
+    ).where("low != high").groupBy("members", "n", "parts").agg(F.min("hash").alias("hash")).select("hash", "parts")
     pairs = keys.join(open_groups, "hash").join(full, "set_id").withColumn("own", own).select(
         "hash", "set_id", "root", "grams", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    second = components(_joined(pairs, ["hash", "low", "high"], percent, between=True).toDF("a", "b"), keep=stored)
+    second = components(_joined(pairs, ["hash", "low", "high"], percent, complete=True).toDF("a", "b"), keep=stored)
 
     final = stored(
         first.withColumnRenamed("root", "middle").join(second.select(F.col("node").alias("middle"), "root"), "middle", "left")

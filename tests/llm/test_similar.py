@@ -1,6 +1,7 @@
 """The near-duplicate join against all pairs compared by brute force."""
 
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -55,6 +56,16 @@ def test_chains_short_texts_and_large_groups(spark, monkeypatch, cell):
     assert found(docs) == expected(rows)
 
 
+def test_a_line_in_thousands_of_unlike_texts_costs_little(spark):
+    """Pairs of near copies, of which all share one line: comparing all texts with that line takes minutes."""
+    line = "all rights reserved by us"
+    rows = [(2 * k + c, " ".join([line, *(f"w{k}_{i}" for i in range(14)), f"end{c}"])) for k in range(6000) for c in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    start = time.monotonic()
+    assert found(docs) == [(d, 16, d - d % 2) for d, _ in rows]
+    assert time.monotonic() - start < 90
+
+
 def test_odd_rows(spark, odd_docs):
     assert len(found(odd_docs)) == odd_docs.count()
     assert found(odd_docs.limit(0)) == []
