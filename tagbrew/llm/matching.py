@@ -8,6 +8,9 @@ The counts cover all learning texts and grow with them, so no worker holds the w
 Documents are dealt into blocks of bounded size. Each block asks for the n-grams and words that
 it holds; the trie answers in parts, one for each pair of nearest bytes; the answers are joined
 back to the block, where every position looks up its code length.
+
+Texts stream through the workers in small batches. A worker keeps the distinct n-grams and words
+of one block, never the block's texts.
 """
 
 from __future__ import annotations
@@ -29,8 +32,12 @@ ORDER = 5
 BLOCK = 32 << 20
 #: Ends every text; no byte of UTF-8 has this value.
 END = 255
+#: Bytes of text whose n-grams are listed at once (one longer text by itself).
+SLICE = 1 << 18
 #: N-grams that the trie handles at once, at least.
-BATCH = 1 << 20
+BATCH = 1 << 17
+#: Rows that leave a worker at once, at most.
+ROWS = 1 << 16
 _SYMBOL, _WORD = np.uint64(8 * ORDER), np.uint64(1 << 63)
 #: Stands for the end of a text among the words.
 END_TOKEN = np.uint64((1 << 64) - 1)
@@ -73,26 +80,36 @@ def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return grams(stream), begin - ORDER, stop - ORDER, words.hashes() | _WORD, words
 
 
-def _census(block: pa.Table) -> pa.Table:
+def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with the sums of their counts; the keys of each part are distinct and in order."""
+    keys, _ = tally(np.concatenate([some for some, _ in found]))
+    n = np.zeros(len(keys), np.int64)
+    for some, times in found:
+        n[np.searchsorted(keys, some)] += times
+    return keys, n
+
+
+def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams and words of a block, each with its count in the learning texts."""
-    keys, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    waiting = 0
-    for learn in (True, False):
-        texts = block["text"].filter(pc.equal(block["learn"], learn))
-        for _, part in slices(texts):
-            symbols, _, stop, words, _ = _keys(part)
-            real = np.ones(len(symbols), bool)
-            for k in range(ORDER - 1):  # the symbols between two texts
-                real[stop[:-1] + k] = False
-            for some, times in (tally(symbols[real]), tally(words), (np.array([END_TOKEN]), np.array([len(part)]))):
-                found.append((some, times if learn else np.zeros(len(some), np.int64)))
-                waiting += len(some)
-            if waiting > len(keys):
-                keys, n = tally(*map(np.concatenate, zip((keys, n), *found)))
-                found, waiting = [], 0
-    keys, n = tally(*map(np.concatenate, zip((keys, n), *found)))
-    return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys.view(np.int64), "n": n})
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    waiting, block = 0, None
+    for batch in batches:
+        block = batch["block"][0].as_py()
+        for learn in (True, False):
+            for _, part in slices(batch["text"].filter(pc.equal(batch["learn"], learn)), SLICE):
+                symbols, _, stop, words, _ = _keys(part)
+                real = np.ones(len(symbols), bool)
+                for k in range(ORDER - 1):  # the symbols between two texts
+                    real[stop[:-1] + k] = False
+                for some, times in (tally(symbols[real]), tally(words), (np.array([END_TOKEN]), np.array([len(part)]))):
+                    found.append((some, times if learn else np.zeros(len(some), np.int64)))
+                    waiting += len(some)
+                if waiting > max(len(found[0][0]), ROWS):
+                    found, waiting = [_merged(found)], 0
+    keys, n = _merged(found)
+    for at in range(0, len(keys), ROWS):
+        some = keys[at:at + ROWS].view(np.int64)
+        yield pa.record_batch({"block": np.full(len(some), block), "key": some, "n": n[at:at + ROWS]})
 
 
 class ContextTrie:
@@ -194,24 +211,39 @@ class Lookup:
         return self.values[at]
 
 
-def _scored(texts: pa.ChunkedArray, keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per slice of texts: words, known tokens, sum of the tokens' log10(count + 1), and the model's score."""
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    cut = int(np.searchsorted(keys, _WORD))
-    code_length, count_of = Lookup(keys[:cut], values[:cut]), Lookup(keys[cut:], values[cut:])
-    end_count = values[-1]  # the end of text has the largest key
-    for _, part in slices(texts):
-        symbols, begin, stop, word_keys, words = _keys(part)
-        lengths = np.append(code_length(symbols), 0.0)
-        score = np.add.reduceat(lengths, np.stack([begin, stop], axis=1).ravel())[::2]
-        count = count_of(word_keys)
-        yield (
-            np.bincount(words.text, minlength=words.n_texts),
-            np.bincount(words.text, count > 0, words.n_texts).astype(np.int64) + int(end_count > 0),
-            np.bincount(words.text, np.log10(count + 1), words.n_texts) + np.log10(end_count + 1),
-            score,
-        )
+class BlockValues:
+    """What the trie and the word counts answered to one block, to score the block's texts with."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        cut = int(np.searchsorted(keys, _WORD))
+        self.code_length, self.count_of = Lookup(keys[:cut], values[:cut]), Lookup(keys[cut:], values[cut:])
+        self.end_count = values[-1]  # the end of text has the largest key
+
+    def scored(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per slice of texts: words, known tokens, sum of the tokens' log10(count + 1), and the model's score."""
+        for _, part in slices(texts, SLICE):
+            symbols, begin, stop, word_keys, words = _keys(part)
+            lengths = np.append(self.code_length(symbols), 0.0)
+            score = np.add.reduceat(lengths, np.stack([begin, stop], axis=1).ravel())[::2]
+            count = self.count_of(word_keys)
+            yield (
+                np.bincount(words.text, minlength=words.n_texts),
+                np.bincount(words.text, count > 0, words.n_texts).astype(np.int64) + int(self.end_count > 0),
+                np.bincount(words.text, np.log10(count + 1), words.n_texts) + np.log10(self.end_count + 1),
+                score,
+            )
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut where ``column`` changes, each piece with its value there."""
+    for batch in batches:
+        value = batch[column].to_numpy()
+        edges = [0, *(np.flatnonzero(value[1:] != value[:-1]) + 1), len(value)]
+        for start, stop in zip(edges, edges[1:]):
+            if start < stop:
+                yield int(value[start]), batch.slice(start, stop - start)
 
 
 def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,23 +268,42 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     blocks = 1 + size // BLOCK
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
-    asked = stored(rows.groupBy("block").applyInArrow(_census, "block long, key long, n long"))
+    tasks = 4 * blocks  # so few tasks get more than one block
+    asked = stored(rows.repartition(tasks, "block").groupBy("block").applyInArrow(_census, "block long, key long, n long"))
     counts = stored(asked.groupBy("key").agg(F.sum("n").alias("n")))
     tokens = counts.where("key < 0")
     n_train, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     values = stored(_trie(counts.where("key >= 0")).unionAll(tokens.select("key", F.col("n").cast("double"))))
-    answers = asked.select("block", "key").join(values, "key").select("block", "key", "value")
 
-    def compute(block: pa.Table, found: pa.Table) -> pa.Table:
-        keys, value = found["key"].to_numpy().view(np.uint64), found["value"].to_numpy()
-        n_words, known, logs, total = map(np.concatenate, zip(*_scored(block["text"], keys, value)))
-        return pa.table({
-            "doc_id": block["doc_id"], "learnt": block["learn"], "n_tokens": n_words + 1, "n_known": known,
-            "train_tokens": np.full(len(n_words), n_train),
-            "base_score": logs - (n_words + 1) * np.log10(n_train + distinct + 1), "score": total,
-        })
+    # each block's answers stand before its texts
+    place = F.shiftleft("block", 1)
+    texts = rows.select((place + 1).alias("place"), F.lit(0).cast("long").alias("key"), F.lit(0.0).alias("value"),
+                        F.struct("doc_id", "text", "learn").alias("doc"))
+    answers = asked.select("block", "key").join(values, "key").select(
+        place.alias("place"), "key", "value", F.lit(None).cast(texts.schema["doc"].dataType).alias("doc")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values, block = [], [], None
+        for place, piece in _runs(batches, "place"):
+            if place % 2 == 0:
+                block = None
+                keys.append(piece["key"].to_numpy().copy())
+                values.append(piece["value"].to_numpy().copy())
+                continue
+            if block is None:
+                block = BlockValues(np.concatenate(keys).view(np.uint64), np.concatenate(values))
+                keys, values = [], []
+            doc_id, text, learn = piece["doc"].flatten()
+            n_words, known, logs, total = map(np.concatenate, zip(*block.scored(text)))
+            yield pa.record_batch({
+                "doc_id": doc_id, "learnt": learn, "n_tokens": n_words + 1, "n_known": known,
+                "train_tokens": np.full(len(n_words), n_train),
+                "base_score": logs - (n_words + 1) * np.log10(n_train + distinct + 1), "score": total,
+            })
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        compute, f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    dealt = answers.unionAll(texts).repartition(tasks, F.shiftright("place", 1)).sortWithinPartitions("place")
+    return dealt.mapInArrow(
+        run, f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

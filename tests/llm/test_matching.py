@@ -2,8 +2,11 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,9 +87,22 @@ def test_documents_kept_out_score_better_than_their_words_spelt_backwards(spark,
     assert sum(a > b for a, b in pairs) > 0.95 * len(pairs) > 20
 
 
-def test_odd_texts_are_the_same_words_in_any_surroundings():
-    import pyarrow as pa
+def test_a_block_is_counted_in_little_memory_however_much_text_it_holds():
+    # made up for the test: 16 MB of text in which the same words come again and again
+    text = "the same few words of a made up text come again " * 40
+    batch = pa.record_batch({"block": [7] * 500, "text": [text] * 500, "learn": [True] * 400 + [False] * 100})
+    tracemalloc.start()
+    found = pa.Table.from_batches(matching._census(iter([batch] * 17)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+    counts = dict(zip(found["key"].to_numpy().view(np.uint64).tolist(), found["n"].to_pylist()))
+    assert set(found["block"].to_pylist()) == {7} and len(counts) == found.num_rows
+    assert counts[int(matching.END_TOKEN)] == 17 * 400
+    assert sum(n for key, n in counts.items() if key < 1 << 63) == 17 * 400 * len(symbols(text))
+
 
+def test_odd_texts_are_the_same_words_in_any_surroundings():
     from tagbrew.llm.words import NOT_SPACE, find_words
 
     together = find_words(pa.array(ODD_TEXTS), NOT_SPACE).hashes().tolist()
