Visits: move each event twice and join no orders (app_visits)

Symptom: app_visits wrote 523 MB of shuffle data for 0.05 GB of input.
Evidence: The visits were computed twice from two scans, spread over every half hour they touch to find their orders, then joined back. Counting distinct events took a shuffle of its own.
Fix: Repeated events are found by sorting each member's half hour. Orders take their place among the events of the member and join the visit of the latest event before them, so both joins and the second scan are gone.
Effect: at 1 GB of input CPU 666 -> 403 s, shuffle 5.59 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.42 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 1040 MB; at 6 GB of input CPU 2814 -> 1445 s, shuffle 34.10 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.52 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 805 -> 973 MB; with hot keys, at 1 GB of input CPU 568 -> 335 s, shuffle 4.78 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.41 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 671 -> 973 MB.

@@ -32,44 +32,43 @@ def app_visits(behavior: DataFrame, purchase: DataFrame, pause_minutes: int = PA
     from its start until ``pause_minutes`` after its end. ``reached`` is NULL for a visit with
     none of the stages. Events without member or time are left out.
     """
-    pause = F.expr(f"INTERVAL {int(pause_minutes)} MINUTES")
     stage = F.array_position(F.array(*map(F.lit, STAGES)), F.col("stage"))
+    # Copies of an event lie in the same stretch. They are found by sorting it, so that every event is
+    # moved only once before its stretch becomes one row.
+    before = F.lag("event_id").over(Window.partitionBy("member_id", "stretch").orderBy("event_id"))
     stretches = (
         behavior.where(F.col("member_id").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("member_id", _stretch(F.col("ts"), pause_minutes).alias("stretch"))
-        .agg(
-            F.min("ts").alias("first"), F.max("ts").alias("last"), F.count_distinct("event_id").alias("events"),
-            F.max(stage).alias("stage"),
-        )
-    )
-    in_order = Window.partitionBy("member_id").orderBy("stretch")
-    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + pause, F.lit(True))
-    visits = (
-        stretches.withColumn("starts", starts)
-        .withColumn("visit", F.count_if("starts").over(in_order))
-        .groupBy("member_id", "visit")
+        .select("member_id", "event_id", "ts", stage.alias("stage"), _stretch(F.col("ts"), pause_minutes).alias("stretch"))
+        .withColumn("new", ~F.col("event_id").eqNullSafe(before))
+        .groupBy("member_id", "stretch")
         .agg(
-            F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("events").alias("events"),
+            F.min("ts").alias("first"), F.max("ts").alias("last"), F.count_if("new").alias("events"),
             F.max("stage").alias("stage"),
         )
+        .drop("stretch")
     )
     # The time in which an order counts is at least one stretch long, so it never begins and ends within
     # one: in each stretch that it touches, the first or the last order tells whether one lies inside.
     orders = (
         purchase.where((F.col("order_status") == COMPLETED_STATUS) & F.col("member_id").isNotNull())
         .groupBy("member_id", _stretch(F.col("create_time"), pause_minutes).alias("stretch"))
-        .agg(F.min("create_time").alias("first"), F.max("create_time").alias("last"))
+        .agg(F.array_distinct(F.array(F.min("create_time"), F.max("create_time"))).alias("times"))
+        .select("member_id", F.explode("times").alias("first"), F.lit(len(STAGES) + 1).cast("bigint").alias("stage"))
     )
-    until = F.col("ended_at") + pause
-    touched = F.sequence(_stretch(F.col("started_at"), pause_minutes), _stretch(until, pause_minutes))
-    ordered = (
-        visits.select("member_id", "visit", "started_at", until.alias("until"), F.explode(touched).alias("stretch"))
-        .join(orders, ["member_id", "stretch"])
-        .where((F.col("last") >= F.col("started_at")) & (F.col("first") <= F.col("until")))
-        .select("member_id", "visit", F.lit(True).alias("ordered")).distinct()
-    )
-    return visits.join(ordered, ["member_id", "visit"], "left").select(
-        "member_id", "started_at", "ended_at", "events",
-        F.when(F.col("ordered"), "order")
-        .otherwise(F.get(F.array(*map(F.lit, STAGES)), F.col("stage").cast("int") - 1)).alias("reached"),
+    # An order belongs to the visit of the latest event before it, if that is near enough. It neither
+    # starts nor extends a visit: only events have a last time.
+    in_order = Window.partitionBy("member_id").orderBy("first", F.col("last").asc_nulls_last())
+    latest = F.last("last", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.expr(f"INTERVAL {int(pause_minutes)} MINUTES")
+    return (
+        stretches.unionByName(orders, allowMissingColumns=True)
+        .withColumn("continues", F.coalesce(F.col("first") <= latest + pause, F.lit(False)))
+        .where(F.col("continues") | F.col("last").isNotNull())
+        .withColumn("visit", F.count_if(~F.col("continues")).over(in_order))
+        .groupBy("member_id", "visit")
+        .agg(
+            F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("events").alias("events"),
+            F.get(F.array(*map(F.lit, (*STAGES, "order"))), F.max("stage").cast("int") - 1).alias("reached"),
+        )
+        .drop("visit")
     )

@@ -77,6 +77,35 @@ def test_visits_of_the_shop_equal_plain_ones(spark, folder):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_visits_with_missing_fields_and_disagreeing_copies(spark):
+    events = [  # made up for the test: copies of event 1 disagree, others lack fields or have unknown stages
+        (1, 7, None, ts("2019-10-01T10:00:00")), (1, 7, "click", ts("2019-10-01T10:00:00")), (1, 7, "present", ts("2019-10-01T10:01:00")),
+        (None, 7, "add_cart", ts("2019-10-01T10:05:00")), (None, 7, None, ts("2019-10-01T10:06:00")),
+        (2, 8, "order", ts("2019-10-01T10:00:00")), (None, 9, None, ts("2019-10-01T10:00:00")), (3, 9, "click", None),
+        (4, 10, "click", ts("2019-10-01T10:10:00")), (5, 10, None, ts("2019-10-01T11:10:00")),
+    ]
+    orders = [  # of the three orders within half an hour, only the one in between belongs to no visit
+        (1, 10, 2, ts("2019-10-01T10:40:00")), (2, 10, 2, ts("2019-10-01T10:50:00")), (3, 10, 2, ts("2019-10-01T11:10:00")),
+        (4, 8, 2, None), (5, None, 2, ts("2019-10-01T10:00:00")), (6, 11, 2, ts("2019-10-01T10:00:00")),
+    ]
+    found = app_visits(
+        shop_frame(spark, "behavior", events).repartition(3),
+        shop_frame(spark, "shop_order", [(o, m, s, None, None, t) for o, m, s, t in orders]),
+    )
+    at = lambda time: ts(f"2019-10-01T{time}")
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        (7, at("10:00:00"), at("10:06:00"), 1, "add_cart"), (8, at("10:00:00"), at("10:00:00"), 1, None),
+        (9, at("10:00:00"), at("10:00:00"), 0, None), (10, at("10:10:00"), at("10:10:00"), 1, "order"),
+        (10, at("11:10:00"), at("11:10:00"), 1, "order"),
+    ]
+
+
+def test_visits_read_events_once_and_move_them_twice(spark):
+    plan = insight_jobs.app_visits(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("behavior.parquet") == 1 and plan.count("shop_order.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 3  # by stretch of events, of orders, and both by member
+
+
 def test_recommendations_equal_brute_force(spark):
     for folder in ("sf0.001", "odd"):
         t = ShopTables(spark, tables_dir(folder))
