Tag history: read and move orders once (member_tag_history)

Symptom: member_tag_history wrote 113 MB of shuffle data for 0.03 GB of input.
Evidence: Orders were read, grouped and moved twice, once for their totals and once for their goods, and order lines were moved a second time after repeated ones were dropped. Each delivery gave two rows even if it was picked up and brought on one day.
Fix: Orders meet the set of their goods by order id, and one result serves both totals and goods. A delivery has one row for each day on which something happened.
Effect: at 1 GB of input CPU 804 -> 844 s, shuffle 1.22 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.29 GB, longest task 37 -> 45 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 3428 -> 3363 s, shuffle 7.67 -> 5.31 GB, spill 0.12 -> 0.00 GB, read 2.39 -> 1.73 GB, longest task 80 -> 98 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 864 -> 762 s, shuffle 1.16 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.29 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -58,23 +58,32 @@ def daily_profiles(
     grants = coupon_grant.join(coupon.select(F.col("id").alias("coupon_id"), "coupon_price"), "coupon_id", "left")
     half = F.col("coupon_price") * F.lit(0.5).cast("decimal(2,1)")
     reports = feedback.join(feedback_time.withColumnRenamed("feedback_id", "id"), "id")
-    orders = purchase.where("member_id IS NOT NULL").groupBy("member_id", "order_id").agg(
-        F.max("create_time").alias("create_time"), F.sum("pay_price").alias("paid")
+    # An order with its goods is one row for each of them; the first row also stands for the order itself.
+    baskets = order_item.where("commodity_id IS NOT NULL").groupBy("order_id").agg(F.collect_set("commodity_id").alias("goods"))
+    orders = (
+        purchase.where("member_id IS NOT NULL").join(baskets, "order_id", "left").groupBy("member_id", "order_id")
+        .agg(F.max("create_time").alias("create_time"), F.sum("pay_price").alias("paid"), F.first("goods").alias("goods"))
+        .select("member_id", "order_id", "create_time", "paid", F.posexplode_outer("goods").alias("line", "commodity_id"))
     )
-    lines = order_item.where("commodity_id IS NOT NULL").distinct()
+    first_line = F.coalesce("line", F.lit(0)) == 0
+    # A courier run has one row for each day on which something happened.
+    picked, arrived = F.to_date("pick_time"), F.to_date("arrive_time")
+    runs = delivery.withColumn("date", F.explode(F.array_distinct(F.array(picked, arrived))))
     facts = [
         (orders, "create_time", {
-            "order_count": F.when(F.col("order_id").isNotNull(), 1), "order_money": F.col("paid"),
-            "order_time": F.to_date("create_time"),
+            "order_count": F.when(first_line & F.col("order_id").isNotNull(), 1),
+            "order_money": F.when(first_line, F.col("paid")),
+            "order_time": F.to_date("create_time"), "fav_goods": F.col("commodity_id"),
         }),
-        (orders.join(lines, "order_id"), "create_time", {"fav_goods": F.col("commodity_id")}),
         (grants, "create_time", {
             "free_coupon_time": F.when(F.col("coupon_id") == FREE_COUPON_ID, F.to_date("create_time")),
             "coupon_times": F.when(ordinary, F.to_date("create_time")),
             "charge_money": F.when(F.col("coupon_channel") == BOUGHT_CHANNEL, half),
         }),
-        (delivery, "pick_time", {"pick": F.col("pick_time")}),
-        (delivery, "arrive_time", {"arrive": F.col("arrive_time")}),
+        (runs, "date", {
+            "pick": F.when(picked == F.col("date"), F.col("pick_time")),
+            "arrive": F.when(arrived == F.col("date"), F.col("arrive_time")),
+        }),
         (reports, "create_time", {"report": F.struct("id", F.col("feedback_type").alias("type"))}),
         # every member has a state from the first day on
         (member.select(F.col("id").alias("member_id"), date_lit(first).alias("since")), "since", {}),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from tagbrew.functions.timeutil import ts_lit
 from tagbrew.operators.audience import tag_members
 from tagbrew.operators.profile import member_profile
 from tagbrew.operators.recommendations import PRODUCTS, commodity_recommendations
-from tagbrew.operators.tag_history import tag_history
+from tagbrew.operators.tag_history import daily_profiles, tag_history
 from tagbrew.operators.visits import STAGES, app_visits
 from tagbrew.plans import AS_OF, audience_jobs, dashboard_jobs, insight_jobs
-from tagbrew.sources.tables import ShopTables
+from tagbrew.sources.tables import MONEY, SHOP_SCHEMAS, ShopTables
 from tests.conftest import shop_frame, tables_dir, ts
 
 HALF_HOUR = dt.timedelta(minutes=30)
@@ -153,6 +154,39 @@ def test_tag_history_equals_profiles_rebuilt_for_single_days(spark, folder):
         assert all(after[0] - before[1] > dt.timedelta(days=1) for before, after in itertools.pairwise(found))
 
 
+def test_profiles_by_day_with_missing_fields_and_repeated_rows(spark):
+    at = lambda day: ts(f"2019-11-{day:02}T12:00:00")
+    tables = {  # made up for the test, with repeated orders and lines, and runs that lack a time or end on another day
+        "shop_member": [(1, None, 1, 1, None, None, None), (2, None, 2, 1, None, None, at(3))],
+        "shop_order": [
+            (10, 1, 2, 5, 5, at(2)), (10, 1, 2, 5, 5, at(2)), (11, 1, 2, 7, 7, at(2)), (None, 1, 2, 1, 1, at(3)), (12, 1, 2, None, None, None),
+            (13, 2, 2, 9, None, at(4)), (14, None, 2, 9, 9, at(1)), (15, 1, 2, 9, 9, at(5)),
+        ],
+        "order_commodity": [(10, 4), (10, 4), (10, 5), (10, None), (11, 4), (None, 6), (12, 7), (14, 8), (99, 9)],
+        "coupon": [], "coupon_member": [], "feedback": [], "feedback_time": [],
+        "delivery": [(10, 1, at(1), at(2)), (11, 1, at(3), None), (None, 1, None, None), (13, 2, at(4), at(4)), (13, 2, None, at(5))],
+    }
+    frames = [
+        shop_frame(spark, name, [tuple(Decimal(v) if v is not None and f.dataType == MONEY else v for v, f in zip(row, SHOP_SCHEMAS[name])) for row in rows])
+        for name, rows in tables.items() if name not in ("delivery", "feedback", "feedback_time")
+    ] + [shop_frame(spark, name, tables[name]) for name in ("delivery", "feedback", "feedback_time")]
+    days = daily_profiles(*frames, dt.date(2019, 11, 1), dt.date(2019, 11, 4))
+    found = {
+        (r.member_id, r.day.day): (r.order_count, r.order_money, r.order_time and r.order_time.day, set(r.fav_goods), r.over_time)
+        for r in days.collect()
+    }
+    day = 24 * 60 * 60
+    assert found == {
+        (1, 1): (None, None, None, set(), None), (1, 2): (2, 17, 2, {4, 5}, day), (1, 3): (2, 18, 3, {4, 5}, -day),
+        (1, 4): (2, 18, 3, {4, 5}, -day), (2, 3): (None, None, None, set(), None), (2, 4): (1, None, 4, set(), 0),
+    }
+
+
+def test_history_reads_every_table_of_facts_once(spark):
+    plan = audience_jobs.member_tag_history(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"{t}.parquet") for t in ("shop_order", "order_commodity", "coupon_member", "delivery")] == [1] * 4
+
+
 def test_history_length_is_checked(spark):
     with pytest.raises(ValueError):
         tag_history(spark.range(1), "2019-01-01", "2019-12-31")
