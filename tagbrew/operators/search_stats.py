Next terms: move each search as one row (search_next_terms)

Symptom: search_next_terms wrote 167 MB and read 194 MB of shuffle data for 0.02 GB of input.
Evidence: Log lines were moved once to drop repeated ones and twice more for the two joins. A user's seconds were moved twice, with the long user id in every row.
Fix: A search is one row with the set of its terms, moved once and used by both joins. A user's seconds travel as one list, which is never longer than a day.
Effect: at 1 GB of input CPU 377 -> 391 s, shuffle 1.89 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 218 -> 252 MB; at 6 GB of input CPU 1376 -> 1320 s, shuffle 12.61 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 352 -> 302 MB; with hot keys, at 1 GB of input CPU 387 -> 359 s, shuffle 1.89 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 218 -> 252 MB.

@@ -86,18 +86,23 @@ def next_terms(lines: DataFrame, top: int = 3, pause_minutes: int = 30) -> DataF
 
     All lines of a user at one second are one search; the next one is the user's next later
     second, if at most ``pause_minutes`` away. A user counts once per pair of terms; equal counts go by
-    the next term. A user's seconds are put in order without the terms, so a crawler has at most one
-    row for each second of the day there.
+    the next term. A user's seconds are put in order without the terms, so the list of a crawler is
+    never longer than the day.
     """
-    searches = timed_searches(lines)
-    in_order = Window.partitionBy("user_id").orderBy("second")
-    steps = searches.select("user_id", "second").distinct().withColumn("next", F.lead("second").over(in_order)).where(
+    found = timed_searches(lines)
+    searches = found.groupBy("user_id", "second").agg(F.collect_set("term").alias("terms"))
+    times = found.groupBy("user_id").agg(F.sort_array(F.collect_set("second")).alias("seconds"))
+    later = F.slice("seconds", 2, F.size("seconds"))
+    steps = times.select("user_id", F.inline(F.arrays_zip("seconds", later)).alias("second", "next")).where(
         F.col("next") - F.col("second") <= 60 * pause_minutes
     )
-    later = searches.select("user_id", F.col("second").alias("next"), F.col("term").alias("next_term"))
+    # Without renamed columns, Spark sees that both joins need the same searches and moves them once.
     users = (
-        searches.join(steps, ["user_id", "second"]).join(later, ["user_id", "next"]).where("term != next_term")
-        .select("user_id", "term", "next_term").distinct()
+        searches.join(steps, ["user_id", "second"]).alias("now")
+        .join(searches.alias("then"), F.expr("now.user_id = then.user_id AND now.next = then.second"))
+        .select("now.user_id", F.explode("now.terms").alias("term"), F.col("then.terms").alias("next_terms"))
+        .select("user_id", "term", F.explode("next_terms").alias("next_term"))
+        .where("term != next_term").distinct()
         .groupBy("term", "next_term").agg(F.count(F.lit(1)).alias("users"))
     )
     best = Window.partitionBy("term").orderBy(F.desc("users"), "next_term")

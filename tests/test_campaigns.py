@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -15,7 +17,7 @@ from tagbrew.operators.complaints import complaints_by_product, feedback_orders
 from tagbrew.operators.coupons import campaign_uplift, open_coupons_daily
 from tagbrew.operators.profile import PROFILE_SCHEMA
 from tagbrew.operators.search_stats import next_terms
-from tagbrew.plans import dashboard_jobs
+from tagbrew.plans import dashboard_jobs, search_jobs
 from tagbrew.session import shared_dir
 from tests.conftest import rows_of, shop_frame, tables_dir, ts
 
@@ -136,6 +138,34 @@ def test_next_terms_count_users_once(spark):
     assert rows_of(next_terms(lines, top=1)) == [("[a]", 1, "[b]", 1)]
 
 
+def test_next_terms_of_odd_lines_equal_plain_ones(spark):
+    # made up for the test: empty users and terms, repeated lines, several terms at one second, a user with one search
+    searches = [
+        (36000, "", ""), (36000, "", "a"), (36001, "", "a"), (36001, "", "b"), (36001, "", "b"), (37801, "", ""), (39602, "", "c"),
+        (0, "u", "a"), (5, "u", "b"), (5, "u", "c"), (9, "u", "a"), (14, "u", "b"), (86399, "u", "a"), (50, "v", "a"), (7, "U", "a"), (8, "U", " b"),
+    ]
+    lines = shop_frame(spark, "search_log", [
+        (f"{t // 3600:02}:{t // 60 % 60:02}:{t % 60:02}\t{user}\t{term}",) for t, user, term in searches
+    ]).repartition(3)
+    pairs = set()
+    for time, user, term in searches:
+        after = min((t for t, u, _ in searches if u == user and t > time), default=None)
+        if after is not None and after - time <= 1800:
+            pairs |= {(user, term, b) for t, u, b in searches if (t, u) == (after, user) and b != term}
+    users = Counter((a, b) for _, a, b in pairs)
+    expected = []
+    for term in {a for a, _ in users}:
+        best = sorted((-n, b) for (a, b), n in users.items() if a == term)[:3]
+        expected += [(term, k, b, -n) for k, (n, b) in enumerate(best, 1)]
+    assert rows_of(next_terms(lines)) == sorted(expected, key=repr)
+
+
+def test_next_terms_move_a_line_once_before_it_is_part_of_a_search(spark):
+    plan = search_jobs.search_next_terms(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+, second#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, second#\d+, term", plan)
+
+
 def test_refreshing_the_dashboard_twice_leaves_the_same_points(spark):
     first = rows_of(dashboard_jobs.dashboard_refresh(spark, tables_dir("sf0.001")))
     again = rows_of(dashboard_jobs.dashboard_refresh(spark, tables_dir("sf0.001")))
